@@ -17,7 +17,7 @@ from sitelink.functions.similarity import report_score, weakest_score
 from sitelink.functions.text import fold_case, normalize_text
 from sitelink.operators.relational import first_per_group, join_null_safe, spread, union_all
 from sitelink.operators.similarity.fingerprints import with_fingerprints
-from sitelink.operators.similarity.join import block_key, in_blocks, similarity_join
+from sitelink.operators.similarity.join import block_key, in_blocks, similarity_join, similarity_semi_join
 from sitelink.records import AUDIT, DOCUMENT, Place, RecordKind
 from sitelink.sources.scratch import materialize
 
@@ -35,11 +35,12 @@ SPELLING = ["name_key", "address_key", "city_key", "country_key"]
 EXACT_KEYS = ["name_key", "address_key"]
 # Addresses lead because companies reuse a name across their sites and across an industry.
 COMPARED_FIELDS = ["address_key", "name_key"]
-SCORE_OF = {"name_key": "name_score", "address_key": "address_score"}
+SCORES = ["name_score", "address_score"]
+NAMED_SCORES = ["name_key_score AS name_score", "address_key_score AS address_score"]
 MASTER_PLACE = Place("site_name", "address", "city", "country")
 
 SITE_COLUMNS = ["site_id", "site_name", "site_address", "site_city", "site_country", "site_status"]
-MATCH_COLUMNS = ["match_method", "name_score", "address_score"]
+MATCH_COLUMNS = ["match_method", *SCORES]
 
 
 def with_spelling(rows: DataFrame, place: Place) -> DataFrame:
@@ -73,7 +74,7 @@ def count_spellings(records: DataFrame) -> DataFrame:
 
 def best_first() -> list[Column | str]:
     """The order of a spelling's candidates: by the weaker score, then by the lowest site id."""
-    return [weakest_score("name_score", "address_score").desc_nulls_last(), "site_id"]
+    return [weakest_score(*SCORES).desc_nulls_last(), "site_id"]
 
 
 def best_candidate(candidates: DataFrame) -> DataFrame:
@@ -135,20 +136,24 @@ class Linker:
         """The master, read back instead of derived again."""
         return self.sites.select(*self._master.columns)
 
-    def searchable_sites(self, *columns: str) -> DataFrame:
-        """The sites as a similarity join needs them, carrying only the given columns along."""
-        return self.sites.drop(*(name for name in self._master.columns if name not in columns))
+    def searchable_sites(self) -> DataFrame:
+        """The sites with only what a similarity join needs: id, spelling and fingerprints."""
+        return self.sites.drop(*(name for name in self._master.columns if name != "site_id"))
 
-    def candidates(self, spellings: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
-        """One row per stored spelling and ``site_id`` of its block that reaches the threshold, scores unrounded."""
-        probes = in_blocks(spellings, search_block())
-        targets = in_blocks(self.searchable_sites("site_id"), *site_blocks())
-        scores = [f"{field}_score AS {SCORE_OF[field]}" for field in fields]
-        return similarity_join(probes, targets, fields, self.threshold).selectExpr("probe.*", "target.site_id", *scores)
+    def candidates(self, spellings: DataFrame, best_only: bool = False) -> DataFrame:
+        """One row per stored spelling and ``site_id`` of its block that reaches the threshold, scores unrounded.
+
+        With ``best_only``, candidates that cannot win may be left out.
+        """
+        pairs = similarity_join(*self._blocked(spellings), COMPARED_FIELDS, self.threshold, best_only)
+        return pairs.selectExpr("probe.*", "target.site_id", *NAMED_SCORES)
 
     def resembling(self, spellings: DataFrame, field: str) -> DataFrame:
         """The stored spellings that reach the threshold with some site of their block in this one field."""
-        return self.candidates(spellings, [field]).select(*spellings.columns).distinct()
+        return similarity_semi_join(*self._blocked(spellings), [field], self.threshold)
+
+    def _blocked(self, spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return in_blocks(spellings, search_block()), in_blocks(self.searchable_sites(), *site_blocks())
 
     def prepare(self, spellings: DataFrame) -> DataFrame:
         """Store spellings for the several reads of a search, indexing the master meanwhile."""
@@ -164,9 +169,9 @@ class Linker:
         spellings = self.prepare(spellings)
         # An exact miss stays in the running without scores, and so wins only if no site is similar.
         exact = exact_match(spellings, self.sites).selectExpr(
-            "*", "true AS _exact", *(f"nvl2(site_id, 1D, NULL) AS {score}" for score in SCORE_OF.values())
+            "*", "true AS _exact", *(f"nvl2(site_id, 1D, NULL) AS {score}" for score in SCORES)
         )
-        fuzzy = self.candidates(exact_misses(spellings, self.sites))
+        fuzzy = self.candidates(exact_misses(spellings, self.sites), best_only=True)
         winners = best_candidate(union_all([exact, fuzzy]))
         return winners.withColumn("match_method", match_method("_exact")).drop("_exact")
 
@@ -180,7 +185,7 @@ class Linker:
         details = self.sites.selectExpr(
             "site_id", "site_name", *(f"{name} AS site_{name}" for name in ("address", "city", "country", "status"))
         )
-        scores = {name: report_score(name) for name in SCORE_OF.values()}
+        scores = {name: report_score(name) for name in SCORES}
         return materialize(decisions.join(details, "site_id").withColumns(scores), "links")
 
     def link_records(self, records: DataFrame) -> DataFrame:

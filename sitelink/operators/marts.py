@@ -28,18 +28,30 @@ _SITE_DETAILS = ["site_id", "site_name", "address", "city", "country", "country_
 
 def summarize_activity(records: Mapping[RecordKind, DataFrame], keys: Sequence[str]) -> DataFrame:
     """Per key, the numbers of documents, reports and audits, and the ``latest`` document."""
-    return _merge_activity(_summaries_of_one(records, keys), keys)
-
-
-def _summaries_of_one(records: Mapping[RecordKind, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Each record as a summary of itself."""
-    counted = {
-        DOCUMENT: (F.lit(1), is_ncr().cast("int"), F.lit(0), document_recency()),
-        AUDIT: (F.lit(0), F.lit(0), F.lit(1), F.lit(None)),
-    }
-    return union_all(
-        frame.select(*keys, *counted[kind]).toDF(*keys, *_COUNTS, "latest") for kind, frame in records.items()
+    return _merge_activity(_partial_summaries(records, keys), keys)
+
+
+def _partial_summaries(records: Mapping[RecordKind, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A few summaries per key: one of its audits, and one for each type of its documents.
+
+    With the type among the keys, the pass over all records keeps only numbers and dates, so
+    Spark aggregates it in a hash table instead of sorting it.
+    """
+    per_type = (
+        records[DOCUMENT]
+        .groupBy(*keys, "document_type")
+        .agg(
+            F.expr("count(*) AS document_count"),
+            F.count_if(is_ncr()).alias("active_ncr_count"),
+            F.expr("0L AS audit_count"),
+            F.expr("if(count(issue_date) < count(*), NULL, max(issue_date)) AS issue_date"),
+        )
     )
+    summaries = [per_type.select(*keys, *_COUNTS, document_recency().alias("latest"))]
+    if AUDIT in records:
+        counts = "0L AS document_count", "0L AS active_ncr_count", "count(*) AS audit_count"
+        summaries.append(records[AUDIT].groupBy(*keys).agg(*map(F.expr, counts)))
+    return union_all(summaries)
 
 
 def _merge_activity(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +74,7 @@ def attach_summaries(master: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def site_compliance(master: DataFrame, matches: Mapping[RecordKind, DataFrame]) -> DataFrame:
     """The site dimension, from match tables. Audits are counted but never decide the status."""
-    return attach_summaries(master, _summaries_of_one(matches, ["site_id"]))
+    return attach_summaries(master, _partial_summaries(matches, ["site_id"]))
 
 
 def site_facts(matches: DataFrame, kind: RecordKind) -> DataFrame:

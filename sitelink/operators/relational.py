@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sizes of compressed input: what repays a task of its own, and what Spark would give a core anyway.
+WORTH_A_TASK_BYTES = 128 * 2**10
+FILLS_A_CORE_BYTES = 8 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one lacks is null in its rows."""
@@ -31,10 +35,21 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few files out to all cores, ahead of work that is heavy per row.
+    """Deal a small input out to more cores, ahead of work that is heavy per row.
 
-    Spark sizes tasks by bytes and would give such input to one of them. Input of many
-    files already has enough tasks and is not shuffled.
+    Spark sizes tasks by bytes and gives a few megabytes to a single one. A large input, or
+    one of many files, already has enough tasks and is not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.isStreaming or len(frame.inputFiles()) >= cores else frame.repartition(cores)
+    if frame.isStreaming:
+        return frame
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, _input_bytes(frame)
+    tasks = min(cores, size // WORTH_A_TASK_BYTES)
+    if size > cores * FILLS_A_CORE_BYTES or tasks <= max(1, len(frame.inputFiles())):
+        return frame
+    return frame.repartition(tasks)
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame is derived from, as listed when they were opened."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))

@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.functions.similarity import overlap_ratio, trigram_hashes, weakest_score
+from sitelink.functions.similarity import overlap_ratio, set_similarity, trigram_hashes, weakest_score
 
 # The 64-bit words of a bitmap. Three keep it sparse for names and addresses of everyday length.
 WORDS = range(3)
@@ -65,6 +65,12 @@ def may_reach(fields: Sequence[str], threshold: float) -> Column:
     return F.expr(" AND ".join(tests))
 
 
+def reaches(fields: Sequence[str], threshold: float) -> Column:
+    """The exact test, for when the scores themselves are not wanted."""
+    scores = (set_similarity(f"probe._{field}_grams", f"target._{field}_grams") for field in fields)
+    return weakest_score(*scores) >= threshold
+
+
 def apply_threshold(
     pairs: DataFrame, probes: DataFrame, targets: DataFrame, fields: Sequence[str], threshold: float
 ) -> DataFrame:
@@ -86,14 +92,18 @@ def apply_threshold(
     return (
         pairs.selectExpr("*", f"inline(array(struct({counts})))")
         .select(
-            _own_columns(probes, "probe"),
-            _own_columns(targets, "target"),
+            _as_struct(probes, "probe"),
+            _as_struct(targets, "target"),
             *(score.alias(name) for name, score in scores.items()),
         )
         .where(weakest_score(*scores) >= threshold)
     )
 
 
-def _own_columns(side: DataFrame, alias: str) -> Column:
-    names = ", ".join(f"{alias}.{name}" for name in side.columns if not name.startswith("_"))
-    return F.expr(f"struct({names}) AS {alias}")
+def own_columns(side: DataFrame) -> list[str]:
+    """The columns of a side that are the caller's, not helpers."""
+    return [name for name in side.columns if not name.startswith("_")]
+
+
+def _as_struct(side: DataFrame, alias: str) -> Column:
+    return F.expr(f"struct({', '.join(f'{alias}.{name}' for name in own_columns(side))}) AS {alias}")

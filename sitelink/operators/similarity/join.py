@@ -1,29 +1,51 @@
-"""An exact trigram-similarity join within blocks, such as the sites of one city.
+"""Exact trigram-similarity joins within blocks, such as the sites of one city.
 
 A block with few rows on at least one side is scanned: its fingerprints are compared inside
 the join, at a bounded cost per row, and only the promising pairs come out. A block that is
 large on both sides goes through the prefix index instead. Either way every pair that
-reaches the threshold is found, so the limits below change the cost and never the result.
+reaches the threshold is found, so the limits change the cost and never the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.concurrency import for_each
 from sitelink.operators.relational import union_all
-from sitelink.operators.similarity.fingerprints import apply_threshold, may_reach, with_fingerprints
-from sitelink.operators.similarity.prefix_index import count_sides, fetch_entries, number_entries, prefix_candidates
+from sitelink.operators.similarity.fingerprints import (
+    apply_threshold,
+    may_reach,
+    own_columns,
+    reaches,
+    with_fingerprints,
+)
+from sitelink.operators.similarity.prefix_index import PrefixIndex, number_entries
+from sitelink.operators.similarity.salting import count_sides, join_sides, salted_join
 from sitelink.sources.scratch import materialize
 
-# Comparing a row with this many fingerprints costs less than shuffling its trigrams.
-SCAN_LIMIT = 2_000
+# Most misspellings stay this close to their site, and a search at this threshold is far cheaper.
+CLOSE_THRESHOLD = 0.6
 
-# The most rows of either side that one join key of the prefix index brings together.
-SHARD_ROWS = 10_000
+
+@dataclass(frozen=True)
+class Limits:
+    """Numbers of rows at which a search changes its method."""
+
+    # Comparing a row with this many fingerprints costs about as much as shuffling its trigrams.
+    scan: int = 4_000
+    # From here on, a search for the best match settles the close matches in a pass of their own.
+    two_passes: int = 20_000
+    # The most rows of either side that one join key brings together; a hotter key is salted.
+    shard: int = 4_000
+    # In a large block, a search for any one similar target tries this many before it tries all.
+    witnesses: int = 500
+
+
+DEFAULT_LIMITS = Limits()
 
 
 def block_key(*keys: str) -> Column:
@@ -34,7 +56,7 @@ def block_key(*keys: str) -> Column:
 
 def in_blocks(rows: DataFrame, *blocks: Column) -> DataFrame:
     """Place each row in the blocks that the given keys name; a null key names none."""
-    return rows.withColumn("_blocks", F.array(*blocks))
+    return rows.withColumn("_block", F.explode(F.array(*blocks))).where("_block IS NOT NULL")
 
 
 def similarity_join(
@@ -42,77 +64,76 @@ def similarity_join(
     targets: DataFrame,
     fields: Sequence[str],
     threshold: float,
-    scan_limit: int = SCAN_LIMIT,
-    shard_rows: int = SHARD_ROWS,
+    best_only: bool = False,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """All pairs of one block whose weakest non-null score over ``fields`` reaches the threshold.
 
-    Both sides come from :func:`in_blocks`, and a pair may share at most one block. They are
-    read more than once, so pass stored tables. ``fields`` names one or two text columns,
-    the more telling one first. The result has the structs ``probe`` and ``target`` and one
-    unrounded ``<field>_score`` per field.
+    Both sides come from :func:`in_blocks`. They are read more than once, so pass stored tables.
+    ``fields`` names one or two text columns, the more telling one first. The result has the
+    structs ``probe`` and ``target`` and one unrounded ``<field>_score`` per field. With
+    ``best_only``, pairs that score below their probe's best may be left out.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    if len(fields) not in (1, 2):
-        raise ValueError("name one or two fields to compare")
-    spark = probes.sparkSession
+    _check_arguments(fields, threshold)
 
-    def scan(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        promising = F.expr(f"probe.{key} = target.{key}") & may_reach(fields, threshold)
-        return left.alias("probe").join(right.hint("merge").alias("target"), promising)
+    def scored(pairs: DataFrame) -> DataFrame:
+        return apply_threshold(pairs, probes, targets, fields, threshold)
 
-    sides = [_per_block(with_fingerprints(side, fields)) for side in (probes, targets)]
-    crowded_blocks = _crowded(_per_block(probes), _per_block(targets), "_block", scan_limit)
-    if crowded_blocks is None:
-        return apply_threshold(scan(*sides, "_block"), probes, targets, fields, threshold)
+    large = count_sides(probes, targets, "_block").where(f"greatest(_probes, _targets) > {limits.scan}")
+    (crowding,) = large.selectExpr("max(least(_probes, _targets))").first()
+    if crowding is None:
+        pairs = join_sides(with_fingerprints(probes, fields), with_fingerprints(targets, fields), "_block")
+        return scored(pairs.where(may_reach(fields, threshold)))
 
-    found = [scan(*(side.join(crowded_blocks, "_block", "anti") for side in sides), "_block")]
+    large = materialize(large, "large-blocks")
+    is_crowded = F.expr(f"coalesce(least(_probes, _targets) > {limits.scan}, false)")
 
-    def crowded_entries(side: DataFrame) -> DataFrame:
-        return number_entries(with_fingerprints(_per_block(side).join(crowded_blocks, "_block", "semi"), fields))
+    def part(side: DataFrame, wanted: Column) -> DataFrame:
+        return with_fingerprints(side.join(large, "_block", "left").where(wanted), fields)
 
-    entries = for_each(spark, crowded_entries, [probes, targets])
-    lanes = [_per_lane(entries[0], fields, is_probe=True), _per_lane(entries[1], fields, is_probe=False)]
-    crowded_lanes = _crowded(*lanes, "_lane", scan_limit)
-    if crowded_lanes is not None:
-        indexed = [side.join(crowded_lanes, "_lane", "semi") for side in lanes]
-        found.append(fetch_entries(prefix_candidates(*indexed, fields, threshold, shard_rows), *entries))
-        lanes = [side.join(crowded_lanes, "_lane", "anti") for side in lanes]
-    found.append(scan(*lanes, "_lane"))
-    return union_all(apply_threshold(pairs, probes, targets, fields, threshold) for pairs in found)
+    scanned = salted_join(part(probes, ~is_crowded), part(targets, ~is_crowded), "_block", limits.shard)
+    found = [scanned.where(may_reach(fields, threshold))]
+    if crowding > limits.scan:
+        entries = for_each(probes.sparkSession, lambda side: number_entries(part(side, is_crowded)), [probes, targets])
+        index = PrefixIndex(*entries, fields, limits.shard)
+        if best_only and crowding > limits.two_passes and threshold < CLOSE_THRESHOLD:
+            found.append(index.best_pairs(CLOSE_THRESHOLD, threshold))
+        else:
+            found.append(index.pairs(threshold))
+    return union_all(map(scored, found))
 
 
-def _per_block(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "explode(_blocks) AS _block").where("_block IS NOT NULL").drop("_blocks")
+def similarity_semi_join(
+    probes: DataFrame, targets: DataFrame, fields: Sequence[str], threshold: float, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The distinct probes, each in one block, that :func:`similarity_join` would pair with any target.
+
+    A common text resembles much of its block, and one witness is enough. So each probe scans one
+    shard of its block and stops at the first; only those that find none search the whole block.
+    """
+    _check_arguments(fields, threshold)
+    large = targets.groupBy("_block").agg(F.expr("count(*) AS _rows")).where(f"_rows > {limits.scan}")
+    same_shard = F.expr("probe._block = target._block AND probe._shard = target._shard")
+    is_witness = same_shard & may_reach(fields, threshold) & reaches(fields, threshold)
 
+    def scan(seekers: DataFrame, witnesses: DataFrame, how: str) -> DataFrame:
+        seekers, witnesses = with_fingerprints(seekers, fields), with_fingerprints(witnesses, fields)
+        return seekers.alias("probe").join(witnesses.hint("merge").alias("target"), is_witness, how)
 
-def _crowded(probes: DataFrame, targets: DataFrame, key: str, limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows on both sides, or None if there is no such key."""
-    if targets.groupBy(key).count().where(f"count > {limit}").isEmpty():
-        return None
-    sizes = count_sides(probes, targets, key)
-    crowded = materialize(sizes.where(f"least(probes, targets) > {limit}").select(key), "crowded")
-    return None if crowded.isEmpty() else crowded
+    if large.isEmpty():
+        seekers, witnesses = (side.withColumn("_shard", F.lit(0)) for side in (probes, targets))
+        return scan(seekers, witnesses, "semi").select(*own_columns(probes))
 
+    large = materialize(large, "large-blocks")
+    shard = F.expr(f"nvl2(_rows, pmod(xxhash64(*), ceil(_rows / {limits.witnesses})), 0)")
+    seekers, witnesses = (side.join(large, "_block", "left").withColumn("_shard", shard) for side in (probes, targets))
+    unsettled = materialize(scan(seekers.where("_rows IS NOT NULL"), witnesses, "anti"), "unsettled")
+    searched = similarity_join(unsettled, targets, fields, threshold, limits=limits).select("probe.*").distinct()
+    return scan(seekers, witnesses, "semi").select(*own_columns(probes)).unionByName(searched)
 
-def _per_lane(rows: DataFrame, fields: Sequence[str], is_probe: bool) -> DataFrame:
-    """Split blocks into lanes in which one field is filled on both sides, so that it can be indexed.
 
-    Lane 0 pairs the rows that have the first field. A pair that lacks it is judged by the
-    second alone: in lane 1 if the probe lacks it, in lane 2 if only the target does.
-    """
-    lead, fallback = fields[0], fields[-1]
-    conditions = [f"{lead} IS NOT NULL"]
-    if fallback != lead:
-        on_lead = (f"{lead} IS NULL", f"{lead} IS NOT NULL") if is_probe else ("true", f"{lead} IS NULL")
-        conditions += [f"{fallback} IS NOT NULL AND {condition}" for condition in on_lead]
-    return (
-        rows.selectExpr("*", f"posexplode(array({', '.join(conditions)})) AS (_lane_no, _in_lane)")
-        .where("_in_lane")
-        .selectExpr(
-            "*",
-            "concat(_lane_no, _block) AS _lane",
-            f"if(_lane_no = 0, _{lead}_grams, _{fallback}_grams) AS _lane_grams",
-        )
-    )
+def _check_arguments(fields: Sequence[str], threshold: float) -> None:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    if len(fields) not in (1, 2):
+        raise ValueError("name one or two fields to compare")

@@ -14,64 +14,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelink.operators.relational import union_all
-from sitelink.operators.similarity.fingerprints import SLACK, fingerprint_columns, may_reach
+from sitelink.operators.similarity.fingerprints import SLACK, fingerprint_columns, may_reach, reaches
+from sitelink.operators.similarity.salting import count_sides, salted_join
 from sitelink.sources.scratch import materialize
 
 
-def count_sides(probes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    """For each key that both sides have, the number of ``probes`` and of ``targets``."""
-    tagged = union_all([probes.selectExpr(key, "true AS is_probe"), targets.selectExpr(key, "false AS is_probe")])
-    counts = F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS targets")
-    return tagged.groupBy(key).agg(*counts).where("probes > 0 AND targets > 0")
+class PrefixIndex:
+    """Two sides from :func:`number_entries`, each with a ``_block`` and the fingerprints of ``fields``."""
 
+    def __init__(self, probes: DataFrame, targets: DataFrame, fields: Sequence[str], shard_rows: int):
+        self._probes, self._targets = probes, targets
+        self._fields = fields
+        self._shard_rows = shard_rows
+        counts = count_sides(_tokens(probes, fields, is_probe=True), _tokens(targets, fields, is_probe=False), "token")
+        self._counts = materialize(counts, "trigram-counts")
 
-def prefix_candidates(
-    probes: DataFrame, targets: DataFrame, fields: Sequence[str], threshold: float, shard_rows: int
-) -> DataFrame:
-    """The distinct ``(probe_entry, target_entry)`` that may reach the threshold; no true pair is missed.
+    def pairs(self, threshold: float) -> DataFrame:
+        """Pairs of one block, each once, among which are all that reach the threshold."""
+        return fetch_entries(self._candidates(self._probes, threshold), self._probes, self._targets)
 
-    Both sides have one row per ``_entry`` and ``_lane_no``, with the ``_lane`` to search, the
-    trigrams ``_lane_grams`` to search it by, and the fingerprints of ``fields``. A trigram with
-    more than ``shard_rows`` entries is salted on both sides into shards of about that size.
-    """
-    carried = ["_entry", *fingerprint_columns(fields)]
-
-    def tokens(entries: DataFrame) -> DataFrame:
-        return entries.selectExpr(
-            *carried, "_lane", "_lane_no", "array_size(_lane_grams) AS size", "explode(_lane_grams) AS gram"
-        ).selectExpr(*carried, "_lane_no", "size", "xxhash64(_lane, gram) AS token")
+    def best_pairs(self, close: float, threshold: float) -> DataFrame:
+        """The same, but a probe that has pairs at the higher threshold ``close`` gets only those."""
+        near = self.pairs(close).where(reaches(self._fields, close)).select("probe_entry", "target_entry")
+        near = materialize(near, "close-pairs")
+        unsettled = self._probes.join(near, F.expr("_entry = probe_entry"), "anti")
+        return fetch_entries(near.union(self._candidates(unsettled, threshold)), self._probes, self._targets)
 
-    counts = materialize(count_sides(tokens(probes), tokens(targets), "token"), "trigram-counts")
-    commonest_first = Window.partitionBy("_entry", "_lane_no").orderBy(F.expr("double(probes) * targets").desc(), "token")
+    def _candidates(self, probes: DataFrame, threshold: float) -> DataFrame:
+        postings = self._postings(probes, True, threshold), self._postings(self._targets, False, threshold)
+        must_share = threshold / (1 + threshold) - SLACK
+        enough_left = F.expr(f"least(probe.rest, target.rest) >= {must_share}D * (probe.size + target.size)")
+        return (
+            salted_join(*postings, "token", self._shard_rows)
+            .where(enough_left & may_reach(self._fields, threshold))
+            .selectExpr("probe._entry AS probe_entry", "target._entry AS target_entry")
+            .distinct()
+        )
 
-    def postings(entries: DataFrame, side: str, other: str) -> DataFrame:
-        # Partitioned by entry before they multiply, the trigrams are ranked without a shuffle.
+    def _postings(self, entries: DataFrame, is_probe: bool, threshold: float) -> DataFrame:
+        """The tokens of each entry's prefix; ``rest`` counts a token and the commoner ones after it."""
+        pairs_made = F.expr("double(_probes) * _targets")
+        commonest_first = Window.partitionBy("_entry", "lane").orderBy(pairs_made.desc(), "token")
+        # Partitioned by entry before they multiply, the tokens are ranked without a shuffle.
         return (
-            tokens(entries.repartition("_entry"))
-            .join(counts, "token")
+            _tokens(entries.repartition("_entry"), self._fields, is_probe)
+            .join(self._counts, "token")
             .withColumn("rest", F.row_number().over(commonest_first))
             .where(f"rest >= {threshold - SLACK}D * size")
-            .selectExpr(
-                *carried,
-                "token",
-                "size",
-                "rest",
-                f"pmod(xxhash64(_entry), ceil({side}s / {shard_rows})) AS {side}_shard",
-                f"explode(sequence(0L, ceil({other}s / {shard_rows}) - 1)) AS {other}_shard",
-            )
-            .alias(side)
         )
 
-    must_share = threshold / (1 + threshold) - SLACK
-    enough_left = F.expr(f"least(probe.rest, target.rest) >= {must_share}D * (probe.size + target.size)")
-    # Spark's size estimate ignores the explosion into trigrams; the hint rules out a broadcast.
+
+def _tokens(entries: DataFrame, fields: Sequence[str], is_probe: bool) -> DataFrame:
+    """One row per trigram by which an entry can be found; a ``token`` is a trigram in one lane of one block.
+
+    Lane 0 pairs the rows that have the first field, by that field. A pair that lacks it is judged
+    by the second alone: in lane 1 if the probe lacks it, in lane 2 if only the target does.
+    """
+    lead, *others = fields
+    lanes = [f"_{lead}_grams"]
+    for fallback in others:
+        admitted = (f"{lead} IS NULL", f"{lead} IS NOT NULL") if is_probe else ("true", f"{lead} IS NULL")
+        lanes += [f"if({condition}, _{fallback}_grams, NULL)" for condition in admitted]
+    carried = ["_entry", *fingerprint_columns(fields)]
     return (
-        postings(probes, "probe", "target")
-        .join(postings(targets, "target", "probe").hint("merge"), ["token", "probe_shard", "target_shard"])
-        .where(enough_left & may_reach(fields, threshold))
-        .selectExpr("probe._entry AS probe_entry", "target._entry AS target_entry")
-        .distinct()
+        entries.selectExpr(*carried, "_block", f"posexplode(array({', '.join(lanes)})) AS (lane, grams)")
+        .selectExpr(*carried, "_block", "lane", "array_size(grams) AS size", "explode(grams) AS gram")
+        .selectExpr(*carried, "lane", "size", "xxhash64(_block, lane, gram) AS token")
     )
 
 
@@ -82,5 +90,10 @@ def number_entries(rows: DataFrame) -> DataFrame:
 
 def fetch_entries(candidates: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Turn pairs of entry numbers back into pairs of rows."""
-    with_targets = candidates.join(targets.alias("target"), F.expr("target_entry = target._entry"))
-    return with_targets.join(probes.alias("probe"), F.expr("probe_entry = probe._entry"))
+    # The pairs are few bytes and much work; a stated number keeps Spark from merging their partitions.
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        candidates.repartition(tasks, "target_entry")
+        .join(targets.alias("target"), F.expr("target_entry = target._entry"))
+        .join(probes.alias("probe"), F.expr("probe_entry = probe._entry"))
+    )

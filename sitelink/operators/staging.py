@@ -107,7 +107,7 @@ def with_parsed_cells(raw: DataFrame, source: Source) -> DataFrame:
 
 def _unreadable(source: Source) -> dict[str, str]:
     """For each typed raw column, the condition that its cell holds text which does not fit the type."""
-    return {field.raw_name: f"{field.raw_name} IS NOT NULL AND _{field.name} IS NULL" for field in _typed_fields(source)}
+    return {raw_name: f"{raw_name} IS NOT NULL AND _{name} IS NULL" for name, raw_name, _ in _typed_fields(source)}
 
 
 def is_readable(source: Source) -> Column:
@@ -165,9 +165,10 @@ def unreadable_cells(raw: DataFrame, source: Source) -> DataFrame:
         f"struct('{name}' AS column_name, {name} AS raw_value, {broken} AS broken)"
         for name, broken in _unreadable(source).items()
     )
+    origin = f"'{source.raw_table}' AS table_name", f"{source.id_column} AS record_id"
     return (
         with_parsed_cells(keep_canonical(raw) if source is SITES else raw, source)
-        .selectExpr(f"'{source.raw_table}' AS table_name", f"{source.id_column} AS record_id", f"inline(array({cells}))")
+        .selectExpr(*origin, f"inline(array({cells}))")
         .where("broken")
         .drop("broken")
     )

@@ -141,13 +141,13 @@ def write_day(exports: Exports, update: Update, export_date: date) -> DayLoad:
     return DayLoad(export_date, loads, dict(zip(sound, stored, strict=True)), refused)
 
 
-def load_day(files: DataFrame, warehouse: Warehouse, export_date: date) -> DayLoad:
-    """Load all three sources from one day's workbooks; raises :class:`LoadFailed` if one cannot be."""
+def load_day(files: DataFrame, warehouse: Warehouse, export_date: date) -> DataFrame:
+    """Load all three sources from one day's workbooks and report on each, or raise :class:`LoadFailed`."""
     exports = Exports.decode(files.where(F.col("export_date") == export_date))
     with warehouse.update() as update:
         load = write_day(exports, update, export_date)
     load.raise_if_failed()
-    return load
+    return literal_table(warehouse.spark, load.report(warehouse), LOAD_REPORT)
 
 
 def replay_loads(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -193,7 +193,6 @@ def load_sheet_rows(rows: DataFrame, warehouse: Warehouse, source: Source) -> Da
 
 def load_csv_records(records: DataFrame, warehouse: Warehouse, source: Source) -> DataFrame:
     """Replace a raw table from parsed CSV records, and keep the malformed ones with their file name."""
-    records = materialize(records, "csv-records")
     tables = {
         raw_name(source): as_raw(csv_exports.well_formed(records), source, LoadBatch()),
         f"rejects/{source.name}_csv_records": csv_exports.malformed(records),

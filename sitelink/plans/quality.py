@@ -121,12 +121,14 @@ def _stage_documents(tables: Tables, today: date) -> list[Check]:
 
 def _match_table(kind: RecordKind, tables: Tables, today: date) -> list[Check]:
     rows = tables[kind.match_table]
-    return [
+    of_both_kinds = [
         *_identified(rows, [kind.id_column, "match_method"]),
         _accepted(rows, "match_method", MATCH_METHODS),
         _has_site(rows, tables["site_master"]),
-        _conserves(rows, tables[kind.staged_table]) if kind is AUDIT else _accepted(rows, "document_type", DOCUMENT_TYPES),
     ]
+    if kind is AUDIT:
+        return [*of_both_kinds, _conserves(rows, tables[kind.staged_table])]
+    return [*of_both_kinds, _accepted(rows, "document_type", DOCUMENT_TYPES)]
 
 
 def _site_compliance(tables: Tables, today: date) -> list[Check]:

@@ -48,7 +48,7 @@ class Run:
         update = warehouse.update()
         load = write_day(exports, update, run_date)
         run = cls(warehouse, update, load, Build(load.raw, update, run_date).run() if load.succeeded else None)
-        logs = {TABLE_LOG: run._table_log(), RUN_LOG: run._run_log()}
+        logs = {TABLE_LOG: run.table_log(), RUN_LOG: run._run_log()}
         for_each(warehouse.spark, lambda name: update.put(name, run_date.isoformat(), logs[name]), logs)
         return run
 
@@ -76,7 +76,7 @@ class Run:
                 f"{', '.join(failed)} failed on {self.load.export_date}; see {QUALITY_REPORT} and {VIOLATIONS}"
             )
 
-    def _table_log(self) -> DataFrame:
+    def table_log(self) -> DataFrame:
         counts = self.build.row_counts() if self.build else {}
         rows = [
             (self.load.export_date, table, outcome, counts[table] if outcome == BUILT else None)

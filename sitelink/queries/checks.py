@@ -139,7 +139,9 @@ def source_freshness(
     )
 
 
-def staging_quality_report(spark: SparkSession, data_dir: str, root: str | None = None, today: date = TODAY) -> DataFrame:
+def staging_quality_report(
+    spark: SparkSession, data_dir: str, root: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Store the result of every check on the raw and staged tables, and which failures block the build."""
     staged = _checked_staging_tables(spark, data_dir)
 

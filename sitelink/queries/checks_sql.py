@@ -119,7 +119,8 @@ CHECK_ROW_CONSERVATION = using(
             "site_documents": "match_documents WHERE site_id IS NOT NULL",
             "activity_feed": """
                 site_master
-                LEFT JOIN (SELECT site_id FROM match_audits UNION ALL SELECT site_id FROM match_documents) USING (site_id)
+                LEFT JOIN (SELECT site_id FROM match_audits UNION ALL SELECT site_id FROM match_documents)
+                USING (site_id)
             """,
         }.items()
     ),

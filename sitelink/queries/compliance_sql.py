@@ -46,7 +46,8 @@ COMPLIANCE_PERIODS = using(
     turning_days=f"""
         SELECT site_id, issue_date, {status_of("true", "max(document_type)")} AS compliance_status
         FROM dated GROUP BY site_id, issue_date
-        QUALIFY compliance_status IS DISTINCT FROM lag(compliance_status) OVER (PARTITION BY site_id ORDER BY issue_date)
+        QUALIFY compliance_status
+            IS DISTINCT FROM lag(compliance_status) OVER (PARTITION BY site_id ORDER BY issue_date)
     """,
     periods="""
         SELECT site_id, issue_date AS valid_from,

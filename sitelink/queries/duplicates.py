@@ -37,7 +37,8 @@ def site_duplicate_clusters(spark: SparkSession, data_dir: str, threshold: float
 def unmatched_record_clusters(spark: SparkSession, data_dir: str, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """The spellings in unmatched documents and audits, grouped into proposed new sites."""
     left_over = unmatched(Snapshot.read(spark, data_dir).decisions())
-    return duplicates.propose_sites(left_over.selectExpr("*", "document_count + audit_count AS record_count"), threshold)
+    counted = left_over.selectExpr("*", "document_count + audit_count AS record_count")
+    return duplicates.propose_sites(counted, threshold)
 
 
 def resolve_duplicate_chains(spark: SparkSession, data_dir: str) -> DataFrame:

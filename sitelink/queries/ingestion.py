@@ -61,7 +61,8 @@ def load_raw_exports(spark: SparkSession, data_dir: str, root: str | None = None
 def detect_header(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each regulator export's header row, and its declared and actual records; stores the files without a header."""
     headers = materialize(sheets.detect_header(read_table(spark, data_dir, "export_sheet_rows"), DOCUMENTS), "headers")
-    Warehouse(spark, root).replace("rejects/files_without_header", headers.where("header_row IS NULL").select("file_name"))
+    without_header = headers.where("header_row IS NULL").select("file_name")
+    Warehouse(spark, root).replace("rejects/files_without_header", without_header)
     return headers
 
 
@@ -71,7 +72,9 @@ def conform_sheet_rows(spark: SparkSession, data_dir: str, root: str | None = No
     return stored.select("_source_file", "row_no", *DOCUMENTS.columns)
 
 
-def read_csv_exports(spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None) -> DataFrame:
+def read_csv_exports(
+    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Store bulk CSV exports of audits as raw rows, and apart from them the malformed records.
 
     The files are those of the data folder's table, or else those below ``folder``.

@@ -21,7 +21,7 @@ _ALL_RECORDS = f"""
 
 
 def linking(select: str, records: str = _ALL_RECORDS, master: str = SITE_MASTER, **more: str) -> str:
-    """A statement over ``sites``, ``records``, their ``pairs``, each one's ``best`` pair, and the ``linked`` records."""
+    """A statement over ``sites``, ``records``, their ``pairs`` and ``best`` pair, and the ``linked`` records."""
     return using(
         select,
         sites=f"""
@@ -93,7 +93,7 @@ MATCH_DOCUMENTS = document_matches()
 EXACT_MATCH = linking("SELECT source, reference_id, record_name, same_site AS site_id FROM records")
 
 SIMILARITY_JOIN = linking("""
-    SELECT DISTINCT name_key, address_key, city_key, country_key, site_id, address_score, name_score
+    SELECT DISTINCT name_key, address_key, city_key, country_key, site_id, name_score, address_score
     FROM records JOIN pairs USING (record_no) WHERE weaker_score >= 0.3::DOUBLE
 """)
 

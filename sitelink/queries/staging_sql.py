@@ -39,7 +39,9 @@ _PREFERRED_FIRST = """
     postal_code NULLS FIRST, city NULLS FIRST, country_code NULLS FIRST, country NULLS FIRST,
     status NULLS FIRST, created_at NULLS FIRST
 """
-_PLACE_AMONG_TWINS = f"row_number() OVER (PARTITION BY site_name_normalized, address_normalized ORDER BY {_PREFERRED_FIRST})"
+_PLACE_AMONG_TWINS = f"""
+    row_number() OVER (PARTITION BY site_name_normalized, address_normalized ORDER BY {_PREFERRED_FIRST})
+"""
 
 
 def staged_sites(raw: str) -> str:

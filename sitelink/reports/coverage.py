@@ -32,6 +32,7 @@ def registered_locations(documents: DataFrame, linker: Linker) -> DataFrame:
 
 def company_coverage(documents: DataFrame, linker: Linker) -> DataFrame:
     """Per organisation, how many of its locations are tracked, missing or non-compliant."""
+    coverage = F.when(F.every("is_tracked"), "full").when(F.some("is_tracked"), "partial").otherwise("none")
     return (
         registered_locations(documents, linker)
         .groupBy("oms_org_id")
@@ -39,7 +40,7 @@ def company_coverage(documents: DataFrame, linker: Linker) -> DataFrame:
             F.count("*").alias("location_count"),
             F.count_if("is_tracked").alias("tracked_locations"),
             F.expr("count_if(NOT is_tracked) AS untracked_locations"),
-            F.when(F.every("is_tracked"), "full").when(F.some("is_tracked"), "partial").otherwise("none").alias("coverage"),
+            coverage.alias("coverage"),
             F.sum("document_count").alias("document_count"),
             F.count_if(is_ncr("latest.document_type")).alias("non_compliant_locations"),
         )
@@ -50,7 +51,7 @@ def untracked_locations(documents: DataFrame, linker: Linker) -> DataFrame:
     """The locations that no document links to a site, each described by its latest document."""
     locations = materialize(registered_locations(documents, linker).drop("latest"), "locations")
     companies = locations.groupBy("oms_org_id").agg(F.some("is_tracked").alias("company_is_tracked"))
-    described = documents.dropna(subset=LOCATION).select(*LOCATION, *DOCUMENT.staged_place, "document_type", "issue_date")
+    described = documents.select(*LOCATION, *DOCUMENT.staged_place, "document_type", "issue_date")
     newest_first = [F.desc_nulls_first("issue_date"), F.desc_nulls_last("document_type"), *DOCUMENT.staged_place]
     return (
         first_per_group(described, LOCATION, newest_first)

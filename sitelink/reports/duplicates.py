@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.operators.graph import connected_components, follow_pointers
-from sitelink.operators.linkage import COMPARED_FIELDS, MASTER_PLACE, SPELLING, with_spelling
+from sitelink.operators.linkage import COMPARED_FIELDS, MASTER_PLACE, NAMED_SCORES, SPELLING, with_spelling
 from sitelink.operators.master import SITE_IDENTITY
 from sitelink.operators.relational import first_per_group, spread
 from sitelink.operators.similarity.fingerprints import with_fingerprints
@@ -26,7 +26,9 @@ def missed_duplicate_sites(staged_sites: DataFrame, master: DataFrame) -> DataFr
         .groupBy(*SITE_IDENTITY, "site_id")
         .agg(F.expr("bool_or(NOT is_deleted) AS is_live"))
     )
-    groups = per_id.groupBy(*SITE_IDENTITY).agg(F.count("*").alias("site_count"), F.count_if("is_live").alias("live_count"))
+    groups = per_id.groupBy(*SITE_IDENTITY).agg(
+        F.count("*").alias("site_count"), F.count_if("is_live").alias("live_count")
+    )
     kept = master.selectExpr(*SITE_IDENTITY, "site_id AS master_site_id")
     return groups.where("site_count > 1").join(kept, SITE_IDENTITY, "left")
 
@@ -43,18 +45,15 @@ def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFram
     """Each pair of alike spellings in one city, the lower id as ``probe``. ``rows`` has no null key."""
     indexed = materialize(with_fingerprints(spread(rows.select(id_column, *SPELLING)), COMPARED_FIELDS), "spellings")
     blocked = in_blocks(indexed, block_key("country_key", "city_key"))
-    return similarity_join(blocked, blocked, COMPARED_FIELDS, threshold).where(f"probe.{id_column} < target.{id_column}")
+    pairs = similarity_join(blocked, blocked, COMPARED_FIELDS, threshold)
+    return pairs.where(f"probe.{id_column} < target.{id_column}")
 
 
 def near_duplicate_sites(master: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """Pairs of sites in one city whose names and addresses are both alike."""
     sites = with_spelling(master, MASTER_PLACE).dropna(subset=SPELLING)
-    return similar_pairs(sites, "site_id", threshold).selectExpr(
-        "probe.site_id AS site_id_a",
-        "target.site_id AS site_id_b",
-        "name_key_score AS name_score",
-        "address_key_score AS address_score",
-    )
+    pairs = similar_pairs(sites, "site_id", threshold)
+    return pairs.selectExpr("probe.site_id AS site_id_a", "target.site_id AS site_id_b", *NAMED_SCORES)
 
 
 def with_clusters(
@@ -66,7 +65,8 @@ def with_clusters(
         *rows.columns, f"coalesce(component, {id_column}) AS cluster_id"
     )
     totals = members.groupBy("cluster_id").agg(F.sum(weight).alias("cluster_weight"))
-    heads = first_per_group(members, ["cluster_id"], preference).select("cluster_id", F.struct(*rows.columns).alias("head"))
+    preferred = first_per_group(members, ["cluster_id"], preference)
+    heads = preferred.select("cluster_id", F.struct(*rows.columns).alias("head"))
     return members.join(totals.join(heads, "cluster_id"), "cluster_id")
 
 

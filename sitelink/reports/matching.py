@@ -20,6 +20,7 @@ from sitelink.operators.linkage import (
     FUZZY,
     FUZZY_WITHOUT_CITY,
     MATCH_COLUMNS,
+    NAMED_SCORES,
     SPELLING,
     Linker,
     best_first,
@@ -33,6 +34,8 @@ from sitelink.operators.linkage import (
 )
 from sitelink.operators.ranking import with_rank
 from sitelink.operators.relational import join_null_safe, spread, union_all
+from sitelink.operators.similarity.fingerprints import with_fingerprints
+from sitelink.operators.similarity.join import in_blocks
 from sitelink.operators.similarity.minhash import minhash_join
 from sitelink.records import AUDIT, DOCUMENT, RecordKind
 from sitelink.sources.scratch import materialize
@@ -67,7 +70,8 @@ def _per_source(counted: DataFrame) -> DataFrame:
 
 
 def _with_site_count(spellings: DataFrame, sites: DataFrame, block: Column, name: str) -> DataFrame:
-    sizes = sites.select(F.explode(F.array(*site_blocks())).alias("_block")).groupBy("_block").agg(F.count("*").alias(name))
+    blocked = in_blocks(sites, *site_blocks())
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias(name))
     return spellings.withColumn("_block", block).join(sizes, "_block", "left").fillna({name: 0}).drop("_block")
 
 
@@ -143,8 +147,8 @@ def score_quantiles(decisions: DataFrame, percent_points: Sequence[int] = (5, 25
 def unmatched_record_reasons(records: DataFrame, linker: Linker) -> DataFrame:
     """For each unmatched record, the first step of the search at which it had nothing left."""
     left_over = unmatched(linker.decide(distinct_spellings(records))).select(*SPELLING)
-    spellings = materialize(spread(left_over), "unmatched")
-    explained = _with_site_count(spellings, linker.sites, search_block(), "candidate_count")
+    spellings = materialize(with_fingerprints(spread(left_over), COMPARED_FIELDS), "unmatched")
+    explained = _with_site_count(spellings.select(*SPELLING), linker.sites, search_block(), "candidate_count")
     explained = _with_site_count(explained, linker.sites, site_blocks()[-1], "sites_in_country")
     alike = for_each(records.sparkSession, lambda field: linker.resembling(spellings, field), COMPARED_FIELDS)
     for field, found in zip(COMPARED_FIELDS, alike, strict=True):
@@ -168,9 +172,8 @@ def unmatched_record_reasons(records: DataFrame, linker: Linker) -> DataFrame:
 def unblocked_matches(records: DataFrame, linker: Linker, threshold: float = 0.6) -> DataFrame:
     """Sites anywhere that closely fit an unmatched name and address, found approximately."""
     left_over = unmatched(linker.decide(distinct_spellings(records))).select(*EXACT_KEYS).dropna().distinct()
-    return minhash_join(spread(left_over), linker.searchable_sites("site_id"), COMPARED_FIELDS, threshold).selectExpr(
-        "probe.*", "target.site_id", "name_key_score AS name_score", "address_key_score AS address_score"
-    )
+    pairs = minhash_join(spread(left_over), linker.searchable_sites(), COMPARED_FIELDS, threshold)
+    return pairs.selectExpr("probe.*", "target.site_id", *NAMED_SCORES)
 
 
 def threshold_sweep(activity: DataFrame, master: DataFrame, percents: Sequence[int], baseline: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +42,10 @@ def spelling_keys(raw: Mapping[Source, DataFrame]) -> DataFrame:
     return counted.select("raw_text", normalize_text("raw_text").alias("normalized_text"), "occurrences")
 
 
-def _one_row_per_column(measures: str, columns) -> str:
+def _one_row_per_column(measures: str, columns: Sequence[str]) -> str:
     """An aggregate that measures all columns in one pass, ``{0}`` standing for each, and gives a row for each."""
-    return "array({})".format(", ".join(f"struct('{name}' AS column_name, {measures.format(name)})" for name in columns))
+    rows = ", ".join(f"struct('{name}' AS column_name, {measures.format(name)})" for name in columns)
+    return f"array({rows})"
 
 
 def source_profile(raw: DataFrame, source: Source) -> DataFrame:

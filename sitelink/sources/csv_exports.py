@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitelink.operators.relational import spread
 from sitelink.schemas import Source
+from sitelink.sources.scratch import materialize
 
 # The grammar of RFC 4180. Possessive quantifiers keep long fields from overflowing the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -24,7 +25,7 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
     """
     lines = F.regexp_extract_all(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 1)
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return (
+    records = (
         spread(files)
         .select("file_name", F.posexplode(F.array_remove(lines, "")).alias("position", "record"))
         .where("position > 0")
@@ -35,6 +36,7 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
             f"if(array_size(fields) = {len(source.columns)}, NULL, record) AS malformed_record",
         )
     )
+    return materialize(records, "csv-records")
 
 
 def _unquote(field: Column) -> Column:
@@ -46,7 +48,8 @@ def read_large_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """The same result for files of any size, split over many tasks; no field may hold a line break."""
     schema = source.business_schema.add("malformed_record", "string")
     records = spark.read.csv(path, schema, header=True, escape='"', columnNameOfCorruptRecord="malformed_record")
-    return records.select(F.col("_metadata.file_name").alias("_source_file"), "*")
+    # The reader judges a record only by the columns that a query asks for, so all are read once and stored.
+    return materialize(records.select(F.col("_metadata.file_name").alias("_source_file"), "*"), "csv-records")
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _DAILY_LAYOUT = r"(?:\A|/)(\d{4}-\d\d-\d\d)/([^/]+)/[^/]+\z"
 
 
-def workbook_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def workbook_files(spark: SparkSession, folder: str, day: date | None = None, stream: bool = False) -> DataFrame:
     """The .xlsx and .xls files below a folder: ``file_name``, ``source_name``, ``export_date``, ``content``.
 
     Source and date come from a path such as ``2025-05-05/sites/part1.xlsx``, and are null for
-    files that lie otherwise.
+    files that lie otherwise. Given a day, only that day's subfolder is listed and read.
     """
-    return _files(spark, folder, "*.{xlsx,xls}", stream).select(
+    return _files(spark, folder, "*.{xlsx,xls}", day.isoformat() if day else "", stream).select(
         "file_name",
         F.nullif(F.regexp_extract("file_name", _DAILY_LAYOUT, 2), F.lit("")).alias("source_name"),
         F.regexp_extract("file_name", _DAILY_LAYOUT, 1).try_cast("date").alias("export_date"),
@@ -30,12 +32,12 @@ def workbook_files(spark: SparkSession, folder: str, stream: bool = False) -> Da
 
 def csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 .csv files below a folder: ``file_name`` and the text ``content``."""
-    return _files(spark, folder, "*.csv", stream=False).selectExpr("file_name", "string(content) AS content")
+    return _files(spark, folder, "*.csv").selectExpr("file_name", "string(content) AS content")
 
 
-def _files(spark: SparkSession, folder: str, pattern: str, stream: bool) -> DataFrame:
+def _files(spark: SparkSession, folder: str, pattern: str, subfolder: str = "", stream: bool = False) -> DataFrame:
     """``file_name`` is the path below the folder, so an export may have the same name every day."""
     root = Folder(spark, folder).path
     reader = (file_stream(spark) if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(f"{root}/{subfolder}", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")

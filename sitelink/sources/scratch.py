@@ -16,6 +16,9 @@ from sitelink.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without dictionaries, a file's size says more about the memory that a broadcast of it would take.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
@@ -45,7 +48,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -150,7 +150,8 @@ def _records(stream: bytes, position: int) -> Iterator[tuple[int, _Record]]:
 
 def _workbook_stream(content: bytes) -> bytes:
     """The stream named Workbook, which the container scatters over chained sectors."""
-    shift, directory_start, small_limit, small_table_start, index_start = struct.unpack_from("<30xH16xI4xII4xI", content)
+    header = struct.unpack_from("<30xH16xI4xII4xI", content)
+    shift, directory_start, small_limit, small_table_start, index_start = header
     sectors = _split(content[1 << shift :], 1 << shift)
     index = _numbers(content[76:512])
     for _ in sectors:

@@ -31,6 +31,10 @@ _WHOLE = "whole"
 _DAY = re.compile(r"\d{4}-\d\d-\d\d")
 
 
+class MissingTable(LookupError):
+    """No job has stored a table of that name yet."""
+
+
 class ConflictingUpdate(RuntimeError):
     """Another job changed a table that this update builds on; run the job again."""
 
@@ -79,9 +83,14 @@ class Warehouse:
         if table := self.tables().get(name):
             return self.scan(table)
         if if_missing is None:
-            raise KeyError(f"no table {name} under {self.folder.path}")
+            raise MissingTable(f"no table {name} under {self.folder.path}")
         return literal_table(self.spark, [], if_missing)
 
+    def register_views(self) -> None:
+        """Offer each table to ``spark.sql`` as the temporary view ``<layer>_<table>``."""
+        for name, table in self.tables().items():
+            self.scan(table).createOrReplaceTempView(name.replace("/", "_"))
+
     def update(self) -> Update:
         """Begin a change to any number of tables; use it as a context manager."""
         return Update(self)
@@ -205,6 +214,8 @@ class Update:
     def _current(self, name: str) -> Table:
         if name in self._replaced:
             return self._replaced[name]
+        if name not in self._start:
+            raise MissingTable(f"no table {name} under {self._warehouse.folder.path}")
         self._built_on.add(name)
         return self._start[name]
 
