@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.operators.relational import union_all
+from sitelink.operators.relational import join_back, union_all
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -67,5 +67,5 @@ def check_duplicate_links(raw_sites: DataFrame) -> DataFrame:
     pointers = raw_sites.where("newentityreferenceid IS NOT NULL").select("siteid", "newentityreferenceid")
     examined = pointers.toDF("duplicate_site_id", "points_to")
     onward = examined.join(pointers.toDF("points_to", "target_also_points_to"), "points_to")
-    dangling = examined.join(raw_sites.selectExpr("siteid AS points_to").distinct(), "points_to", "anti")
+    dangling = join_back(examined, raw_sites.selectExpr("siteid AS points_to").distinct(), "points_to", "anti")
     return union_all([onward, dangling]).select("duplicate_site_id", "points_to", "target_also_points_to")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelink.operators.relational import join_back
 from sitelink.sources.scratch import materialize
 
 RESOLVED = "resolved"
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("one", "other").where("one != other")
     links = materialize(links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"), "edges")
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "edges")
+        links = _small_star(_large_star(links))
     return links.toDF("node", "component")
 
 
@@ -32,14 +33,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    handed_on = links.join(_lowest_neighbours(links), F.expr("low = node"), "left")
-    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    handed_on = join_back(links, _lowest_neighbours(links), F.expr("low = node"), "left")
+    return materialize(handed_on.selectExpr("high", "coalesce(lowest, low) AS low").distinct(), "edges")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    tied = links.join(_lowest_neighbours(links), F.expr("high = node"))
-    return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    tied = join_back(links, _lowest_neighbours(links), F.expr("high = node"))
+    return materialize(tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct(), "edges")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -56,6 +57,7 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
     Every pass doubles the distance covered. A pass that ends no chain proves that the open
     ones are cycles, since the open node nearest to an end always reaches it in the next pass.
     """
+    nodes = materialize(nodes, "nodes")
     pointed_at = nodes.selectExpr("node AS target", "pointer IS NULL AS is_root")
     first_hop = nodes.where("pointer IS NOT NULL").selectExpr("node", "pointer AS target")
     paths = first_hop.join(pointed_at, "target", "left").selectExpr(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.operators.relational import first_per_group, join_null_safe
+from sitelink.operators.relational import first_per_group, join_null_safe, spread
 from sitelink.operators.staging import (
     DUPLICATE_POINTER,
     clean_columns,
@@ -22,7 +22,6 @@ from sitelink.sources.scratch import materialize
 SITE_IDENTITY = ["site_name_normalized", "address_normalized"]
 MASTER_COLUMNS = staged_columns(SITES)
 KEPT = "kept"
-ID_CONFLICT = "id_conflict"
 
 
 def _preference(tie_breakers: Sequence[str]) -> list[Column | str]:
@@ -55,55 +54,57 @@ def site_master(raw_sites: DataFrame) -> DataFrame:
     return key_by_site_id(site_survivors(raw_sites))
 
 
-def site_fates(raw_sites: DataFrame) -> DataFrame:
-    """Every raw site row, as the struct ``raw``, with its staged columns and what became of it.
+class Deduplication:
+    """The making of the master, with an account of every raw row.
 
-    ``fate`` is 'pointer', 'unreadable', 'not_live', 'duplicate', 'id_conflict' or 'kept';
-    ``survivor_id`` names the site that stands for the row. The winners are picked first and
-    joined back, so the copies of one site never have to meet in a single window.
+    Rows are numbered and stored first, so that of two identical rows just one can win. The winners
+    are then picked and joined back, so the copies of one site never have to meet in a single window.
     """
-    numbered = with_parsed_cells(raw_sites, SITES).select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.struct(*raw_sites.columns).alias("raw"),
-        F.when(F.isnotnull(DUPLICATE_POINTER), "pointer").when(~is_readable(SITES), "unreadable").alias("fate"),
-        *clean_columns(SITES),
-    )
-    rows = materialize(numbered, "numbered-sites")
-
-    tie_breakers = ["raw.siteid", "raw.sitename", "row_id"]
-    survivors = materialize(dedup_survivors(keep_live(rows.where("fate IS NULL")), tie_breakers), "survivors")
-    kept = key_by_site_id(survivors, tie_breakers).selectExpr("row_id", "true AS survivor_is_kept")
-    winners = survivors.join(kept, "row_id", "left").selectExpr(
-        *SITE_IDENTITY, "row_id AS survivor_row", "site_id AS survivor_id", "survivor_is_kept"
-    )
-    fate = F.expr(f"""
-        CASE WHEN fate IS NOT NULL THEN fate
-             WHEN is_deleted IS NOT FALSE THEN 'not_live'
-             WHEN row_id != survivor_row THEN 'duplicate'
-             WHEN survivor_is_kept THEN '{KEPT}'
-             ELSE '{ID_CONFLICT}' END
-    """)
-    survivor_id = F.expr(f"""
-        CASE WHEN fate = 'pointer' THEN raw.{DUPLICATE_POINTER}
-             WHEN fate IN ('duplicate', '{KEPT}') THEN survivor_id END
-    """)
-    return (
-        join_null_safe(rows, winners, SITE_IDENTITY, "left")
-        .withColumn("fate", fate)
-        .select("raw", *MASTER_COLUMNS, "fate", survivor_id.alias("survivor_id"))
-    )
-
-
-def kept_sites(fates: DataFrame) -> DataFrame:
-    """The master, read off the fates."""
-    return fates.where(F.col("fate") == KEPT).select(*MASTER_COLUMNS)
-
-
-def surviving_sites(fates: DataFrame) -> DataFrame:
-    """The survivors of deduplication, read off the fates."""
-    return fates.where(F.col("fate").isin(KEPT, ID_CONFLICT)).select(*MASTER_COLUMNS)
-
-
-def sites_set_aside(fates: DataFrame) -> DataFrame:
-    """The raw rows that are not in the master, each with its ``reason``."""
-    return fates.where(F.col("fate") != KEPT).selectExpr("raw.*", "fate AS reason", "survivor_id")
+
+    def __init__(self, raw_sites: DataFrame):
+        numbered = with_parsed_cells(spread(raw_sites), SITES).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            F.struct(*raw_sites.columns).alias("raw"),
+            F.when(F.isnotnull(DUPLICATE_POINTER), "pointer").when(~is_readable(SITES), "unreadable").alias("fate"),
+            *clean_columns(SITES),
+        )
+        self._rows = materialize(numbered, "numbered-sites")
+        staged = self._rows.where("fate IS NULL").select(*MASTER_COLUMNS, "raw.siteid", "raw.sitename", "row_id")
+        tie_breakers = ["siteid", "sitename", "row_id"]
+        self._survivors = materialize(dedup_survivors(keep_live(staged), tie_breakers), "survivors")
+        self._kept = key_by_site_id(self._survivors, tie_breakers)
+
+    def survivors(self) -> DataFrame:
+        return self._survivors.select(*MASTER_COLUMNS)
+
+    def master(self) -> DataFrame:
+        return self._kept.select(*MASTER_COLUMNS)
+
+    def fates(self) -> DataFrame:
+        """Every raw row, unchanged, with its ``fate`` and the ``survivor_id`` of the site that stands for it.
+
+        The fates are 'pointer', 'unreadable', 'not_live', 'duplicate', 'id_conflict' and 'kept'.
+        """
+        winners = self._survivors.join(self._kept.selectExpr("row_id", "true AS is_kept"), "row_id", "left").selectExpr(
+            *SITE_IDENTITY, "row_id AS survivor_row", "site_id AS survivor_id", "is_kept"
+        )
+        fate = F.expr(f"""
+            CASE WHEN fate IS NOT NULL THEN fate
+                 WHEN is_deleted IS NOT FALSE THEN 'not_live'
+                 WHEN row_id != survivor_row THEN 'duplicate'
+                 WHEN is_kept THEN '{KEPT}'
+                 ELSE 'id_conflict' END
+        """)
+        survivor_id = F.expr(f"""
+            CASE WHEN fate = 'pointer' THEN raw.{DUPLICATE_POINTER}
+                 WHEN fate IN ('duplicate', '{KEPT}') THEN survivor_id END
+        """)
+        return (
+            join_null_safe(self._rows, winners, SITE_IDENTITY, "left")
+            .withColumn("fate", fate)
+            .select("raw.*", "fate", survivor_id.alias("survivor_id"))
+        )
+
+    def set_aside(self) -> DataFrame:
+        """The raw rows that are not in the master, each with its ``reason``."""
+        return self.fates().where(F.col("fate") != KEPT).withColumnRenamed("fate", "reason")

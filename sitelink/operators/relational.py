@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelink.sources.scratch import materialize
+
 # Sizes of compressed input: what repays a task of its own, and what Spark would give a core anyway.
 WORTH_A_TASK_BYTES = 128 * 2**10
 FILLS_A_CORE_BYTES = 8 * 2**20
@@ -25,6 +27,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate that has one row per key.
+
+    Fed straight from its own shuffle, the aggregate would tie the join to that partitioning, and
+    a hot key's rows to one task. Once it is stored, Spark can broadcast it if it is small and
+    split the hot key if it is not.
+    """
+    return rows.join(materialize(per_key, "per-key"), on, how)
+
+
+def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Insert or replace rows by a non-null key."""
+    return rows.join(newer.select(*key), list(key), "anti").unionByName(newer).select(*rows.columns)
+
+
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group; null keys count as equal.
 

@@ -38,24 +38,23 @@ def detect_header(rows: DataFrame, source: Source) -> DataFrame:
     """Per file, its ``header_row``, and whether it holds as many rows as its title declares."""
     declared = F.regexp_extract(F.get("cells", 0), DECLARED_TOTAL, 1).try_cast("bigint")
     title = F.when(declared.isNotNull(), F.struct("row_no", declared.alias("total")))
-    headers = (
-        rows.where(f"row_no <= {HEADER_SEARCH_ROWS}")
-        .groupBy("file_name")
-        .agg(F.min(F.when(_is_header(source), F.col("row_no"))).alias("header_row"), F.min(title).alias("title"))
-        .selectExpr("file_name", "header_row", "if(title.row_no < header_row, title.total, NULL) AS declared_rows")
-    )
     return (
-        rows.selectExpr("file_name", "row_no", f"{_HAS_VALUE} AS has_value")
-        .join(headers, "file_name", "left")
-        .groupBy("file_name", "header_row", "declared_rows")
-        .agg(F.expr("count_if(row_no > header_row AND has_value) AS filled_rows"))
+        rows.selectExpr("*", f"{_HAS_VALUE} AS has_value", f"row_no <= {HEADER_SEARCH_ROWS} AS is_near_top")
+        .groupBy("file_name")
+        .agg(
+            F.min(F.when(_is_header(source), F.col("row_no"))).alias("header_row"),
+            F.min(F.when(F.col("is_near_top"), title)).alias("title"),
+            F.expr("count_if(has_value) AS filled_rows"),
+            F.expr("collect_set(row_no) FILTER (WHERE has_value AND is_near_top) AS filled_near_top"),
+        )
         .selectExpr(
             "file_name",
             "header_row",
-            "nvl2(header_row, filled_rows, NULL) AS data_rows",
-            "declared_rows",
-            "filled_rows = declared_rows AS is_complete",
+            """nvl2(header_row, filled_rows - array_size(filter(filled_near_top, row_no -> row_no <= header_row)), NULL)
+               AS data_rows""",
+            "if(title.row_no < header_row, title.total, NULL) AS declared_rows",
         )
+        .selectExpr("*", "data_rows = declared_rows AS is_complete")
     )
 
 

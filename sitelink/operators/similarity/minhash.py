@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitelink.concurrency import for_each
 from sitelink.operators.similarity.fingerprints import (
@@ -15,6 +16,7 @@ from sitelink.operators.similarity.fingerprints import (
     with_fingerprints,
 )
 from sitelink.operators.similarity.prefix_index import fetch_entries, number_entries
+from sitelink.operators.similarity.salting import join_sides
 
 
 def bands_for(recall: float, threshold: float, hashes_per_band: int) -> int:
@@ -38,26 +40,30 @@ def minhash_join(
     least ``recall``, each pair found is scored exactly, and fixed seeds make the result repeat.
     """
     bands = bands_for(recall, threshold, hashes_per_field * len(fields))
-    has_words = " AND ".join(f"_{field}_size > 0" for field in fields)
-    minima = ", ".join(
-        f"array_min(transform(_{field}_grams, gram -> xxhash64(gram, band, {seed})))"
-        for field in fields
-        for seed in range(hashes_per_field)
-    )
-    buckets = f"explode(transform(sequence(1, {bands}), band -> xxhash64(band, {minima}))) AS bucket"
-
-    def bucketed(entries: DataFrame, side: str) -> DataFrame:
-        return entries.where(has_words).selectExpr("_entry", *fingerprint_columns(fields), buckets).alias(side)
-
     entries = for_each(
         probes.sparkSession, lambda side: number_entries(with_fingerprints(side, fields)), [probes, targets]
     )
-    # Spark's size estimate ignores the explosion into buckets; the hint rules out a broadcast.
     candidates = (
-        bucketed(entries[0], "probe")
-        .join(bucketed(entries[1], "target").hint("merge"), "bucket")
+        join_sides(*(_in_buckets(side, fields, bands, hashes_per_field) for side in entries), "bucket")
         .where(may_reach(fields, threshold))
         .selectExpr("probe._entry AS probe_entry", "target._entry AS target_entry")
         .distinct()
     )
     return apply_threshold(fetch_entries(candidates, *entries), probes, targets, fields, threshold)
+
+
+def _in_buckets(entries: DataFrame, fields: Sequence[str], bands: int, hashes_per_field: int) -> DataFrame:
+    """One row per band of each entry that has a word in every field."""
+
+    def band_key(band: int) -> str:
+        return f"xxhash64({', '.join(f'min(xxhash64(gram, {band}, {seed}))' for seed in range(hashes_per_field))})"
+
+    band_keys = f"array({', '.join(map(band_key, range(bands)))})"
+    carried = ["_entry", *fingerprint_columns(fields)]
+    signed = entries.select(*carried)
+    for field in fields:
+        grams = entries.selectExpr("_entry", f"explode(_{field}_grams) AS gram")
+        keys = grams.groupBy("_entry").agg(F.expr(f"{band_keys} AS _{field}_keys"))
+        signed = signed.join(keys.hint("merge"), "_entry")
+    per_band = f"explode(arrays_zip({', '.join(f'_{field}_keys' for field in fields)})) AS band"
+    return signed.selectExpr(*carried, per_band).selectExpr(*carried, "xxhash64(band) AS bucket")

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from sitelink.concurrency import for_each, together
 from sitelink.operators import marts
 from sitelink.operators.linkage import Linker
-from sitelink.operators.master import kept_sites, site_fates, sites_set_aside, surviving_sites
+from sitelink.operators.master import Deduplication
 from sitelink.operators.staging import rejected_rows, stage
 from sitelink.plans.quality import Inspection, all_violations, inspect_tables, quality_report
 from sitelink.records import RECORD_KINDS, RecordKind
 from sitelink.schemas import SITES, Source
-from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import literal_table
 from sitelink.sources.warehouse import Update, Warehouse
 
@@ -57,10 +56,9 @@ def published_name(mart: str) -> str:
 
 def write_master(raw_sites: DataFrame, update: Update) -> dict[str, DataFrame]:
     """Store the master and the rows set aside from it; returns ``site_master`` and ``site_survivors``."""
-    fates = materialize(site_fates(raw_sites), "site-fates")
-    name = stored_name("site_master")
-    stored = update.replace_all({name: kept_sites(fates), "rejects/site_master": sites_set_aside(fates)})
-    return {"site_master": stored[name], "site_survivors": surviving_sites(fates)}
+    sites, name = Deduplication(raw_sites), stored_name("site_master")
+    stored = update.replace_all({name: sites.master(), "rejects/site_master": sites.set_aside()})
+    return {"site_master": stored[name], "site_survivors": sites.survivors()}
 
 
 def write_staged(raw: DataFrame, kind: RecordKind, update: Update) -> DataFrame:

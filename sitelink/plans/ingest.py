@@ -39,6 +39,10 @@ def raw_name(source: Source) -> str:
     return f"raw/{source.raw_table}"
 
 
+def export_dates(files: DataFrame) -> list[date]:
+    return sorted(day for (day,) in files.select("export_date").dropna().distinct().collect())
+
+
 class LoadFailed(RuntimeError):
     """A day's exports are incomplete or faulty. ``faulty_files`` lists every file at fault."""
 
@@ -62,9 +66,6 @@ class Exports:
         layouts = union_all(sheet_layouts(rows.where(F.col("source_name") == item.name), item) for item in sources)
         return cls(rows, materialize(layouts, "layouts"))
 
-    def dates(self) -> list[date]:
-        return sorted(day for (day,) in self.layouts.select("export_date").dropna().distinct().collect())
-
     def of_day(self, export_date: date) -> Exports:
         that_day = F.col("export_date") == export_date
         return Exports(self.rows.where(that_day), self.layouts.where(that_day))
@@ -156,7 +157,7 @@ def replay_loads(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     The days are written side by side and then take effect in order.
     """
     exports = Exports.decode(files)
-    updates = {day: warehouse.update() for day in exports.dates()}
+    updates = {day: warehouse.update() for day in export_dates(files)}
     report = []
     for load in for_each(warehouse.spark, lambda day: write_day(exports, updates[day], day), updates):
         updates[load.export_date].commit()
@@ -175,7 +176,7 @@ def archive_workbooks(files: DataFrame, warehouse: Warehouse, source: Source) ->
         for_each(
             warehouse.spark,
             lambda day: update.put(name, day.isoformat(), exports.of_day(day).raw_rows(source, batch)),
-            exports.dates(),
+            export_dates(exports.layouts),
         )
         update.replace(f"rejects/{source.name}_files", refused_files(exports.layouts))
     return warehouse.read(name) if name in warehouse else exports.raw_rows(source, batch)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitelink.concurrency import for_each
 from sitelink.operators.marts import SITE_DIMENSION
 from sitelink.plans.build import BUILT, FAILED, LAYER_OF, QUALITY_REPORT, SKIPPED, VIOLATIONS, Build, published_name
-from sitelink.plans.ingest import DayLoad, Exports, write_day
+from sitelink.plans.ingest import DayLoad, Exports, export_dates, write_day
 from sitelink.sources.tables import literal_table
 from sitelink.sources.warehouse import Update, Warehouse
 
@@ -103,7 +103,7 @@ def replay(files: DataFrame, warehouse: Warehouse) -> list[Run]:
     effect in order.
     """
     exports = Exports.decode(files)
-    runs = for_each(warehouse.spark, lambda day: Run.write(exports, warehouse, day), exports.dates())
+    runs = for_each(warehouse.spark, lambda day: Run.write(exports, warehouse, day), export_dates(files))
     for run in runs:
         run.commit()
     return runs

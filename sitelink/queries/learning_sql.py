@@ -35,7 +35,7 @@ EVALUATE_MATCH_THRESHOLD = using(
         SELECT is_match, rule_name, threshold_percent::INT AS threshold_percent,
                (CASE rule_name WHEN 'weaker' THEN least(name_score, address_score)
                      ELSE greatest(name_score, address_score) END >= threshold_percent / 100) IS TRUE AS accepted
-        FROM scored, unnest(['weaker', 'stronger']) AS rules(rule_name), range(10, 100, 10) AS steps(threshold_percent)
-        WHERE is_match IS NOT NULL
+        FROM (FROM unnest(['weaker', 'stronger']) AS rules(rule_name), range(10, 100, 10) AS steps(threshold_percent))
+        LEFT JOIN scored ON is_match IS NOT NULL
     """,
 )

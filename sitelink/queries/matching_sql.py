@@ -181,13 +181,16 @@ ALL_UNBLOCKED_MATCHES = linking(
 
 THRESHOLD_SWEEP = linking(
     """
-    SELECT s.threshold_percent, sum(s.documents)::BIGINT AS matched_documents, sum(s.audits)::BIGINT AS matched_audits,
+    SELECT step::INT AS threshold_percent, coalesce(sum(s.documents), 0)::BIGINT AS matched_documents,
+           coalesce(sum(s.audits), 0)::BIGINT AS matched_audits,
            count(*) FILTER (s.status = 'compliant') AS compliant_sites,
            count(*) FILTER (s.status = 'non_compliant') AS non_compliant_sites,
            count(*) FILTER (s.status = 'unknown') AS unknown_sites,
            count(*) FILTER (s.status != usual.status) AS changed_sites
-    FROM statuses s JOIN statuses usual ON usual.site_id = s.site_id AND usual.threshold_percent = 30
-    GROUP BY s.threshold_percent
+    FROM range(20, 100, 10) AS steps(step)
+    LEFT JOIN statuses s ON s.threshold_percent = step
+    LEFT JOIN statuses usual ON usual.site_id = s.site_id AND usual.threshold_percent = 30
+    GROUP BY step
     """,
     per_site="""
         SELECT threshold_percent::INT AS threshold_percent, s.site_id,

@@ -56,8 +56,8 @@ def site_master(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def site_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each raw site row is or is not in the master, and which site stands for it."""
-    fates = master.site_fates(read_table(spark, data_dir, "raw_sites"))
-    return fates.select("raw.siteid", "raw.sitename", "fate", "survivor_id")
+    fates = master.Deduplication(read_table(spark, data_dir, "raw_sites")).fates()
+    return fates.select("siteid", "sitename", "fate", "survivor_id")
 
 
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

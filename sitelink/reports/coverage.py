@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitelink.functions.compliance import is_ncr
 from sitelink.operators import marts
 from sitelink.operators.linkage import SPELLING, Linker, with_spelling
-from sitelink.operators.relational import first_per_group
+from sitelink.operators.relational import first_per_group, join_back
 from sitelink.records import DOCUMENT
 from sitelink.sources.scratch import materialize
 
@@ -53,12 +53,9 @@ def untracked_locations(documents: DataFrame, linker: Linker) -> DataFrame:
     companies = locations.groupBy("oms_org_id").agg(F.some("is_tracked").alias("company_is_tracked"))
     described = documents.select(*LOCATION, *DOCUMENT.staged_place, "document_type", "issue_date")
     newest_first = [F.desc_nulls_first("issue_date"), F.desc_nulls_last("document_type"), *DOCUMENT.staged_place]
-    return (
-        first_per_group(described, LOCATION, newest_first)
-        .join(locations.where("NOT is_tracked"), LOCATION)
-        .join(companies, "oms_org_id")
-        .select(*described.columns, "document_count", "company_is_tracked")
-    )
+    untracked = first_per_group(described, LOCATION, newest_first).join(locations.where("NOT is_tracked"), LOCATION)
+    with_company = join_back(untracked, companies, "oms_org_id")
+    return with_company.select(*described.columns, "document_count", "company_is_tracked")
 
 
 def coverage_gap_reasons(decisions: DataFrame, sites: DataFrame) -> DataFrame:
@@ -70,10 +67,10 @@ def coverage_gap_reasons(decisions: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum("records").alias("records_in_city"), F.expr("sum(if(site_id IS NULL, records, 0)) AS unmatched_in_city")
     )
     counts = ["records_in_country", "records_in_city", "unmatched_in_city"]
+    quiet = marts.quiet_sites(sites.select("site_id", "country_key", "city_key"), per_spelling)
+    with_country = join_back(quiet, in_country, "country_key", "left")
     return (
-        marts.quiet_sites(sites.select("site_id", "country_key", "city_key"), per_spelling)
-        .join(in_country, "country_key", "left")
-        .join(in_city, ["country_key", "city_key"], "left")
+        join_back(with_country, in_city, ["country_key", "city_key"], "left")
         .fillna(0, counts)
         .selectExpr(
             "site_id",

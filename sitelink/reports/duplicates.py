@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitelink.operators.graph import connected_components, follow_pointers
 from sitelink.operators.linkage import COMPARED_FIELDS, MASTER_PLACE, NAMED_SCORES, SPELLING, with_spelling
 from sitelink.operators.master import SITE_IDENTITY
-from sitelink.operators.relational import first_per_group, spread
+from sitelink.operators.relational import first_per_group, join_back, spread
 from sitelink.operators.similarity.fingerprints import with_fingerprints
 from sitelink.operators.similarity.join import block_key, in_blocks, similarity_join
 from sitelink.sources.scratch import materialize
@@ -36,9 +36,10 @@ def missed_duplicate_sites(staged_sites: DataFrame, master: DataFrame) -> DataFr
 def shared_address_sites(master: DataFrame) -> DataFrame:
     """Sites that share their address with a differently named one."""
     address = ["country_key", "city_key", "address_normalized"]
-    sites = with_spelling(master, MASTER_PLACE).dropna(subset=SPELLING).select("site_id", "site_name", *address)
+    complete = with_spelling(master, MASTER_PLACE).dropna(subset=SPELLING)
+    sites = materialize(complete.select("site_id", "site_name", *address), "sites")
     shared = sites.groupBy(*address).agg(F.count("*").alias("sites_at_address")).where("sites_at_address > 1")
-    return sites.join(shared, address).select(*sites.columns, "sites_at_address")
+    return join_back(sites, shared, address).select(*sites.columns, "sites_at_address")
 
 
 def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFrame:
@@ -67,7 +68,7 @@ def with_clusters(
     totals = members.groupBy("cluster_id").agg(F.sum(weight).alias("cluster_weight"))
     preferred = first_per_group(members, ["cluster_id"], preference)
     heads = preferred.select("cluster_id", F.struct(*rows.columns).alias("head"))
-    return members.join(totals.join(heads, "cluster_id"), "cluster_id")
+    return join_back(members, totals.join(heads, "cluster_id"), "cluster_id")
 
 
 def site_duplicate_clusters(master: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:

@@ -69,17 +69,20 @@ def _per_source(counted: DataFrame) -> DataFrame:
     return counted.selectExpr("*", stacked).where("record_count > 0")
 
 
-def _with_site_count(spellings: DataFrame, sites: DataFrame, block: Column, name: str) -> DataFrame:
-    blocked = in_blocks(sites, *site_blocks())
-    sizes = blocked.groupBy("_block").agg(F.count("*").alias(name))
-    return spellings.withColumn("_block", block).join(sizes, "_block", "left").fillna({name: 0}).drop("_block")
+def _sites_per_block(sites: DataFrame) -> DataFrame:
+    return materialize(in_blocks(sites, *site_blocks()).groupBy("_block").count(), "sites-per-block")
+
+
+def _with_site_count(rows: DataFrame, sites_per_block: DataFrame, block: Column, name: str) -> DataFrame:
+    counted = rows.withColumn("_block", block).join(sites_per_block, "_block", "left")
+    return counted.selectExpr(*rows.columns, f"coalesce(count, 0) AS {name}")
 
 
 def block_sizes(records: DataFrame, sites: DataFrame) -> DataFrame:
     """Per source and block, the records without an exact match, the sites they face, and the product."""
     misses = _per_source(exact_misses(count_spellings(records.where("country_key IS NOT NULL")), sites))
     blocks = misses.groupBy("source", "country_key", "city_key").agg(F.sum("record_count").alias("record_count"))
-    return _with_site_count(blocks, sites, search_block(), "site_count").selectExpr(
+    return _with_site_count(blocks, _sites_per_block(sites), search_block(), "site_count").selectExpr(
         "*", "record_count * site_count AS pair_count"
     )
 
@@ -148,8 +151,9 @@ def unmatched_record_reasons(records: DataFrame, linker: Linker) -> DataFrame:
     """For each unmatched record, the first step of the search at which it had nothing left."""
     left_over = unmatched(linker.decide(distinct_spellings(records))).select(*SPELLING)
     spellings = materialize(with_fingerprints(spread(left_over), COMPARED_FIELDS), "unmatched")
-    explained = _with_site_count(spellings.select(*SPELLING), linker.sites, search_block(), "candidate_count")
-    explained = _with_site_count(explained, linker.sites, site_blocks()[-1], "sites_in_country")
+    sites_per_block = _sites_per_block(linker.sites)
+    explained = _with_site_count(spellings.select(*SPELLING), sites_per_block, search_block(), "candidate_count")
+    explained = _with_site_count(explained, sites_per_block, site_blocks()[-1], "sites_in_country")
     alike = for_each(records.sparkSession, lambda field: linker.resembling(spellings, field), COMPARED_FIELDS)
     for field, found in zip(COMPARED_FIELDS, alike, strict=True):
         explained = join_null_safe(explained, found.selectExpr("*", f"true AS {field}_is_alike"), SPELLING, "left")

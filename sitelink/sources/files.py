@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A rename on local disk overwrites its target, so this application's threads take turns.
+_claiming_a_name = threading.Lock()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -44,8 +48,9 @@ class Folder:
         finally:
             stream.close()
         target = self._at(name)
-        if not self._files.exists(target) and self._files.rename(draft, target):
-            return True
+        with _claiming_a_name:
+            if not self._files.exists(target) and self._files.rename(draft, target):
+                return True
         self._files.delete(draft, False)
         if not self._files.exists(target):
             raise OSError(f"cannot create {self.child(name)}")

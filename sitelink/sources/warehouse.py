@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitelink.concurrency import for_each
+from sitelink.operators.relational import overlay
 from sitelink.sources.files import Folder
 from sitelink.sources.scratch import scratch_path
 from sitelink.sources.tables import literal_table
@@ -111,7 +112,7 @@ class Warehouse:
         if table.merged is None:
             return rows
         merged = reader.parquet(self.folder.child(table.merged))
-        return _overlay(rows, merged, table.key)
+        return overlay(rows, merged, table.key)
 
     def newest_catalog(self) -> tuple[int, dict[str, Table]]:
         """The number of the last update, and the tables as it left them."""
@@ -182,7 +183,7 @@ class Update:
         table, folder = self._current(name), self._warehouse.folder
         rows = rows.select(*StructType.fromJson(table.schema).names)
         if table.merged is not None:
-            rows = _overlay(self._warehouse.scan(Table(table.schema, {_WHOLE: table.merged})), rows, key)
+            rows = overlay(self._warehouse.scan(Table(table.schema, {_WHOLE: table.merged})), rows, key)
         merged = self._write(name, _WHOLE, rows).parts[_WHOLE]
         self._replaced[name] = replace(table, key=list(key), merged=merged)
         base_bytes = sum(folder.size(part) for part in table.parts.values())
@@ -223,7 +224,3 @@ class Update:
         part = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self._warehouse.folder.child(part))
         return Table(rows.schema.jsonValue(), {label: part})
-
-
-def _overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(newer.select(*key), list(key), "anti").unionByName(newer).select(*rows.columns)

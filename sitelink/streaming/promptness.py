@@ -1,4 +1,8 @@
-"""How long after their issue documents reach us, per six hours of arrival."""
+"""How long after their issue documents reach us, per six hours of arrival.
+
+A row may turn up long after its window and must still count exactly once, so no watermark could
+ever clear a state store. The ids that have been counted are kept in a table instead.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +17,12 @@ from sitelink.schemas import DOCUMENTS
 from sitelink.sources.warehouse import Warehouse
 from sitelink.streaming.batches import start_stream
 
-PROMPTNESS = "monitoring/change_promptness"
-PROMPTNESS_SCHEMA = """
-    window_start timestamp, is_ncr boolean,
-    change_count bigint, late_count bigint, mean_lag_days double, max_lag_days int
+LAGS = "monitoring/change_lags"
+LAGS_SCHEMA = "change_id bigint, window_start timestamp, is_ncr boolean, lag_days int"
+WINDOWS = "monitoring/change_promptness"
+WINDOWS_SCHEMA = """
+    window_start timestamp, is_ncr boolean, change_count bigint, late_count bigint,
+    dated_count bigint, total_lag_days bigint, max_lag_days int
 """
 
 WINDOW = "6 hours"
@@ -24,37 +30,51 @@ WINDOW = "6 hours"
 TIMELY_DAYS = 1
 
 
-def change_promptness(changes: DataFrame) -> DataFrame:
-    """The lag of reports and of other documents per window, from a stream or a table.
-
-    A row may turn up long after its window and must still count exactly once, so there is no
-    watermark. The state is one number per change, and two small rows per window.
-    """
+def change_lags(changes: DataFrame) -> DataFrame:
+    """Each readable change with its window, and the days from its issue to its arrival in UTC."""
     arrival_day = F.floor(F.unix_seconds("_loaded_at") / 86400)
-    lag = (arrival_day - F.unix_date("issue_date")).cast("int")
+    return stage(changes, DOCUMENTS, DELIVERY).select(
+        "change_id",
+        F.window("_loaded_at", WINDOW).start.alias("window_start"),
+        is_ncr().alias("is_ncr"),
+        (arrival_day - F.unix_date("issue_date")).cast("int").alias("lag_days"),
+    )
+
+
+def add_to_windows(windows: DataFrame, lags: DataFrame) -> DataFrame:
+    """The windows' totals with further changes counted in."""
+    summed = {
+        "change_count": "1",
+        "late_count": f"if(lag_days > {TIMELY_DAYS}, 1, 0)",
+        "dated_count": "nvl2(lag_days, 1, 0)",
+        "total_lag_days": "lag_days",
+    }
+    shares = [f"{share} AS {name}" for name, share in summed.items()]
     return (
-        stage(changes, DOCUMENTS, DELIVERY)
-        .select(*DELIVERY, is_ncr().alias("is_ncr"), lag.alias("lag"))
-        .dropDuplicates(["change_id"])
-        .groupBy(F.window("_loaded_at", WINDOW).start.alias("window_start"), "is_ncr")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_if(F.col("lag") > TIMELY_DAYS).alias("late_count"),
-            F.avg("lag").alias("mean_lag_days"),
-            F.max("lag").alias("max_lag_days"),
-        )
+        windows.unionByName(lags.selectExpr("window_start", "is_ncr", *shares, "lag_days AS max_lag_days"))
+        .groupBy("window_start", "is_ncr")
+        .agg(*(F.sum(name).alias(name) for name in summed), F.max("max_lag_days").alias("max_lag_days"))
     )
 
 
 def start_change_promptness(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge the windows that each batch touches into the stored table."""
+    """Count each batch's new changes into the stored windows."""
 
-    def handle(windows: DataFrame) -> None:
+    def handle(batch: DataFrame) -> None:
+        uncounted = batch.distinct().join(warehouse.read(LAGS, if_missing=LAGS_SCHEMA), "change_id", "anti")
+        windows = warehouse.read(WINDOWS, if_missing=WINDOWS_SCHEMA)
         with warehouse.update() as update:
-            update.merge(PROMPTNESS, windows, ["window_start", "is_ncr"])
+            update.replace(WINDOWS, add_to_windows(windows, update.append(LAGS, uncounted)))
 
-    return start_stream(change_promptness(changes), warehouse, "change_promptness", handle, every, "update")
+    return start_stream(change_lags(changes), warehouse, "change_promptness", handle, every)
 
 
 def read_promptness(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(PROMPTNESS, if_missing=PROMPTNESS_SCHEMA)
+    return warehouse.read(WINDOWS, if_missing=WINDOWS_SCHEMA).selectExpr(
+        "window_start",
+        "is_ncr",
+        "change_count",
+        "late_count",
+        "try_divide(total_lag_days, dated_count) AS mean_lag_days",
+        "max_lag_days",
+    )

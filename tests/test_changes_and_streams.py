@@ -90,7 +90,8 @@ def test_applying_changes_in_steps_equals_starting_afresh(spark, data_dir, root,
     query(spark, str(data_dir), root)
     deliver_all(data_dir, SECOND)
     assert rows_of(query(spark, str(data_dir), root)) == rows_of(run_sql(statement, data_dir))
-    assert_rows(Warehouse(spark, root).read(f"rejects/{source.change_table}").select("change_id"), zip(rejected))
+    set_aside = Warehouse(spark, root).read(f"rejects/current_{source.change_table}")
+    assert_rows(set_aside.select("change_id"), zip(rejected))
 
 
 def test_history_says_what_was_believed_on_a_day_and_is_never_rewritten(spark, data_dir, root):

@@ -20,8 +20,7 @@ def test_one_live_canonical_site_survives_per_name_and_address(spark):
 
 
 def test_every_raw_row_gets_its_fate(spark):
-    raw = frame(spark, SITES, ROWS[SITES] + ODD_SITES)
-    fates = master.site_fates(raw)
+    sites = master.Deduplication(frame(spark, SITES, ROWS[SITES] + ODD_SITES))
     numbered = [
         *((number, "kept", number) for number in (1, 2, 6, 7, 9, 10, 20)),
         *((loser, "duplicate", winner) for loser, winner in [(1, 1), (3, 1), (8, 9), (11, 10), (21, 20)]),
@@ -33,10 +32,10 @@ def test_every_raw_row_gets_its_fate(spark):
         (22, "unreadable", None),
     ]
     expected = [(site_id(own), fate, site_id(survivor)) for own, fate, survivor in numbered]
-    assert_rows(fates.select("raw.siteid", "fate", "survivor_id"), [*expected, (site_id(23), "pointer", " ")])
+    assert_rows(sites.fates().select("siteid", "fate", "survivor_id"), [*expected, (site_id(23), "pointer", " ")])
 
     shuffled_and_doubled = frame(spark, SITES, 2 * (ROWS[SITES] + ODD_SITES)[::-1])
-    assert rows_of(master.kept_sites(fates)) == rows_of(master.site_master(shuffled_and_doubled))
+    assert rows_of(sites.master()) == rows_of(master.site_master(shuffled_and_doubled))
 
 
 def test_merged_sites_are_not_examined_for_unreadable_cells(spark):
