@@ -155,10 +155,9 @@ class Linker:
     def _blocked(self, spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
         return in_blocks(spellings, search_block()), in_blocks(self.searchable_sites(), *site_blocks())
 
-    def prepare(self, spellings: DataFrame) -> DataFrame:
-        """Store spellings for the several reads of a search, indexing the master meanwhile."""
-        spark = spellings.sparkSession
-        stored, _ = together(spark, lambda: materialize(spread(spellings), "spellings"), self.build_index)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Store rows that a search will read several times, indexing the master meanwhile."""
+        stored, _ = together(rows.sparkSession, lambda: materialize(rows, "to-link"), self.build_index)
         return stored
 
     def decide(self, spellings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.concurrency import for_each
-from sitelink.operators.relational import union_all
+from sitelink.operators.relational import join_back, union_all
 from sitelink.operators.similarity.fingerprints import (
     apply_threshold,
     may_reach,
@@ -24,7 +24,7 @@ from sitelink.operators.similarity.fingerprints import (
     with_fingerprints,
 )
 from sitelink.operators.similarity.prefix_index import PrefixIndex, number_entries
-from sitelink.operators.similarity.salting import count_sides, join_sides, salted_join
+from sitelink.operators.similarity.salting import ON_BOTH_SIDES, count_sides, join_sides, salted_join
 from sitelink.sources.scratch import materialize
 
 # Most misspellings stay this close to their site, and a search at this threshold is far cheaper.
@@ -43,6 +43,8 @@ class Limits:
     shard: int = 4_000
     # In a large block, a search for any one similar target tries this many before it tries all.
     witnesses: int = 500
+    # A small batch leaves most blocks without a probe; this many such targets repay dropping them early.
+    idle: int = 50_000
 
 
 DEFAULT_LIMITS = Limits()
@@ -79,13 +81,19 @@ def similarity_join(
     def scored(pairs: DataFrame) -> DataFrame:
         return apply_threshold(pairs, probes, targets, fields, threshold)
 
-    large = count_sides(probes, targets, "_block").where(f"greatest(_probes, _targets) > {limits.scan}")
-    (crowding,) = large.selectExpr("max(least(_probes, _targets))").first()
+    sizes = count_sides(probes, targets, "_block")
+    is_large = f"{ON_BOTH_SIDES} AND greatest(_probes, _targets) > {limits.scan}"
+    crowding, mostly_idle = sizes.selectExpr(
+        f"max(least(_probes, _targets)) FILTER (WHERE {is_large})",
+        f"sum(_targets) FILTER (WHERE _probes = 0) > greatest(sum(_targets) / 2, {limits.idle})",
+    ).first()
+    if mostly_idle:
+        targets = join_back(targets, probes.select("_block").distinct(), "_block", "semi")
     if crowding is None:
         pairs = join_sides(with_fingerprints(probes, fields), with_fingerprints(targets, fields), "_block")
         return scored(pairs.where(may_reach(fields, threshold)))
 
-    large = materialize(large, "large-blocks")
+    large = materialize(sizes.where(is_large), "large-blocks")
     is_crowded = F.expr(f"coalesce(least(_probes, _targets) > {limits.scan}, false)")
 
     def part(side: DataFrame, wanted: Column) -> DataFrame:

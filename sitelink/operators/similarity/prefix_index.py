@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelink.operators.similarity.fingerprints import SLACK, fingerprint_columns, may_reach, reaches
-from sitelink.operators.similarity.salting import count_sides, salted_join
+from sitelink.operators.similarity.salting import ON_BOTH_SIDES, count_sides, salted_join
 from sitelink.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ class PrefixIndex:
         self._fields = fields
         self._shard_rows = shard_rows
         counts = count_sides(_tokens(probes, fields, is_probe=True), _tokens(targets, fields, is_probe=False), "token")
-        self._counts = materialize(counts, "trigram-counts")
+        self._counts = materialize(counts.where(ON_BOTH_SIDES), "trigram-counts")
 
     def pairs(self, threshold: float) -> DataFrame:
         """Pairs of one block, each once, among which are all that reach the threshold."""

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from sitelink.operators.relational import union_all
 
+ON_BOTH_SIDES = "_probes > 0 AND _targets > 0"
+
 
 def count_sides(probes: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    """For each key that both sides have, the number of ``_probes`` and of ``_targets``."""
+    """For each key, the number of ``_probes`` and of ``_targets``."""
     tagged = union_all([probes.selectExpr(key, "true AS is_probe"), targets.selectExpr(key, "false AS is_probe")])
     counts = F.expr("count_if(is_probe) AS _probes"), F.expr("count_if(NOT is_probe) AS _targets")
-    return tagged.groupBy(key).agg(*counts).where("_probes > 0 AND _targets > 0")
+    return tagged.groupBy(key).agg(*counts)
 
 
 def join_sides(probes: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:

@@ -73,7 +73,9 @@ class Exports:
     def raw_rows(self, source: Source, batch: LoadBatch) -> DataFrame:
         """The records of the source's loadable files, in its raw schema."""
         of_source = F.col("source_name") == source.name
-        return as_raw(conform_columns(self.rows.where(of_source), self.layouts.where(of_source), source), source, batch)
+        records = conform_columns(self.rows.where(of_source), self.layouts.where(of_source), source)
+        # Each decoding task holds a little of every day and source, and would write a tiny file for each.
+        return as_raw(records, source, batch).hint("rebalance")
 
 
 class SourceLoad(NamedTuple):

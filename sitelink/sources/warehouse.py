@@ -28,6 +28,9 @@ from sitelink.sources.tables import literal_table
 COMPACTION_SHARE = 0.2
 COMPACTION_BYTES = 64 * 2**20
 
+# An appended table is searched for parts below that size each time it has gained this many.
+PARTS_BETWEEN_JOININGS = 32
+
 _WHOLE = "whole"
 _DAY = re.compile(r"\d{4}-\d\d-\d\d")
 
@@ -106,13 +109,20 @@ class Warehouse:
         with self.update() as update:
             return update.replace_all(tables)
 
-    def scan(self, table: Table) -> DataFrame:
+    def scan(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or only those that equal a row of ``matching`` in its columns.
+
+        They are picked out before the merged rows are laid over them, so looking up a few never shuffles all.
+        """
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        rows = reader.parquet(*(self.folder.child(part) for part in table.parts.values()))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "semi").select(*rows.columns)
+
+        rows = wanted(reader.parquet(*(self.folder.child(part) for part in table.parts.values())))
         if table.merged is None:
             return rows
-        merged = reader.parquet(self.folder.child(table.merged))
-        return overlay(rows, merged, table.key)
+        return wanted(overlay(rows, reader.parquet(self.folder.child(table.merged)), table.key))
 
     def newest_catalog(self) -> tuple[int, dict[str, Table]]:
         """The number of the last update, and the tables as it left them."""
@@ -131,8 +141,8 @@ class Warehouse:
 class Update:
     """Writes that become visible together on :meth:`commit`, or never.
 
-    Each method returns the rows that it stored. Different tables may be written from
-    different threads.
+    Rows that a method returns are read back from storage. Different tables may be written
+    from different threads.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -149,9 +159,9 @@ class Update:
         if error_type is None:
             self.commit()
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table with this update's replacements and merges. The commit fails if another job changes it."""
-        return self._warehouse.scan(self._current(name))
+        return self._warehouse.scan(self._current(name), matching)
 
     def replace(self, name: str, rows: DataFrame, label: str = _WHOLE) -> DataFrame:
         """Make the rows the only part of a table."""
@@ -170,16 +180,25 @@ class Update:
         return self._warehouse.scan(part)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that only grows. The small parts that a stream leaves are joined now and then."""
+        table, folder = self._start.get(name), self._warehouse.folder
+        if table and len(table.parts) % PARTS_BETWEEN_JOININGS == 0:
+            small = {label: part for label, part in table.parts.items() if folder.size(part) < COMPACTION_BYTES}
+            if len(small) > 1:
+                joined = self._write(name, uuid.uuid4().hex, self._warehouse.scan(replace(table, parts=small)))
+                large = {label: part for label, part in table.parts.items() if label not in small}
+                self._replaced[name] = replace(self._current(name), parts=large | joined.parts)
         return self.put(name, uuid.uuid4().hex, rows)
 
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or replace rows by a unique, non-null key, and return the whole table.
+    def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace rows by a unique, non-null key.
 
         Only the rows merged since the last compaction are rewritten, not the table.
         """
         if name not in self._start and name not in self._replaced:
             self._built_on.add(name)
-            return self.replace(name, rows)
+            self.replace(name, rows)
+            return
         table, folder = self._current(name), self._warehouse.folder
         rows = rows.select(*StructType.fromJson(table.schema).names)
         if table.merged is not None:
@@ -188,8 +207,7 @@ class Update:
         self._replaced[name] = replace(table, key=list(key), merged=merged)
         base_bytes = sum(folder.size(part) for part in table.parts.values())
         if folder.size(merged) > max(COMPACTION_BYTES, COMPACTION_SHARE * base_bytes):
-            return self.replace(name, self.read(name))
-        return self.read(name)
+            self.replace(name, self.read(name))
 
     def copy(self, name: str, new_name: str) -> None:
         """Make a table's present rows available under a second name too, without moving data."""

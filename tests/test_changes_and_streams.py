@@ -78,19 +78,24 @@ def deliver_all(data_dir, delivery) -> None:
 
 
 @pytest.mark.parametrize(
-    ("query", "statement", "source", "rejected"),
+    ("query", "statement", "job", "rejected"),
     [
-        (changes.incremental_match_documents, changes_sql.INCREMENTAL_MATCH_DOCUMENTS, DOCUMENTS, [3, 7]),
-        (changes.incremental_match_audits, changes_sql.INCREMENTAL_MATCH_AUDITS, AUDITS, [2]),
-        (changes.upsert_sites, changes_sql.UPSERT_SITES, SITES, [4]),
+        (
+            changes.incremental_match_documents,
+            changes_sql.INCREMENTAL_MATCH_DOCUMENTS,
+            "current_match_documents",
+            [3, 7],
+        ),
+        (changes.incremental_match_audits, changes_sql.INCREMENTAL_MATCH_AUDITS, "current_match_audits", [2]),
+        (changes.upsert_sites, changes_sql.UPSERT_SITES, "site", [4]),
     ],
     ids=["documents", "audits", "sites"],
 )
-def test_applying_changes_in_steps_equals_starting_afresh(spark, data_dir, root, query, statement, source, rejected):
+def test_applying_changes_in_steps_equals_starting_afresh(spark, data_dir, root, query, statement, job, rejected):
     query(spark, str(data_dir), root)
     deliver_all(data_dir, SECOND)
     assert rows_of(query(spark, str(data_dir), root)) == rows_of(run_sql(statement, data_dir))
-    set_aside = Warehouse(spark, root).read(f"rejects/current_{source.change_table}")
+    set_aside = Warehouse(spark, root).read(f"rejects/{job}_changes")
     assert_rows(set_aside.select("change_id"), zip(rejected))
 
 

@@ -82,6 +82,12 @@ def test_every_route_finds_exactly_the_true_pairs(sides, fields, threshold, limi
     assert found_pairs(similarity_join(*sides, fields, float(threshold), limits=limits), fields) == expected
 
 
+def test_targets_that_no_probe_can_reach_may_be_dropped_early(sides):
+    in_town = {probe["id"] for probe in PROBES if probe["city"] == "small"}
+    pairs = similarity_join(sides[0].where("city = 'small'"), sides[1], FIELDS, 0.3, limits=Limits(idle=0))
+    assert found_pairs(pairs, FIELDS) == Counter(pair for pair in true_pairs(FIELDS, "0.3") if pair[0] in in_town)
+
+
 def test_a_search_in_two_passes_keeps_every_best_pair(sides):
     def best(pairs: Counter) -> Counter:
         weakest = {pair: min(score for score in pair[2:] if score is not None) for pair in pairs}

@@ -52,6 +52,15 @@ def test_a_part_replaces_only_its_namesake(warehouse, rows):
     assert warehouse.dates("layer/table") == [date(2025, 1, 1), date(2025, 1, 2)]
 
 
+def test_small_appended_parts_are_joined_without_losing_a_row(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PARTS_BETWEEN_JOININGS", 3)
+    for value in range(6):
+        with warehouse.update() as update:
+            update.append("layer/table", rows(a=value // 2))
+    assert len(warehouse.tables()["layer/table"].parts) == 2
+    assert_rows(warehouse.read("layer/table"), [("a", value // 2) for value in range(6)])
+
+
 def test_merges_leave_the_table_unwritten_until_they_have_grown(warehouse, rows, monkeypatch):
     def merge(**values):
         with warehouse.update() as update:
@@ -62,6 +71,8 @@ def test_merges_leave_the_table_unwritten_until_they_have_grown(warehouse, rows,
     merge(b=2, c=2)
     assert merge(c=3).parts == first.parts
     assert_rows(warehouse.read("layer/table"), [("a", 1), ("b", 2), ("c", 3)])
+    still_at_one = warehouse.update().read("layer/table", matching=rows(any=1).select("value"))
+    assert_rows(still_at_one, [("a", 1)])
 
     monkeypatch.setattr(warehouse_module, "COMPACTION_BYTES", 0)
     assert merge(a=4).merged is None
