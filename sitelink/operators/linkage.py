@@ -33,7 +33,6 @@ MATCH_METHODS = (EXACT, FUZZY, FUZZY_WITHOUT_CITY, NO_MATCH)
 
 SPELLING = ["name_key", "address_key", "city_key", "country_key"]
 EXACT_KEYS = ["name_key", "address_key"]
-# Addresses lead because companies reuse a name across their sites and across an industry.
 COMPARED_FIELDS = ["address_key", "name_key"]
 SCORES = ["name_score", "address_score"]
 NAMED_SCORES = ["name_key_score AS name_score", "address_key_score AS address_score"]

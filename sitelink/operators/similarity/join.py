@@ -72,9 +72,9 @@ def similarity_join(
     """All pairs of one block whose weakest non-null score over ``fields`` reaches the threshold.
 
     Both sides come from :func:`in_blocks`. They are read more than once, so pass stored tables.
-    ``fields`` names one or two text columns, the more telling one first. The result has the
-    structs ``probe`` and ``target`` and one unrounded ``<field>_score`` per field. With
-    ``best_only``, pairs that score below their probe's best may be left out.
+    ``fields`` names one or two text columns. The result has the structs ``probe`` and ``target``
+    and one unrounded ``<field>_score`` per field. With ``best_only``, pairs that score below their
+    probe's best may be left out.
     """
     _check_arguments(fields, threshold)
 

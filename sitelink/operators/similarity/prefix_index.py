@@ -5,6 +5,10 @@ first ``n - ceil(t * n) + 1`` of their ``n`` trigrams (Bayardo, Ma and Srikant,
 what follows their first shared trigram must suffice for the overlap they need (Xiao, Wang,
 Lin and Yu, WWW 2008). Putting rare trigrams first keeps legal forms and street words, which
 most of a block has in common, from ever being join keys.
+
+A pair must be alike in both its fields, so a search by either finds it. Each probe takes the
+*route* of the field in which it has less company: its name if half the block shares its address,
+its address if half the block shares its name.
 """
 
 from __future__ import annotations
@@ -41,20 +45,21 @@ class PrefixIndex:
         return fetch_entries(near.union(self._candidates(unsettled, threshold)), self._probes, self._targets)
 
     def _candidates(self, probes: DataFrame, threshold: float) -> DataFrame:
-        postings = self._postings(probes, True, threshold), self._postings(self._targets, False, threshold)
+        sought = self._on_cheaper_route(self._postings(probes, threshold, is_probe=True))
+        listed = self._postings(self._targets, threshold, is_probe=False)
         must_share = threshold / (1 + threshold) - SLACK
         enough_left = F.expr(f"least(probe.rest, target.rest) >= {must_share}D * (probe.size + target.size)")
         return (
-            salted_join(*postings, "token", self._shard_rows)
+            salted_join(sought, listed, "token", self._shard_rows)
             .where(enough_left & may_reach(self._fields, threshold))
             .selectExpr("probe._entry AS probe_entry", "target._entry AS target_entry")
             .distinct()
         )
 
-    def _postings(self, entries: DataFrame, is_probe: bool, threshold: float) -> DataFrame:
+    def _postings(self, entries: DataFrame, threshold: float, is_probe: bool) -> DataFrame:
         """The tokens of each entry's prefix; ``rest`` counts a token and the commoner ones after it."""
         pairs_made = F.expr("double(_probes) * _targets")
-        commonest_first = Window.partitionBy("_entry", "lane").orderBy(pairs_made.desc(), "token")
+        commonest_first = Window.partitionBy("_entry", "route", "field").orderBy(pairs_made.desc(), "token")
         # Partitioned by entry before they multiply, the tokens are ranked without a shuffle.
         return (
             _tokens(entries.repartition("_entry"), self._fields, is_probe)
@@ -63,23 +68,34 @@ class PrefixIndex:
             .where(f"rest >= {threshold - SLACK}D * size")
         )
 
+    def _on_cheaper_route(self, postings: DataFrame) -> DataFrame:
+        """Of the routes whose field a probe has, keep the one on which its tokens meet fewer targets."""
+        if len(self._fields) == 1:
+            return postings
+        first, second = (
+            f"nvl2(_{field}_size, sum(if(route = {route}, _targets, 0)) OVER (PARTITION BY _entry), double('inf'))"
+            for route, field in enumerate(self._fields)
+        )
+        return postings.selectExpr("*", f"if({first} <= {second}, 0, 1) AS cheaper").where("route = cheaper")
+
 
 def _tokens(entries: DataFrame, fields: Sequence[str], is_probe: bool) -> DataFrame:
-    """One row per trigram by which an entry can be found; a ``token`` is a trigram in one lane of one block.
+    """One row per trigram by which an entry can be found; a ``token`` also stands for its block, route and field.
 
-    Lane 0 pairs the rows that have the first field, by that field. A pair that lacks it is judged
-    by the second alone: in lane 1 if the probe lacks it, in lane 2 if only the target does.
+    A route pairs rows by its own field. A target that lacks this field is judged by the other
+    alone, so the route reaches it by that one.
     """
-    lead, *others = fields
-    lanes = [f"_{lead}_grams"]
-    for fallback in others:
-        admitted = (f"{lead} IS NULL", f"{lead} IS NOT NULL") if is_probe else ("true", f"{lead} IS NULL")
-        lanes += [f"if({condition}, _{fallback}_grams, NULL)" for condition in admitted]
+    parts = []
+    for route, own in enumerate(fields):
+        for number, field in enumerate(fields):
+            used = f"{own} IS NOT NULL" if is_probe or field == own else f"{own} IS NULL"
+            parts.append(f"struct({route} AS route, {number} AS field, if({used}, _{field}_grams, NULL) AS grams)")
     carried = ["_entry", *fingerprint_columns(fields)]
     return (
-        entries.selectExpr(*carried, "_block", f"posexplode(array({', '.join(lanes)})) AS (lane, grams)")
-        .selectExpr(*carried, "_block", "lane", "array_size(grams) AS size", "explode(grams) AS gram")
-        .selectExpr(*carried, "lane", "size", "xxhash64(_block, lane, gram) AS token")
+        entries.selectExpr(*carried, "_block", f"inline(array({', '.join(parts)}))")
+        .selectExpr("*", "array_size(grams) AS size")
+        .selectExpr(*carried, "_block", "route", "field", "size", "explode(grams) AS gram")
+        .selectExpr(*carried, "route", "field", "size", "xxhash64(_block, route, field, gram) AS token")
     )
 
 

@@ -7,6 +7,7 @@ tables were built; after a bad day consumers keep the last good ones.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,6 +30,8 @@ SUCCEEDED = "succeeded"
 LOAD_FAILED = "load_failed"
 CHECKS_FAILED = "checks_failed"
 
+_log = logging.getLogger(__name__)
+
 
 class ChecksFailed(RuntimeError):
     """A table failed a blocking check, so nothing was published."""
@@ -106,6 +109,8 @@ def replay(files: DataFrame, warehouse: Warehouse) -> list[Run]:
     runs = for_each(warehouse.spark, lambda day: Run.write(exports, warehouse, day), export_dates(files))
     for run in runs:
         run.commit()
+        if run.outcome != SUCCEEDED:
+            _log.warning("nothing published for %s: %s", run.load.export_date, run.outcome)
     return runs
 
 

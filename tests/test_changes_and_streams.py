@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from sitelink.cli import main
 from sitelink.plans import history
-from sitelink.queries import changes, changes_sql, streams, streams_sql
+from sitelink.queries import changes, changes_sql, matching_sql, streams, streams_sql
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
 from sitelink.sources.warehouse import Update, Warehouse
 from sitelink.streaming import workbooks
@@ -99,6 +99,13 @@ def test_applying_changes_in_steps_equals_starting_afresh(spark, data_dir, root,
     assert_rows(set_aside.select("change_id"), zip(rejected))
 
 
+def test_reconciling_gives_an_unmatched_record_to_a_new_site(spark, data_dir, root):
+    differences = changes.reconcile_matches(spark, str(data_dir), root)
+    assert_rows(differences, [("eudra", "C5", "gained", None, "no match found", site_id(30), "exact_name")])
+    afresh = run_sql(matching_sql.document_matches(master=changes_sql.UPSERT_SITES), data_dir)
+    assert rows_of(Warehouse(spark, root).read("intermediate/match_documents")) == rows_of(afresh)
+
+
 def test_history_says_what_was_believed_on_a_day_and_is_never_rewritten(spark, data_dir, root):
     before, after = date(2025, 1, 1), date(2025, 1, 2)
     decisions = changes.match_history(spark, str(data_dir), root, [before, after])

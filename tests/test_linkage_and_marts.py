@@ -4,8 +4,10 @@ import pytest
 
 from sitelink.operators import marts
 from sitelink.operators.linkage import EXACT, FUZZY, FUZZY_WITHOUT_CITY, MATCH_COLUMNS, NO_MATCH
+from sitelink.plans import publish
 from sitelink.plans.snapshot import Snapshot
 from sitelink.records import RECORD_KINDS
+from sitelink.sources.warehouse import Warehouse
 from tests.support.example import raw_tables, site_id
 from tests.support.frames import assert_rows, rows_of
 
@@ -78,6 +80,14 @@ def test_the_feed_holds_matched_records_and_one_row_per_quiet_site(tables):
     assert_rows(quiet.select("site_id"), [(site_id(9),)])
 
 
+def test_consumers_get_every_row_but_no_score(spark, tables):
+    stored = publish.publish_without_scores(Warehouse(spark), tables)
+    for name in ("site_documents", "site_audits", "activity_feed"):
+        assert rows_of(stored[f"public/{name}"]) == rows_of(tables[name].select(tables[name].columns[:-2]))
+    scores = rows_of(stored[publish.MATCH_SCORES])
+    assert scores.total() == 12 and ("eudra", "C4", site_id(6), 0.6, 0.57) in scores
+
+
 def test_a_search_shows_the_history_newest_first(tables):
     found = marts.activity_timeline(marts.search_activity(tables["activity_feed"], "_IRCH%")).collect()
     assert [(row.sort_position, row.source) for row in found] == [(1, "audit"), (2, "eudra"), (2, "eudra")]

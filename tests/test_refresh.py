@@ -98,6 +98,24 @@ def test_a_day_or_a_source_without_files_fails(folder, capsys):
     assert "no file of sites" in capsys.readouterr().err
 
 
+def test_running_an_earlier_day_leaves_the_newer_marts_published(folder, warehouse):
+    yesterday = TODAY - timedelta(days=1)
+    write_exports(folder / "exports", yesterday, WITH_NEW_REPORT)
+    assert run(folder, "refresh", yesterday) == 0
+    assert_published(warehouse, TODAY, non_compliant=2)
+
+
+def test_loading_and_building_can_be_run_apart(spark, folder, warehouse):
+    write_exports(folder / "exports", TOMORROW, WITH_NEW_REPORT)
+    assert run(folder, "load", TOMORROW) == 0
+    assert_published(warehouse, TODAY, non_compliant=2)
+
+    report = str(folder / "report")
+    assert main(["build", "--root", str(folder / "root"), "--date", str(TOMORROW), "--output", report]) == 0
+    assert_rows(spark.read.parquet(report).select("released"), [(True,)] * 9)
+    assert_published(warehouse, TOMORROW, non_compliant=3)
+
+
 def test_a_stopped_run_changes_nothing_and_a_repeated_day_replaces_its_rows(folder, warehouse, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from sitelink.cli import main
 from sitelink.plans import build, refresh
 from sitelink.queries import builds, checks_sql, ingestion, marts_sql, matching_sql, staging_sql, streams
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES, SOURCES
@@ -61,6 +62,17 @@ def test_load_workbooks(spark, data_dir, files, query, source):
     assert_rows(query(spark, data_dir), expected)
 
 
+def test_loading_again_replaces_the_rows_and_names_the_refused_files(spark, data_dir, files, tmp_path):
+    own = [file for file in files if file["source"] is AUDITS]
+    for _ in range(2):
+        assert main(["query", "load_audit_workbooks", "--data", data_dir, "--root", str(tmp_path)]) == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    batches = warehouse.read("archive/raw_audits").groupBy("_load_batch_id").count()
+    assert_rows(batches.select("count"), [(sum(len(file["records"]) for file in own),)])
+    refused = [(file["file_name"],) for file in own if file["judgement"][0] != "ok"]
+    assert_rows(warehouse.read("rejects/audits_files").select("file_name"), refused)
+
+
 def test_stream_workbook_loads(spark, data_dir, files):
     expected = [
         (file["file_name"], file["source_name"], file["export_date"], file["judgement"][0], len(file["records"]))
