@@ -138,7 +138,7 @@ def search_activity(feed: DataFrame, pattern: str) -> DataFrame:
 
 def activity_timeline(feed: DataFrame) -> DataFrame:
     """Feed rows newest first, undated ones leading, with their ``sort_position``."""
-    return with_rank(feed, {"activity_date": F.desc_nulls_first}, "sort_position").orderBy("sort_position")
+    return with_rank(feed, {"activity_date": F.desc_nulls_first}, "sort_position")
 
 
 def public_contract(mart: DataFrame) -> DataFrame:

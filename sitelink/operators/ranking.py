@@ -29,13 +29,15 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: s
 
 
 def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Put first in each row 1 plus the number of rows that sort strictly earlier."""
+    """The rows in order, each led by 1 plus the number of rows that sort strictly earlier."""
     ranged = _into_ranges(rows, _sort(order))
     local = F.rank().over(Window.partitionBy("_range").orderBy(*_sort(order)))
     ranked = ranged.withColumn("_local", local).join(_rows_in_earlier_ranges(ranged, [], "_offset"), "_range", "left")
     ties = _rows_in_earlier_ranges(ranged, list(order), "_ties")
-    return join_null_safe(ranked, ties, ["_range", *order], "left").selectExpr(
-        f"_local + coalesce(_offset, 0) - coalesce(_ties, 0) AS {name}", *rows.columns
+    return (
+        join_null_safe(ranked, ties, ["_range", *order], "left")
+        .orderBy("_range", "_local")
+        .selectExpr(f"_local + coalesce(_offset, 0) - coalesce(_ties, 0) AS {name}", *rows.columns)
     )
 
 
@@ -57,7 +59,8 @@ def _rows_in_earlier_ranges(ranged: DataFrame, keys: Sequence[str], name: str) -
 
     Only one key can cross each boundary, so the result has at most one row per range.
     """
-    same_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.isnull("_range"))
+    # Without keys the window is over one row per range, which a constant key says without Spark's warning.
+    same_key = Window.partitionBy(*keys or [F.isnull("_range")])
     earlier = same_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     counts = ranged.groupBy("_range", *keys).count()
     return F.broadcast(counts.select("_range", *keys, F.sum("count").over(earlier).alias(name)).where(f"{name} > 0"))

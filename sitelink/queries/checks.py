@@ -85,7 +85,8 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
         _about(kind.match_table, matches, f"{kind.id_column} AS record_id", "site_id")
         for kind, matches in snapshot.match_tables(*RECORD_KINDS).items()
     )
-    return checks.check_relationship(children, site_master(changed_sites), "site_id").select(*children.columns)
+    parents = materialize(site_master(changed_sites).select("site_id"), "changed-master")
+    return checks.check_relationship(children, parents, "site_id").select(*children.columns)
 
 
 def check_document_dates(spark: SparkSession, data_dir: str) -> DataFrame:

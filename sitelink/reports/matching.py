@@ -60,7 +60,7 @@ def review_order(matches: DataFrame, kind: RecordKind) -> DataFrame:
         "site_address",
         *MATCH_COLUMNS,
     )
-    return with_rank(shown, REVIEW_ORDER[kind], "sort_position").orderBy("sort_position")
+    return with_rank(shown, REVIEW_ORDER[kind], "sort_position")
 
 
 def _per_source(counted: DataFrame) -> DataFrame:

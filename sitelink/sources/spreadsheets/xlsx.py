@@ -17,6 +17,8 @@ from sitelink.sources.spreadsheets.cells import is_date_format, number_text
 def read_cells(content: bytes) -> Iterator[tuple[int, int, str]]:
     """Yield row number, column number and text of each cell that has a value, numbered from 1."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if any(part.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) for part in archive.infolist()):
+            raise ValueError("a part is compressed in a way that the format does not allow")
         workbook_part = _related_parts(archive, "")["officeDocument"]
         workbook = ElementTree.fromstring(archive.read(workbook_part))
         parts = _related_parts(archive, workbook_part)

@@ -122,7 +122,8 @@ class Warehouse:
         rows = wanted(reader.parquet(*(self.folder.child(part) for part in table.parts.values())))
         if table.merged is None:
             return rows
-        return wanted(overlay(rows, reader.parquet(self.folder.child(table.merged)), table.key))
+        merged = reader.parquet(self.folder.child(table.merged))
+        return wanted(merged).unionByName(rows.join(merged.select(*table.key), table.key, "anti"))
 
     def newest_catalog(self) -> tuple[int, dict[str, Table]]:
         """The number of the last update, and the tables as it left them."""

@@ -5,13 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitelink.learning import links
+from sitelink.learning.features import with_traits
 from sitelink.learning.model import MatchModel
 from sitelink.plans.snapshot import Snapshot
 from sitelink.queries import learning, learning_sql, matching, matching_sql, staging
+from sitelink.reports.profiles import source_profile
 from sitelink.schemas import AUDITS, SITES, SOURCES
 from sitelink.sources.tables import read_table
 from sitelink.sources.warehouse import Warehouse
-from tests.support.example import audit, raw_tables, site, site_id
+from tests.support.example import audit, frame, raw_tables, site, site_id
 from tests.support.frames import rows_of, run_sql
 
 
@@ -29,6 +31,13 @@ def test_the_source_profile_is_exact_but_for_its_distinct_counts(spark, data_roo
             assert estimate == pytest.approx(len(set(filled)), rel=0.05, abs=2)
 
 
+def test_the_profile_counts_blanks_as_values_and_code_points_as_length(spark):
+    raw = frame(spark, AUDITS, [{"sitename": name} for name in ("", "  ", "\t", "𠮷𠮷𠮷", "𠮷𠮷𠮷", None)])
+    profile = {row[1]: row[2:] for row in rows_of(source_profile(raw, AUDITS))}
+    assert profile["sitename"] == (6, 1, 2, 3, 4)
+    assert profile["sitecity"] == (6, 6, 0, None, 0)
+
+
 def test_the_unblocked_search_returns_only_true_fits_and_nearly_all(spark, data_root):
     fits = rows_of(run_sql(matching_sql.ALL_UNBLOCKED_MATCHES, data_root / "sf0.01"))
     found = rows_of(matching.approx_unblocked_matches(spark, str(data_root / "sf0.01")))
@@ -68,7 +77,7 @@ def test_neither_later_verdicts_nor_row_order_influence_the_model(spark, trained
 @pytest.mark.parametrize(("verdicts", "probability"), [("is_match IS NULL", 0.5), ("is_match", 1.0)])
 def test_no_verdicts_or_only_one_kind_still_give_a_model(spark, data_root, verdicts, probability):
     reviews = read_table(spark, str(data_root / "sf0.001"), "match_reviews")
-    scored = MatchModel.train(reviews.where(verdicts)).score(reviews)
+    scored = MatchModel.train(reviews.where(verdicts)).score(with_traits(reviews))
     assert set(rows_of(scored.select("match_probability"))) == {(probability,)}
 
 

@@ -35,7 +35,9 @@ def test_row_numbers_equal_the_window_function(skewed):
 
 def test_ranks_equal_the_window_function(skewed):
     expected = skewed.select(F.rank().over(Window.orderBy(*in_order())), "*")
-    assert rows_of(with_rank(skewed, ORDER, "place")) == rows_of(expected)
+    ranked = with_rank(skewed, ORDER, "place").toArrow()
+    assert rows_of(ranked) == rows_of(expected)
+    assert ranked["place"].to_pylist() == sorted(ranked["place"].to_pylist())
 
 
 def test_components_equal_a_flood_fill(spark):

@@ -96,6 +96,7 @@ def test_a_folder_is_decoded_and_damaged_files_are_named(spark, tmp_path):
         "cut.xls": binary_workbook()[:-500],
         "late fault.xlsx": xlsx_of('<row><c><v>1</v></c></row><row><c t="s"><v>7</v></c></row>'),
         "locked.xls": small_xls([record(xls.FILE_PASS)], []),
+        "other compression.xlsx": sound.replace(b"\x14\0\0\0\x08\0", b"\x14\0\0\0\x0c\0"),
         "text.xlsx": b"not a workbook",
     }
     legacy = small_xls([], [record(xls.LABEL, "HHHHB1s", 1, 1, 0, 1, 0, b"z")])
