@@ -107,9 +107,10 @@ def number_entries(rows: DataFrame) -> DataFrame:
 def fetch_entries(candidates: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Turn pairs of entry numbers back into pairs of rows."""
     # The pairs are few bytes and much work; a stated number keeps Spark from merging their partitions.
+    # They are dealt out by both entries, since one site may be the candidate of countless misspellings.
     tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        candidates.repartition(tasks, "target_entry")
+        candidates.repartition(tasks, "probe_entry", "target_entry")
         .join(targets.alias("target"), F.expr("target_entry = target._entry"))
         .join(probes.alias("probe"), F.expr("probe_entry = probe._entry"))
     )
