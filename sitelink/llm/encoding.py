@@ -23,6 +23,8 @@ from sitelink.llm.batches import balanced_spans, offsets_of, text_bytes
 
 BATCH_BYTES = 32 * 2**20
 CALL_BYTES = 4 * 2**10
+# Bytes and segments are worked through so many at a time, which keeps the working arrays small.
+_STEP = 2**18
 
 # What a tokenizer may do before its model for the cuts to be safe: these normalizers, then one of these splits.
 _LOCAL_NORMALIZERS = [
@@ -31,16 +33,14 @@ _LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITS = [
-    [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
-    [
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-    ],
+_SPLIT_KEEPING_SPACE = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_SPLIT_DROPPING_SPACE = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 ]
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
+_WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xC2], np.uint8)
 _SPACE = ord(" ")
 
 
@@ -73,29 +73,41 @@ class Encoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        return sum((counts for counts, _, _ in self._batches(texts)), np.zeros(len(texts), np.int64))
+        return sum((counts for counts, _, _ in self._runs(texts)), np.zeros(len(texts), np.int64))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         ids, totals = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
-        for counts, distinct, numbers in self._batches(texts):
+        for counts, distinct, numbers in self._runs(texts):
             ids.append(distinct.take(numbers).flatten().to_numpy())
             totals += counts
         return np.concatenate(ids), totals
 
-    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
-        """Per batch: its tokens of each text, the ids of its distinct segments, and which of those each segment is."""
-        data, text_offsets, may_cut = self.library.boundaries(*text_bytes(texts))
-        may_cut[text_offsets] = True
-        cuts = np.flatnonzero(may_cut)
+    def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
+        """Per run of segments: its tokens of each text, the ids of its batch's distinct segments, and which it has."""
+        data, text_offsets = self.library.prepare(*text_bytes(texts))
+        cuts = self._cuts(data, text_offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         first_segments = np.searchsorted(cuts, text_offsets)
         for start, stop in balanced_spans(cuts, self.batch_bytes):
             batch = segments[start:stop].dictionary_encode()
             distinct = self._encode_each(batch.dictionary)
-            tokens_before = offsets_of(distinct.value_lengths().take(batch.indices).to_numpy())
-            yield np.diff(tokens_before[first_segments.clip(start, stop) - start]), distinct, batch.indices
+            lengths = distinct.value_lengths()
+            for first in range(0, len(batch), _STEP):
+                numbers = batch.indices[first : first + _STEP]
+                tokens_before = offsets_of(lengths.take(numbers).to_numpy())
+                yield np.diff(tokens_before.take(first_segments - start - first, mode="clip")), distinct, numbers
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """A boundary is judged by the two bytes before it and the two after it."""
+        may_cut = np.zeros(len(data) + 1, bool)
+        if self.library.splits_words:
+            for start in range(2, len(data) - 1, _STEP):
+                stop = min(start + _STEP, len(data) - 1)
+                may_cut[start:stop] = self.library.may_cut(*(data[start + by : stop + by] for by in range(-2, 2)))
+        may_cut[text_offsets] = True
+        return np.flatnonzero(may_cut)
 
     def _encode_each(self, segments: pa.Array) -> pa.Array:
         ids, lengths = [], []
@@ -108,41 +120,35 @@ class Encoder:
 
 class _Tokenizers:
     def __init__(self, content: bytes):
+        # Spark gives a task one core; the library would otherwise start a thread for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        # It sees each segment once, so its cache of words would cost time and memory and never be hit.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _splits_words(json.loads(content))
-
-    def boundaries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        definition = json.loads(content)
+        split = _steps(definition["pre_tokenizer"], "pretokenizers")
+        self.splits_words = (
+            split in (_SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE)
+            and all(step in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
+            and not any(map(_spans_a_cut, definition["added_tokens"]))
+        )
+        self._dropped = " \t\n\v\f\r" if self.splits_words and split == _SPLIT_DROPPING_SPACE else ""
+
+    def prepare(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return data, offsets
+
+    def may_cut(self, earlier: np.ndarray, before: np.ndarray, after: np.ndarray, later: np.ndarray) -> np.ndarray:
         """No token runs from other characters on into white space, or from a letter into a comma or full stop."""
-        may_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_words:
-            is_space = (data == _SPACE) | (data - ord("\t") < 5)
-            is_letter = (data | 0x20) - ord("a") < 26
-            is_stop = (data == ord(",")) | (data == ord("."))
-            may_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_stop[1:] & is_letter[:-1])
-            after_wide = np.flatnonzero(may_cut[1:] & (data >= 0x80)) + 1
-            may_cut[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
-        return data, offsets, may_cut
+        after_space = _is_space(before) | ((before >= 0x80) & np.isin(earlier, _WIDE_SPACE_BYTES, kind="sort"))
+        after_letter = (before | 0x20) - ord("a") < 26
+        return (_is_space(after) & ~after_space) | (after_letter & ((after == ord(",")) | (after == ord("."))))
 
     def encode(self, segments: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
-
-
-def _splits_words(definition: dict) -> bool:
-    def steps(stage: dict | None, sequence: str) -> list[dict]:
-        listed = stage.get(sequence, [stage]) if stage else []
-        return [{key: value for key, value in step.items() if key != "trim_offsets"} for step in listed]
-
-    def spans_a_cut(token: dict) -> bool:
-        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return reaches_out or any(character.isspace() or character in ",." for character in token["content"])
-
-    return (
-        all(step in _LOCAL_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
-        and steps(definition["pre_tokenizer"], "pretokenizers") in _WORD_SPLITS
-        and not any(map(spans_a_cut, definition["added_tokens"]))
-    )
+        bare = [segment.lstrip(self._dropped) for segment in segments]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(bare, add_special_tokens=False)]
 
 
 class _SentencePiece:
@@ -150,19 +156,31 @@ class _SentencePiece:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
         adds_a_space = self._model.normalize("a") == "▁a"
-        self._splits_words = adds_a_space and not any("▁" in piece.lstrip("▁") for piece in pieces)
-
-    def boundaries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut before a space between visible ASCII characters. Texts get a leading space, so every segment has one."""
-        if not self._splits_words:
-            return data, offsets, np.zeros(len(data) + 1, bool)
-        filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-        is_visible = (data > _SPACE) & (data < 0x7F)
-        may_cut = np.zeros(len(data) + 1, bool)
-        may_cut[1:-2] = is_visible[:-2] & (data[1:-1] == _SPACE) & is_visible[2:]
-        return data, offsets, may_cut
+        self.splits_words = adds_a_space and not any("▁" in piece.lstrip("▁") for piece in pieces)
+
+    def prepare(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give texts a leading space, so that every segment has one."""
+        padded = (np.diff(offsets) > 0) & self.splits_words
+        return np.insert(data, offsets[:-1][padded], _SPACE), offsets + offsets_of(padded)
+
+    def may_cut(self, earlier: np.ndarray, before: np.ndarray, after: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """No token runs on into a space between visible ASCII characters."""
+        return (before > _SPACE) & (before < 0x7F) & (after == _SPACE) & (later > _SPACE) & (later < 0x7F)
 
     def encode(self, segments: list[str]) -> list[list[int]]:
         # The model puts the leading space back.
-        return self._model.encode([text[1:] for text in segments] if self._splits_words else segments, num_threads=1)
+        return self._model.encode([text[1:] for text in segments] if self.splits_words else segments, num_threads=1)
+
+
+def _steps(stage: dict | None, sequence: str) -> list[dict]:
+    listed = stage.get(sequence, [stage]) if stage else []
+    return [{key: value for key, value in step.items() if key != "trim_offsets"} for step in listed]
+
+
+def _spans_a_cut(added_token: dict) -> bool:
+    reaches_out = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    return reaches_out or any(character.isspace() or character in ",." for character in added_token["content"])
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == _SPACE) | (data - ord("\t") < 5)
