@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelink.llm.embedding_dedup import near_duplicate_vectors
 from sitelink.llm.encoding import Vocabulary
 from sitelink.llm.identifiers import DETECTORS
+from sitelink.llm.jaccard_join import JaccardJoin
 from sitelink.llm.language import LanguageModel, identify_language, train_language_model
 from sitelink.llm.mixing import Mix, mix_sources, repeating_weights
 from sitelink.llm.packing import cut_into_pieces, pack_pieces
 from sitelink.llm.sanitization import TERM, sanitize
 from sitelink.llm.tables import read_table
 from sitelink.llm.token_counts import count_tokens
+from sitelink.llm.toxicity import score_toxicity, train_toxicity_model
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +59,30 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.98, its component, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context limit."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.read(TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where links join sets of three-word shingles with a similarity of 0.9."""
+    return JaccardJoin(width=3, threshold=0.9).components(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity with its evidence. A third of the labels is held out, to measure the scores by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    scored = score_toxicity(docs, train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """As many words as the corpus has, from sources weighted 1, 2 and 3 in turn, in at most three epochs."""
     return mix_sources(docs, repeating_weights(1, 2, 3), share=1.0, max_epochs=3)
