@@ -15,9 +15,9 @@ from sitelink.plans import build, ingest, publish, refresh
 from sitelink.queries.catalog import QUERIES
 from sitelink.schemas import SOURCES
 from sitelink.session import build_session
-from sitelink.sources.csv_exports import parse_csv_files, read_large_csv
+from sitelink.sources.csv_exports import parse_csv_files
 from sitelink.sources.database import Database
-from sitelink.sources.folders import csv_files, workbook_files
+from sitelink.sources.folders import csv_files, csv_lines, workbook_files
 from sitelink.sources.warehouse import MissingTable, Warehouse
 from sitelink.streaming import workbooks
 
@@ -36,11 +36,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace one raw table from CSV files."""
     (source,) = (source for source in SOURCES if source.name == args.source)
+    warehouse = Warehouse(spark, args.root)
     if args.large:
-        records = read_large_csv(spark, args.exports, source)
+        loaded = ingest.load_large_csv(csv_lines(spark, args.exports), warehouse, source)
     else:
-        records = parse_csv_files(csv_files(spark, args.exports), source)
-    return ingest.load_csv_records(records, Warehouse(spark, args.root), source).groupBy("_source_file").count()
+        loaded = ingest.load_csv_records(parse_csv_files(csv_files(spark, args.exports), source), warehouse, source)
+    return loaded.groupBy("_source_file").count()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, reads_exports=True, is_dated=True)
     load_csv = command("load-csv", _load_csv, reads_exports=True)
     load_csv.add_argument("source", choices=[source.name for source in SOURCES])
-    load_csv.add_argument("--large", action="store_true", help="split files over tasks; no field may hold a line break")
+    load_csv.add_argument("--large", action="store_true", help="split each file over many tasks")
     command("watch", _watch, reads_exports=True).add_argument("--every", help="keep looking, as in '1 minute'")
     command("build", _build, is_dated=True)
     command("publish", _publish).add_argument("--url", required=True, help="the database's JDBC address")
@@ -122,7 +123,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         result = args.run(spark, args)
-    except (ingest.LoadFailed, refresh.ChecksFailed, MissingTable, AnalysisException) as failure:
+    except ingest.LoadFailed as failure:
+        for line in failure.lines():
+            print(f"sitelink: {line}", file=sys.stderr)
+        return 1
+    except (refresh.ChecksFailed, MissingTable, AnalysisException) as failure:
         print(f"sitelink: {failure}", file=sys.stderr)
         return 1
     if args.output:

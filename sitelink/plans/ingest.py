@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -25,15 +25,15 @@ LOADED = "loaded"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# The verdict on a workbook whose place in the folder does not say which source it is of.
+MISPLACED = "misplaced"
+
 REFUSED_FILES = "rejects/files"
 LOAD_REPORT = """
     export_date date, source_name string, file_count bigint, faulty_files bigint, outcome string,
     table_rows bigint, table_export_date date
 """
 
-# An error message spells out this many file names, and points to the stored list for the rest.
-NAMES_IN_MESSAGE = 1_000
-
 
 def raw_name(source: Source) -> str:
     return f"raw/{source.raw_table}"
@@ -44,12 +44,21 @@ def export_dates(files: DataFrame) -> list[date]:
 
 
 class LoadFailed(RuntimeError):
-    """A day's exports are incomplete or faulty. ``faulty_files`` lists every file at fault."""
+    """Exports are incomplete or faulty. ``faulty_files`` has the ``file_name`` and ``verdict`` of each one at fault."""
 
-    def __init__(self, message: str, faulty_files: DataFrame):
-        super().__init__(message)
+    def __init__(self, summary: str, faulty_files: DataFrame):
+        super().__init__(summary)
         self.faulty_files = faulty_files
 
+    def lines(self) -> Iterator[str]:
+        """The summary and then every faulty file, fetched a partition at a time."""
+        yield self.args[0]
+        for file_name, verdict in self.faulty_files.select("file_name", "verdict").sort("file_name").toLocalIterator():
+            yield f"  {file_name} ({verdict})"
+
+    def __str__(self) -> str:
+        return "\n".join(self.lines())
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -63,8 +72,9 @@ class Exports:
         """Decode files that have ``file_name``, ``source_name``, ``export_date`` and ``content``."""
         wanted = files.where(F.col("source_name").isin([source.name for source in sources]))
         rows = materialize(decode_workbooks(wanted), "sheet-rows")
-        layouts = union_all(sheet_layouts(rows.where(F.col("source_name") == item.name), item) for item in sources)
-        return cls(rows, materialize(layouts, "layouts"))
+        layouts = [sheet_layouts(rows.where(F.col("source_name") == item.name), item) for item in sources]
+        misplaced = files.where("source_name IS NULL").drop("content").withColumn("verdict", F.lit(MISPLACED))
+        return cls(rows, materialize(union_all([*layouts, misplaced]), "layouts"))
 
     def of_day(self, export_date: date) -> Exports:
         that_day = F.col("export_date") == export_date
@@ -101,10 +111,8 @@ class DayLoad:
         if self.succeeded:
             return
         faults = [f"no file of {source.name}" for source, load in self.sources.items() if not load.file_count]
-        named = self.refused.orderBy("file_name").select("file_name", "verdict").take(NAMES_IN_MESSAGE)
-        faults += [f"{file_name} ({verdict})" for file_name, verdict in named]
-        if unnamed := sum(load.faulty_files for load in self.sources.values()) - len(named):
-            faults.append(f"and {unnamed} more, listed in {REFUSED_FILES}")
+        if faulty := self.refused.count():
+            faults.append(f"{faulty} faulty file{'s' * (faulty > 1)}")
         raise LoadFailed(f"cannot load the exports of {self.export_date}: {', '.join(faults)}", self.refused)
 
     def report(self, warehouse: Warehouse) -> list[tuple]:
@@ -122,7 +130,7 @@ def write_day(exports: Exports, update: Update, export_date: date) -> DayLoad:
     """Replace the raw tables with one day's exports, within an update that the caller commits.
 
     The sources are judged in order. One without files, or with a faulty one, fails and keeps
-    its table, and those after it are skipped.
+    its table, and those after it are skipped. A misplaced workbook could be of any source, so it fails the first.
     """
     day = exports.of_day(export_date)
     per_source = day.layouts.groupBy("source_name").agg(F.count("*"), F.count_if(F.col("verdict") != LOADABLE))
@@ -132,7 +140,7 @@ def write_day(exports: Exports, update: Update, export_date: date) -> DayLoad:
         files, faulty = counts.get(source.name, (0, 0))
         if outcome != LOADED:
             outcome = SKIPPED
-        elif faulty or not files:
+        elif faulty or not files or None in counts:
             outcome = FAILED
         loads[source] = SourceLoad(files, faulty, outcome)
 
@@ -175,12 +183,12 @@ def archive_workbooks(files: DataFrame, warehouse: Warehouse, source: Source) ->
     exports, batch = Exports.decode(files, [source]), LoadBatch()
     name = f"archive/{source.raw_table}"
     with warehouse.update() as update:
-        for_each(
-            warehouse.spark,
-            lambda day: update.put(name, day.isoformat(), exports.of_day(day).raw_rows(source, batch)),
-            export_dates(exports.layouts),
-        )
-        update.replace(f"rejects/{source.name}_files", refused_files(exports.layouts))
+
+        def store(day: date) -> None:
+            update.put(name, day.isoformat(), exports.of_day(day).raw_rows(source, batch))
+            update.put(f"rejects/{source.name}_files", day.isoformat(), refused_files(exports.of_day(day).layouts))
+
+        for_each(warehouse.spark, store, export_dates(exports.layouts))
     return warehouse.read(name) if name in warehouse else exports.raw_rows(source, batch)
 
 
@@ -189,11 +197,20 @@ def load_sheet_rows(rows: DataFrame, warehouse: Warehouse, source: Source) -> Da
     layouts = materialize(sheet_layouts(rows, source), "layouts")
     tables = {
         raw_name(source): as_raw(conform_columns(rows, layouts, source), source, LoadBatch()),
-        f"rejects/{source.name}_files": refused_files(layouts),
+        f"rejects/{source.name}_sheets": refused_files(layouts),
     }
     return warehouse.replace_all(tables)[raw_name(source)]
 
 
+def load_large_csv(lines: DataFrame, warehouse: Warehouse, source: Source) -> DataFrame:
+    """Replace a raw table from the lines of CSV files, or raise :class:`LoadFailed` if one ends within quotes."""
+    placed = csv_exports.with_quoting(lines)
+    unclosed = csv_exports.unclosed_files(placed).withColumn("verdict", F.lit("unclosed_quote"))
+    if not unclosed.isEmpty():
+        raise LoadFailed(f"cannot load {source.name}: the records of some files cannot be told apart", unclosed)
+    return load_csv_records(csv_exports.parse_csv_lines(placed, source), warehouse, source)
+
+
 def load_csv_records(records: DataFrame, warehouse: Warehouse, source: Source) -> DataFrame:
     """Replace a raw table from parsed CSV records, and keep the malformed ones with their file name."""
     tables = {

@@ -27,6 +27,13 @@ def read_workbooks(spark: SparkSession, data_dir: str, root: str | None = None,
     return sheet_cells(rows)
 
 
+def read_legacy_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The sheet rows of the regulator's binary .xls exports; stores the names of the unreadable files."""
+    rows = materialize(decode_workbooks(read_table(spark, data_dir, "legacy_workbooks")), "sheet-rows")
+    Warehouse(spark, root).replace("rejects/unreadable_legacy_files", unreadable_files(rows))
+    return rows.where("row_no IS NOT NULL").select("file_name", "row_no", "cells")
+
+
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook can be loaded, and how its headings differ from the raw schema."""
     layouts = ingest.Exports.decode(read_table(spark, data_dir, "export_workbooks")).layouts

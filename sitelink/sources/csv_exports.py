@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitelink.operators.relational import spread
+from sitelink.operators.relational import join_back, spread
 from sitelink.schemas import Source
 from sitelink.sources.scratch import materialize
 
@@ -13,6 +13,7 @@ from sitelink.sources.scratch import materialize
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_WITHIN_QUOTES = rf'\A(?:(?:(?={_QUOTED})|(?!")){_FIELD},)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -24,19 +25,74 @@ def parse_csv_files(files: DataFrame, source: Source) -> DataFrame:
     not even line breaks within quotes, which Spark's CSV reader rewrites; an empty field is null.
     """
     lines = F.regexp_extract_all(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 1)
+    records = spread(files).select("file_name", F.posexplode(F.array_remove(lines, "")).alias("position", "record"))
+    return _split_into_fields(records.where("position > 0"), source)
+
+
+def with_quoting(lines: DataFrame) -> DataFrame:
+    """Say of each line of files that were split over tasks whether it ``begins_quoted`` and ``ends_quoted``.
+
+    How a line ends depends only on how it begins. So each chunk is followed through for both
+    beginnings, and a pass over one row per chunk then settles which of them holds.
+    """
+    ends = {"if_plain": F.col("line"), "if_quoted": F.concat(F.lit('"'), "line")}
+    each = lines.withColumns({name: text.rlike(_ENDS_WITHIN_QUOTES) for name, text in ends.items()})
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("place")
+    in_file = Window.partitionBy("file_name").orderBy("chunk")
+    followed = materialize(_follow_quotes(each, in_chunk), "csv-lines")
+    chunks = followed.groupBy("file_name", "chunk").agg(*(F.max_by(name, "place").alias(name) for name in ends))
+    entered = F.lag("if_plain", default=False).over(in_file).alias("chunk_is_quoted")
+    quoting = (
+        join_back(followed, _follow_quotes(chunks, in_file).select("file_name", "chunk", entered), ["file_name", "chunk"])
+        .withColumn("ends_quoted", F.expr("if(chunk_is_quoted, if_quoted, if_plain)"))
+        .withColumn("begins_quoted", F.coalesce(F.lag("ends_quoted").over(in_chunk), "chunk_is_quoted"))
+        .withColumn("record_in_chunk", F.count_if(~F.col("begins_quoted")).over(in_chunk))
+    )
+    return materialize(quoting, "csv-lines")
+
+
+def unclosed_files(quoting: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that ends within quotes."""
+    last_lines = quoting.groupBy("file_name").agg(F.max_by("ends_quoted", F.struct("chunk", "place")).alias("is_open"))
+    return last_lines.where("is_open").select("file_name")
+
+
+def parse_csv_lines(quoting: DataFrame, source: Source) -> DataFrame:
+    """The result of :func:`parse_csv_files` for files of any size, from their lines :func:`with_quoting`."""
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    begun = F.coalesce(F.sum(F.max("record_in_chunk")).over(earlier), F.lit(0)).alias("records_before")
+    numbered = join_back(quoting, quoting.groupBy("file_name", "chunk").agg(begun), ["file_name", "chunk"])
+    numbered = numbered.withColumn("position", F.expr("records_before + record_in_chunk"))
+
+    is_part = F.expr("begins_quoted OR ends_quoted")
+    joined = F.expr("array_join(sort_array(collect_list(struct(chunk, place, line))).line, '\\n') AS line")
+    broken = numbered.where(is_part).groupBy("file_name", "position").agg(joined)
+    records = numbered.where(~is_part).select(*broken.columns).union(broken)
+    records = records.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where("record != ''")
+    headers = records.groupBy("file_name").agg(F.min("position").alias("position"))
+    return _split_into_fields(join_back(records, headers, ["file_name", "position"], "anti"), source)
+
+
+def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn how each step alone would end, ``if_plain`` or ``if_quoted`` at its start, into the same for all up to it.
+
+    A step keeps the state, flips it or sets it, so only the last that sets it and the flips since then count.
+    """
+    flipped = F.col("flipped")
+    steps = steps.withColumn("flipped", F.count_if(F.expr("if_plain AND NOT if_quoted")).over(order) % 2 == 1)
+    last_set = F.last(F.expr("if(if_plain = if_quoted, if_plain != flipped, NULL)"), ignorenulls=True).over(order)
+    starts = {"if_plain": False, "if_quoted": True}
+    return steps.withColumns({name: F.coalesce(last_set, F.lit(start)) != flipped for name, start in starts.items()})
+
+
+def _split_into_fields(records: DataFrame, source: Source) -> DataFrame:
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    records = (
-        spread(files)
-        .select("file_name", F.posexplode(F.array_remove(lines, "")).alias("position", "record"))
-        .where("position > 0")
-        .select("file_name", "record", F.transform(fields, _unquote).alias("fields"))
-        .selectExpr(
-            "file_name AS _source_file",
-            *(f"get(fields, {position}) AS {name}" for position, name in enumerate(source.columns)),
-            f"if(array_size(fields) = {len(source.columns)}, NULL, record) AS malformed_record",
-        )
+    split = records.select("file_name", "record", F.transform(fields, _unquote).alias("fields")).selectExpr(
+        "file_name AS _source_file",
+        *(f"get(fields, {position}) AS {name}" for position, name in enumerate(source.columns)),
+        f"if(array_size(fields) = {len(source.columns)}, NULL, record) AS malformed_record",
     )
-    return materialize(records, "csv-records")
+    return materialize(split, "csv-records")
 
 
 def _unquote(field: Column) -> Column:
@@ -44,14 +100,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def read_large_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """The same result for files of any size, split over many tasks; no field may hold a line break."""
-    schema = source.business_schema.add("malformed_record", "string")
-    records = spark.read.csv(path, schema, header=True, escape='"', columnNameOfCorruptRecord="malformed_record")
-    # The reader judges a record only by the columns that a query asks for, so all are read once and stored.
-    return materialize(records.select(F.col("_metadata.file_name").alias("_source_file"), "*"), "csv-records")
-
-
 def well_formed(records: DataFrame) -> DataFrame:
     return records.where("malformed_record IS NULL").drop("malformed_record")
 

@@ -29,8 +29,13 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def size(self, name: str) -> int:
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def names(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a glob."""
+        found = self._files.globStatus(self._at(pattern)) or []
+        return [status.getPath().toString().removeprefix(f"{self.path}/") for status in found]
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

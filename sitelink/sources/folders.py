@@ -4,40 +4,74 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelink.schemas import SOURCES
 from sitelink.sources.files import Folder
-from sitelink.sources.tables import file_stream
+from sitelink.sources.tables import file_stream, literal_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Extensions in any case. Kinds of workbook that cannot be decoded are picked up too, and then refused by name.
+_WORKBOOK = "*.[xX][lL][sS]{,?}"
+_CSV = "*.[cC][sS][vV]"
+
 # Where a workbook lies in a folder of daily exports: <export date>/<source name>/<file>.
-_DAILY_LAYOUT = r"(?:\A|/)(\d{4}-\d\d-\d\d)/([^/]+)/[^/]+\z"
+_DAY = r"(?:\A|/)(\d{4}-\d\d-\d\d)/"
+_DAILY_LAYOUT = rf"\A(?>.*?{_DAY})({'|'.join(source.name for source in SOURCES)})/[^/]+\z"
+
+# Spark passes over files and folders whose name begins with an underscore.
+_HIDDEN_PLACES = ("_", "*/_", "_*/", "*/_*/")
 
 
 def workbook_files(spark: SparkSession, folder: str, day: date | None = None, stream: bool = False) -> DataFrame:
-    """The .xlsx and .xls files below a folder: ``file_name``, ``source_name``, ``export_date``, ``content``.
+    """The workbooks below a folder: ``file_name``, ``source_name``, ``export_date``, ``content``.
 
-    Source and date come from a path such as ``2025-05-05/sites/part1.xlsx``, and are null for
-    files that lie otherwise. Given a day, only that day's subfolder is listed and read.
+    Source and date come from a path such as ``2025-05-05/sites/part1.xlsx``. A file that lies otherwise
+    has no source, and no date unless it is somewhere below a day's folder. Given a day, only that
+    day's folder is listed and read; if it is missing there are no files.
     """
-    return _files(spark, folder, "*.{xlsx,xls}", day.isoformat() if day else "", stream).select(
+    root = Folder(spark, folder)
+    if day is None:
+        files = _files(spark, root, _WORKBOOK, stream=stream)
+    else:
+        hidden = {(name, b"") for place in _HIDDEN_PLACES for name in root.names(f"{day}/{place}{_WORKBOOK}")}
+        files = literal_table(spark, hidden, "file_name string, content binary")
+        if root.has(str(day)):
+            files = _files(spark, root, _WORKBOOK, str(day)).union(files)
+    return files.select(
         "file_name",
         F.nullif(F.regexp_extract("file_name", _DAILY_LAYOUT, 2), F.lit("")).alias("source_name"),
-        F.regexp_extract("file_name", _DAILY_LAYOUT, 1).try_cast("date").alias("export_date"),
+        F.regexp_extract("file_name", _DAY, 1).try_cast("date").alias("export_date"),
         "content",
     )
 
 
 def csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 .csv files below a folder: ``file_name`` and the text ``content``."""
-    return _files(spark, folder, "*.csv").selectExpr("file_name", "string(content) AS content")
+    return _files(spark, Folder(spark, folder), _CSV).selectExpr("file_name", "string(content) AS content")
 
 
-def _files(spark: SparkSession, folder: str, pattern: str, subfolder: str = "", stream: bool = False) -> DataFrame:
-    """``file_name`` is the path below the folder, so an export may have the same name every day."""
-    root = Folder(spark, folder).path
+def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same files split over tasks: ``file_name`` and each ``line``, in the order of ``chunk`` and ``place``."""
+    root = Folder(spark, folder)
+    lines = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_CSV)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        _name_below(root, path),
+        F.col("_metadata.file_block_start").alias("chunk"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
+def _files(spark: SparkSession, root: Folder, pattern: str, subfolder: str = "", stream: bool = False) -> DataFrame:
     reader = (file_stream(spark) if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(f"{root}/{subfolder}", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"), "content")
+    files = reader.load(root.child(subfolder), recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(_name_below(root, F.col("path")), "content")
+
+
+def _name_below(root: Folder, path: Column) -> Column:
+    """``file_name`` is the path below the folder, so an export may have the same name every day."""
+    return F.substr(path, F.lit(len(root.path) + 2)).alias("file_name")

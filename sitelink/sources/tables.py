@@ -16,6 +16,7 @@ SCHEMAS: dict[str, StructType | str] = {
     **{source.raw_table: source.raw_schema for source in SOURCES},
     **{source.change_table: source.change_schema for source in SOURCES},
     "export_workbooks": "file_name string, source_name string, export_date date, content binary",
+    "legacy_workbooks": "file_name string, export_date date, content binary",
     "export_sheet_rows": "file_name string, row_no int, cells array<string>",
     "audit_csv_files": "file_name string, content string",
     "match_reviews": """

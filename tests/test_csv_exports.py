@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 from sitelink.cli import main
 from sitelink.queries.ingestion import read_csv_exports
 from sitelink.schemas import AUDITS
-from sitelink.sources.csv_exports import malformed, read_large_csv, well_formed
+from sitelink.sources.csv_exports import parse_csv_files, parse_csv_lines, well_formed, with_quoting
+from sitelink.sources.folders import csv_files, csv_lines
 from sitelink.sources.warehouse import Warehouse
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, rows_of
 
 HEADER = ",".join(AUDITS.columns)
 
@@ -30,40 +31,52 @@ def test_the_sample_files_are_read_as_the_standard_library_reads_them(spark, dat
     assert_rows(read_csv_exports(spark, str(data_root / "sf0.01")), expected)
 
 
-def test_awkward_fields_survive_and_reloading_does_not_double_them(spark, tmp_path):
+def write_awkward_files(folder, note_length: int) -> dict[str, str]:
+    """302 records, and one among malformed ones, all made up for the test."""
     chance = random.Random(5)
     pieces = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "#", "N/A", "𠮷", "\u2028"]
     records = [["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in AUDITS.columns] for _ in range(300)]
-    records += [records[0], ['long "note", ' * 5000, *"bcdefgh"]]
+    records += [records[0], ['long "note", ' * note_length, *"bcdefgh"]]
     text = io.StringIO(newline="")
     csv.writer(text).writerows(records)
     files = {
-        "awkward.csv": f"\ufeff\r\n{HEADER}\r\n{text.getvalue()}",
+        "awkward + 1%.CSV": f"\ufeff\r\n{HEADER}\r\n{text.getvalue()}",
         "ragged.csv": f'{HEADER}\n\na,b\n1,2,3,4,5,6,7,8,9\n"",5" pipe,,,,,,last',
     }
-    folder, root = tmp_path / "files", str(tmp_path / "warehouse")
     folder.mkdir()
     for name, content in files.items():
         (folder / name).write_bytes(content.encode())
+    return files
 
+
+def test_awkward_fields_survive_and_reloading_does_not_double_them(spark, tmp_path):
+    folder, root = tmp_path / "files", str(tmp_path / "warehouse")
+    files = write_awkward_files(folder, note_length=5000)
     assert main(["load-csv", "audits", "--exports", str(folder), "--root", root]) == 0
     warehouse = Warehouse(spark, root)
     assert_rows(warehouse.read("raw/raw_audits").select("_source_file", *AUDITS.columns), records_in(files))
 
     assert_rows(read_csv_exports(spark, "", root, str(folder)), records_in(files))
-    assert warehouse.read("raw/raw_audits").count() == len(records) + 1
+    assert warehouse.read("raw/raw_audits").count() == 303
     set_aside = warehouse.read("rejects/audits_csv_records")
     assert_rows(set_aside, [("ragged.csv", "a,b"), ("ragged.csv", "1,2,3,4,5,6,7,8,9")])
 
 
 def test_a_large_file_is_read_in_pieces(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    lines = [f'A{number},2024-01-05,,"Oak, ""Ash"" \\ Co", n ,N/A,c,k' for number in range(500)]
-    text = "\n".join([HEADER, *lines, "too,short"])
-    (tmp_path / "large.csv").write_text(text)
-
-    records = read_large_csv(session, str(tmp_path), AUDITS)
-    assert records.rdd.getNumPartitions() > 1
-    assert_rows(well_formed(records), records_in({"large.csv": text}))
-    assert_rows(malformed(records), [("large.csv", "too,short")])
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    folder = tmp_path / "files"
+    files = write_awkward_files(folder, note_length=100)
+    (folder / "notes.txt").write_text("not\nan,export,,,,,,")
+
+    lines = csv_lines(session, str(folder))
+    assert lines.select("chunk").distinct().count() > 20
+    records = parse_csv_lines(with_quoting(lines), AUDITS)
+    assert_rows(well_formed(records), records_in(files))
+    assert rows_of(records) == rows_of(parse_csv_files(csv_files(spark, str(folder)), AUDITS))
+
+
+def test_a_large_file_that_ends_within_quotes_is_refused_by_name(spark, tmp_path, capsys):
+    (tmp_path / "cut.csv").write_text(f'{HEADER}\n1,2,3,4,5,6,7,"Ire\nland')
+    assert main(["load-csv", "audits", "--large", "--exports", str(tmp_path), "--root", str(tmp_path / "root")]) == 1
+    assert "cut.csv (unclosed_quote)" in capsys.readouterr().err

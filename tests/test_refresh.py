@@ -6,12 +6,12 @@ from datetime import timedelta
 import pytest
 
 from sitelink.cli import main
-from sitelink.plans import build, refresh
+from sitelink.plans import build, ingest, refresh
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
 from sitelink.sources.warehouse import Warehouse
 from tests.support.example import ALDER, DOGWOOD, ROWS, TODAY, audit, document
 from tests.support.frames import assert_rows
-from tests.support.workbooks import write_exports, xlsx
+from tests.support.workbooks import export, write_exports, xlsx
 
 TOMORROW = TODAY + timedelta(days=1)
 WITH_NEW_REPORT = ROWS | {DOCUMENTS: [*ROWS[DOCUMENTS], document("C10", "GMPNC", *ALDER, "2024-12-01")]}
@@ -89,9 +89,39 @@ def test_a_failed_load_names_every_faulty_file_and_keeps_its_table(folder, wareh
     assert_published(warehouse, TODAY, non_compliant=2)
 
 
-def test_a_day_or_a_source_without_files_fails(folder, capsys):
+def test_the_error_names_any_number_of_faulty_files(spark, tmp_path):
+    # Deliberately unreadable files, made up for this test.
+    columns = "concat('cut', id) AS file_name", "'sites' AS source_name", f"date '{TODAY}' AS export_date"
+    files = spark.range(1_200).selectExpr(*columns, "binary('PK') AS content")
+    with pytest.raises(ingest.LoadFailed) as failure:
+        ingest.load_day(files, Warehouse(spark, str(tmp_path)), TODAY)
+    assert set(str(failure.value).splitlines()[1:]) == {f"  cut{number} (unreadable)" for number in range(1_200)}
+
+
+def test_no_workbook_of_the_day_is_passed_over(folder, warehouse, capsys):
+    day, report = folder / f"exports/{TODAY}", export(DOCUMENTS, WITH_NEW_REPORT[DOCUMENTS][-1:])
+    (day / "documents/PART2.XLSX").write_bytes(report)
+    assert run(folder, "load", TODAY) == 0
+    assert warehouse.read("raw/raw_gmp_documents").count() == 10
+
+    misplaced = ["documents/late/part3.xlsx", "reports/part4.xls", "part5.xlsx"]
+    for name in [*misplaced, "documents/_part6.xlsx"]:
+        (day / name).parent.mkdir(exist_ok=True)
+        (day / name).write_bytes(report)
+    assert run(folder, "refresh", TODAY) == 1
+    message = capsys.readouterr().err
+    assert all(f"{name} (misplaced)" in message for name in misplaced) and "_part6.xlsx" in message
+    assert_rows(warehouse.read(refresh.RUN_LOG), [(TODAY, "load_failed")])
+
+    assert main(["watch", "--exports", str(folder / "exports"), "--root", str(folder / "root")]) == 0
+    logged = warehouse.read("logs/files").where("verdict = 'misplaced'").select("file_name")
+    assert_rows(logged, [(f"{TODAY}/{name}",) for name in misplaced])
+
+
+def test_a_day_or_a_source_without_files_fails(folder, warehouse, capsys):
     assert run(folder, "refresh", TOMORROW) == 1
-    assert "Path does not exist" in capsys.readouterr().err
+    assert "no file of documents" in capsys.readouterr().err
+    assert_rows(warehouse.read(refresh.RUN_LOG), [(TODAY, "succeeded"), (TOMORROW, "load_failed")])
 
     write_exports(folder / "exports", TOMORROW, {AUDITS: ROWS[AUDITS]})
     assert run(folder, "refresh", TOMORROW) == 1
