@@ -26,7 +26,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def balanced_spans(offsets: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut items into runs of about equal total length. A run exceeds the budget by less than one item."""
     runs = max(1, -(-int(offsets[-1]) // budget))
-    inner = np.searchsorted(offsets, np.arange(1, runs) * offsets[-1] // runs)
+    inner = np.searchsorted(offsets, (np.arange(1, runs) * offsets[-1] // runs).astype(offsets.dtype))
     return pairwise(sorted({0, *inner.tolist(), len(offsets) - 1}))
 
 

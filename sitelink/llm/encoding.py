@@ -11,18 +11,19 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import compress
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from sitelink.llm.batches import balanced_spans, offsets_of, text_bytes
+from sitelink.llm.batches import balanced_spans, offsets_of, slices_by_bytes, text_bytes
 
 BATCH_BYTES = 32 * 2**20
-CALL_BYTES = 4 * 2**10
+CALL_BYTES = 8 * 2**10
 # Bytes and segments are worked through so many at a time, which keeps the working arrays small.
 _STEP = 2**18
 
@@ -42,6 +43,7 @@ _SPLIT_DROPPING_SPACE = [
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xC2], np.uint8)
 _SPACE = ord(" ")
+_IDS = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,17 @@ class Vocabulary:
         return Encoder(library(self.content), batch_bytes)
 
 
+class _Run(NamedTuple):
+    """Consecutive segments of a batch."""
+
+    # The ids of the batch's distinct segments, and which of those each segment of the run is.
+    distinct: pa.ListArray
+    numbers: pa.Array
+    # The run's tokens of each text, and the number of texts that are complete after it.
+    counts: np.ndarray
+    finished: int
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Adds no special tokens, and neither truncates nor pads."""
@@ -73,49 +86,44 @@ class Encoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        return sum((counts for counts, _, _ in self._runs(texts)), np.zeros(len(texts), np.int64))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        ids, totals = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
-        for counts, distinct, numbers in self._runs(texts):
-            ids.append(distinct.take(numbers).flatten().to_numpy())
-            totals += counts
-        return np.concatenate(ids), totals
-
-    def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array]]:
-        """Per run of segments: its tokens of each text, the ids of its batch's distinct segments, and which it has."""
+        return sum((run.counts for run in self._runs(texts)), np.zeros(len(texts), np.int64))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time, their ids end to end and how many each has."""
+        pending, counts, done = [], np.zeros(len(texts), np.int64), 0
+        for run in self._runs(texts):
+            pending.append(run.distinct.take(run.numbers).flatten().to_numpy())
+            counts += run.counts
+            if run.finished > done:
+                ids, rest = np.split(np.concatenate(pending), [counts[done : run.finished].sum()])
+                yield ids, counts[done : run.finished]
+                pending, done = [rest], run.finished
+        if done < len(texts):
+            yield np.empty(0, np.uint32), counts[done:]
+
+    def _runs(self, texts: pa.Array) -> Iterator[_Run]:
         data, text_offsets = self.library.prepare(*text_bytes(texts))
-        cuts = self._cuts(data, text_offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        first_segments = np.searchsorted(cuts, text_offsets)
+        cuts = np.concatenate([self._cuts(data, text_offsets, start) for start in range(0, len(data) + 1, _STEP)])
+        segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        first_segments = np.searchsorted(cuts, text_offsets.astype(np.int32))
         for start, stop in balanced_spans(cuts, self.batch_bytes):
             batch = segments[start:stop].dictionary_encode()
-            distinct = self._encode_each(batch.dictionary)
+            distinct = self.library.encode(batch.dictionary)
             lengths = distinct.value_lengths()
             for first in range(0, len(batch), _STEP):
-                numbers = batch.indices[first : first + _STEP]
-                tokens_before = offsets_of(lengths.take(numbers).to_numpy())
-                yield np.diff(tokens_before.take(first_segments - start - first, mode="clip")), distinct, numbers
-
-    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """A boundary is judged by the two bytes before it and the two after it."""
-        may_cut = np.zeros(len(data) + 1, bool)
-        if self.library.splits_words:
-            for start in range(2, len(data) - 1, _STEP):
-                stop = min(start + _STEP, len(data) - 1)
-                may_cut[start:stop] = self.library.may_cut(*(data[start + by : stop + by] for by in range(-2, 2)))
-        may_cut[text_offsets] = True
-        return np.flatnonzero(may_cut)
-
-    def _encode_each(self, segments: pa.Array) -> pa.Array:
-        ids, lengths = [], []
-        for start, stop in balanced_spans(text_bytes(segments)[1], CALL_BYTES):
-            encoded = self.library.encode([raw.decode(errors="replace") for raw in segments[start:stop].to_pylist()])
-            lengths.extend(map(len, encoded))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        return pa.ListArray.from_arrays(offsets_of(np.array(lengths)).astype(np.int32), np.concatenate(ids))
+                numbers, bounds = batch.indices[first : first + _STEP], first_segments - start - first
+                counts = np.diff(offsets_of(lengths.take(numbers).to_numpy()).take(bounds, mode="clip"))
+                yield _Run(distinct, numbers, counts, np.count_nonzero(bounds[1:] <= len(numbers)))
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray, start: int) -> np.ndarray:
+        """The boundaries in one step of the bytes. Each is judged by the two bytes before it and the two after."""
+        may_cut = np.zeros(_STEP, bool)
+        first, stop = max(start, 2), min(start + _STEP, len(data) - 1)
+        if self.library.splits_words and first < stop:
+            around = (data[first + shift : stop + shift] for shift in range(-2, 2))
+            may_cut[first - start : stop - start] = self.library.may_cut(*around)
+        may_cut[text_offsets[slice(*np.searchsorted(text_offsets, [start, start + _STEP]))] - start] = True
+        return (start + np.flatnonzero(may_cut)).astype(np.int32)
 
 
 class _Tokenizers:
@@ -136,6 +144,7 @@ class _Tokenizers:
             and not any(map(_spans_a_cut, definition["added_tokens"]))
         )
         self._dropped = " \t\n\v\f\r" if self.splits_words and split == _SPLIT_DROPPING_SPACE else ""
+        self._word_ends = _word_ends(definition) if self._dropped else None
 
     def prepare(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return data, offsets
@@ -146,9 +155,25 @@ class _Tokenizers:
         after_letter = (before | 0x20) - ord("a") < 26
         return (_is_space(after) & ~after_space) | (after_letter & ((after == ord(",")) | (after == ord("."))))
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        bare = [segment.lstrip(self._dropped) for segment in segments]
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(bare, add_special_tokens=False)]
+    def encode(self, segments: pa.Array) -> pa.ListArray:
+        calls = ([text.lstrip(self._dropped) for text in texts] for texts in _calls(segments))
+        return pa.concat_arrays([self._encode_call(texts) for texts in calls])
+
+    def _encode_call(self, texts: list[str]) -> pa.ListArray:
+        """Plain words cost far less as one text, and can be told apart again if tokens mark the ends of words."""
+        if self._word_ends is not None:
+            is_word = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+            joined, *others = self._ids([" ".join(compress(texts, is_word)), *compress(texts, ~is_word)])
+            joined = np.array(joined, np.uint32)
+            offsets = np.flatnonzero(np.append(True, self._word_ends[joined]))
+            if len(offsets) - 1 == is_word.sum():
+                words = pa.ListArray.from_arrays(offsets.astype(np.int32), joined)
+                places = np.argsort(np.argsort(~is_word, kind="stable"))
+                return pa.concat_arrays([words, pa.array(others, _IDS)]).take(places)
+        return pa.array(self._ids(texts), _IDS)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class _SentencePiece:
@@ -167,9 +192,25 @@ class _SentencePiece:
         """No token runs on into a space between visible ASCII characters."""
         return (before > _SPACE) & (before < 0x7F) & (after == _SPACE) & (later > _SPACE) & (later < 0x7F)
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
+    def encode(self, segments: pa.Array) -> pa.ListArray:
         # The model puts the leading space back.
-        return self._model.encode([text[1:] for text in segments] if self.splits_words else segments, num_threads=1)
+        calls = ([text[1:] for text in texts] if self.splits_words else texts for texts in _calls(segments))
+        return pa.concat_arrays([pa.array(self._model.encode(texts, num_threads=1), _IDS) for texts in calls])
+
+
+def _calls(segments: pa.Array) -> Iterator[list[str]]:
+    for some in slices_by_bytes(segments, CALL_BYTES):
+        yield [raw.decode(errors="replace") for raw in some.to_numpy(zero_copy_only=False)]
+
+
+def _word_ends(definition: dict) -> np.ndarray | None:
+    """Which ids end a word, if the model marks that and no added token can take a word's place."""
+    model, added = definition["model"], definition["added_tokens"]
+    if not model.get("end_of_word_suffix") or any(token["content"].isalpha() for token in added):
+        return None
+    ends = np.zeros(1 + max(*model["vocab"].values(), *(token["id"] for token in added)), bool)
+    ends[[number for token, number in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+    return ends
 
 
 def _steps(stage: dict | None, sequence: str) -> list[dict]:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitelink.llm.batches import concatenated_ranges, offsets_of, slices_by_bytes
-from sitelink.llm.encoding import BATCH_BYTES, Vocabulary
+from sitelink.llm.batches import concatenated_ranges, offsets_of
+from sitelink.llm.encoding import Vocabulary
 from sitelink.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -32,9 +32,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     @F.arrow_udf("array<binary>")
     def pieces_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = vocabulary.encoder()
-        for batch in batches:
-            for texts in slices_by_bytes(batch, BATCH_BYTES):
-                ids, counts = encoder.encode(texts)
+        for texts in batches:
+            for ids, counts in encoder.encode(texts):
                 yield _cut(np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
 
     return docs.select("doc_id", F.posexplode(pieces_of("text")).alias("piece", "ids")).select(

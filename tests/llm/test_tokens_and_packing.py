@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sitelink.llm import encoding
 from sitelink.llm.encoding import Vocabulary
 from sitelink.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
 from sitelink.llm.token_counts import count_tokens
@@ -34,14 +35,15 @@ def library_encoder(name):
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_cutting_texts_never_changes_their_ids(name):
+def test_cutting_texts_never_changes_their_ids(monkeypatch, name):
+    monkeypatch.setattr(encoding, "_STEP", 3)
     encoder, whole = Vocabulary.read(name).encoder(batch_bytes=16), library_encoder(name)
     assert encoder.library.splits_words
 
     @settings(max_examples=400, deadline=None, database=None)
-    @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6))
+    @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=6))
     def check(texts):
-        ids, counts = encoder.encode(pa.array(texts, pa.string()))
+        ids, counts = map(np.concatenate, zip(*encoder.encode(pa.array(texts, pa.string()))))
         assert ids.tolist() == [token for text in texts for token in whole(text)]
         assert counts.tolist() == [len(whole(text)) for text in texts]
 
@@ -52,7 +54,7 @@ def test_a_tokenizer_without_known_boundaries_gets_whole_texts():
     definition = json.loads(Vocabulary.read("byte_bpe_50k.json").content)
     definition["pre_tokenizer"]["add_prefix_space"] = True
     text = "one,two\nthree."
-    ids, _ = Vocabulary(json.dumps(definition).encode(), False).encoder().encode(pa.array([text]))
+    ((ids, _),) = Vocabulary(json.dumps(definition).encode(), False).encoder().encode(pa.array([text]))
     assert ids.tolist() == tokenizers.Tokenizer.from_str(json.dumps(definition)).encode(text).ids
 
 
