@@ -10,15 +10,14 @@ Shingles are compared as 64-bit hashes. No step samples, caps or estimates.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.llm.batches import merge_labels
+from sitelink.llm.batches import merge_labels, text_bytes
 from sitelink.llm.divide_skip import InvertedIndex
 from sitelink.llm.frames import broadcast_if_small
 from sitelink.llm.shingles import Jaccard, shingle_sets
@@ -61,9 +60,10 @@ class JaccardJoin:
 
         divided = sets.where("n_blocks > 1")
         if not divided.isEmpty():
-            known = divided.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
-            known = materialize(known, "parts")
-            links = links.union(self._connect(self._block_pairs(known.where("part != anchor"), known)))
+            known = self._without_loners(divided).join(parts, "doc_id", "left")
+            known = materialize(known.withColumn("part", F.coalesce("part", "doc_id")), "parts")
+            if not (strays := known.where("part != anchor")).isEmpty():
+                links = links.union(self._connect(self._block_pairs(strays, known)))
         return (
             probes.where("size_class = 0")
             .join(connected_components(links), F.expr("doc_id = node"), "left")
@@ -76,6 +76,8 @@ class JaccardJoin:
         A document with the same set as a lower one is linked to the lowest of them only, which has their other links.
         """
         _, copies, sets = self._prepare(docs)
+        divided = self._without_loners(sets.where("n_blocks > 1"))
+        sets = materialize(sets.where("n_blocks = 1").unionByName(divided), "sets")
         rule = Jaccard.at_least(self.threshold)
         found = self._block_pairs(sets, sets).groupBy("anchor", "probe_block", "block")
         found = found.applyInArrow(lambda rows: _all_links(rule, rows), "doc_id long, other_id long, similarity double")
@@ -105,16 +107,15 @@ class JaccardJoin:
         def set_of(texts: pa.Array) -> pa.Array:
             return pa.array([shingles.tobytes() for shingles in shingle_sets(texts, width)], pa.binary())
 
-        probes = docs.select("doc_id", F.posexplode(probes_of("text")).alias("size_class", "it")).selectExpr(
-            "doc_id", "size_class", "it.*", "size(it.signatures) AS n_signatures", "monotonically_increasing_id() AS probe"
-        )
-        probes = materialize(probes, "signatures")
+        probes = docs.select("doc_id", F.posexplode(probes_of("text")).alias("size_class", "it"))
+        probes = probes.selectExpr("doc_id", "size_class", "it.*", "size(it.signatures) AS n_signatures")
+        probes = materialize(probes.withColumn("probe", F.monotonically_increasing_id()), "signatures")
         linkable = probes.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = _copies(linkable)
         members = self._in_blocks(_neighbourhoods(linkable.join(broadcast_if_small(copies), "probe", "anti")))
         sets = docs.select("doc_id", "text").join(broadcast_if_small(members), "doc_id")
-        sets = materialize(sets.withColumn("shingles", set_of("text")).drop("text"), "sets")
-        return probes, copies.select("doc_id", "original").distinct(), sets
+        sets = sets.withColumns({"shingles": set_of("text"), "set_no": F.monotonically_increasing_id()}).drop("text")
+        return probes, copies.select("doc_id", "original").distinct(), materialize(sets, "sets")
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         anchor = F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("anchor")
@@ -122,7 +123,22 @@ class JaccardJoin:
         block = F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block")
         return materialize(sized.select("doc_id", "n_shingles", "anchor", "n_blocks", block), "members")
 
-    def _n_blocks(self):
+    def _without_loners(self, sets: DataFrame) -> DataFrame:
+        """Drop the sets that have too many shingles to themselves, such as texts that only share a long passage."""
+
+        @F.arrow_udf("array<long>")
+        def unpacked(packed: pa.Array) -> pa.Array:
+            data, offsets = text_bytes(packed)
+            return pa.ListArray.from_arrays((offsets // 8).astype(np.int32), data.view(np.int64))
+
+        postings = sets.select("anchor", "set_no", F.explode(unpacked("shingles")).alias("shingle"))
+        lists = postings.groupBy("anchor", "shingle").agg(F.count("*").alias("length"), F.min("set_no").alias("set_no"))
+        alone = lists.where("length = 1").groupBy("set_no").agg(F.count("*").alias("n_alone"))
+        rule, size = Jaccard.at_least(self.threshold), F.expr("length(shingles) div 8")
+        may_link = rule.denominator * (size - F.coalesce("n_alone", F.lit(0))) >= rule.numerator * size
+        return sets.join(alone, "set_no", "left").where(may_link).drop("n_alone")
+
+    def _n_blocks(self) -> Column:
         share = F.greatest(F.count("*") / self.block_documents, F.sum("n_shingles") / self.block_shingles)
         return F.ceil(share).alias("n_blocks")
 
@@ -136,12 +152,11 @@ class JaccardJoin:
         return searchers.withColumns(_roles(True, False)).unionByName(targets.withColumns(_roles(False, True)))
 
     def _connect(self, rows: DataFrame) -> DataFrame:
-        search = partial(_connected_parts, Jaccard.at_least(self.threshold))
-        blocks = rows.groupBy("anchor", "probe_block", "block")
-        return blocks.applyInArrow(lambda block: search(block), "doc_id long, part long")
+        rule, blocks = Jaccard.at_least(self.threshold), rows.groupBy("anchor", "probe_block", "block")
+        return blocks.applyInArrow(lambda block: _connected_parts(rule, block), "doc_id long, part long")
 
 
-def _roles(searches: bool, indexed: bool) -> dict:
+def _roles(searches: bool, indexed: bool) -> dict[str, Column]:
     return {"searches": F.lit(searches), "indexed": F.lit(indexed)}
 
 
@@ -184,7 +199,8 @@ def _neighbourhoods(probes: DataFrame) -> DataFrame:
     ties = materialize(ties.join(probes.selectExpr("probe", "doc_id AS hub"), "probe"), "ties")
 
     members = ties.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in ("n_shingles", "centrality")))
-    members = members.join(connected_components(ties.select("doc_id", "hub").distinct()), F.expr("doc_id = node"), "left")
+    components = connected_components(ties.select("doc_id", "hub").distinct())
+    members = members.join(components, F.expr("doc_id = node"), "left")
     return materialize(members.withColumn("neighbourhood", F.coalesce("component", "doc_id")), "neighbourhoods")
 
 
