@@ -13,11 +13,11 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 # The types of record that say what was fetched. Each is the centre of one capture.
 CENTRAL_TYPES = ("response", "revisit", "resource")
 
-_COMPANIONS = {"requests": "kind = 'request'", "metadata": "kind = 'metadata'", "others": "kind = 'other'"}
+_LISTS = (("requests", "request"), ("metadata", "metadata"), ("others", "other"))
 
 
 def assemble_captures(records: DataFrame, max_hops: int = 3, max_companions: int = 1_000) -> DataFrame:
-    """One row per capture: ``capture_id``, ``part``, its ``response``, and its ``requests``, ``metadata`` and ``others``.
+    """One row per capture: ``capture_id``, ``part``, ``response``, ``requests``, ``metadata`` and ``others``.
 
     Each nested record has all the input's columns, and lists are in order of ``record_id``. A record
     joins the central record that ``concurrent_to`` links lead to in the fewest hops, in either
@@ -34,8 +34,9 @@ def assemble_captures(records: DataFrame, max_hops: int = 3, max_companions: int
     centres, companions = stored.where("kind = 'centre'"), stored.where("kind != 'centre'")
 
     attached = _attach(stored, max_hops)
-    crowded = attached.groupBy("capture_id").agg(F.ceil(F.count("*") / max_companions).alias("parts")).where("parts > 1")
-    placed = _distinct(companions).join(join_back(attached, crowded, "capture_id", "left"), "id", "left")
+    sizes = attached.groupBy("capture_id").agg(F.ceil(F.count("*") / max_companions).alias("parts"))
+    attached = join_back(attached, sizes.where("parts > 1"), "capture_id", "left")
+    placed = _distinct(companions).join(attached, "id", "left")
     nested = placed.groupBy(
         F.coalesce("capture_id", "id").alias("capture_id"),
         F.expr("int(pmod(xxhash64(id), coalesce(parts, 1))) AS part"),
@@ -45,7 +46,7 @@ def assemble_captures(records: DataFrame, max_hops: int = 3, max_companions: int
         "capture_id",
         "part",
         "response",
-        *(f"coalesce(filter(members, it -> it.{test}).record, array()) AS {name}" for name, test in _COMPANIONS.items()),
+        *(f"coalesce(filter(members, it -> it.kind = '{kind}').record, array()) AS {name}" for name, kind in _LISTS),
     )
 
 

@@ -34,7 +34,7 @@ class InvertedIndex:
         self._keys = np.repeat(np.arange(len(self._tokens)), self._lengths) * len(sets) + self._postings
 
     def search(self, query: np.ndarray, required: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``wanted`` sets that share their ``required`` number of tokens with the query, and how many they share."""
+        """The ``wanted`` sets that share their ``required`` number of tokens with the query, and their overlaps."""
         places = np.searchsorted(self._tokens, query)
         lists = places[self._tokens.take(places, mode="clip") == query]
         wanted = wanted & (required <= np.minimum(len(lists), self.sizes))

@@ -176,6 +176,6 @@ def close_intervals(locations: np.ndarray, one: range, other: range, epsilon: fl
         yield one, other
         return
     first, second = longer[: len(longer) // 2], longer[len(longer) // 2 :]
-    halves = [(first, first), (first, second), (second, second)] if one == other else [(first, shorter), (second, shorter)]
-    for pair in halves:
+    within = [(first, first), (first, second), (second, second)]
+    for pair in within if one == other else [(first, shorter), (second, shorter)]:
         yield from close_intervals(locations, *pair, epsilon)

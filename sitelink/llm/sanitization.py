@@ -51,10 +51,10 @@ def sanitize(
     spans = F.array_sort(F.concat(masks, F.coalesce("terms", F.array())))
     hidden = join_back(marked, revealing, "text_key", "left").select("row", _with_cover(spans).alias("hidden"))
     changed = hidden.select(
-        "row.*",
+        "row",
         F.transform("hidden", lambda span: F.struct(span.kind, span.start, span.end)).cast(SPANS).alias("spans"),
         _rewrite(F.col("row.text"), F.col("hidden")).alias("sanitized_text"),
-    )
+    ).select("row.*", "spans", "sanitized_text")
     clean = docs.where(F.size(identifiers) == 0)
     return clean.withColumns({"spans": F.array().cast(SPANS), "sanitized_text": F.col("text")}).union(changed)
 

@@ -50,7 +50,7 @@ class Jaccard:
         return -(-self.numerator * (size + other_sizes) // (self.numerator + self.denominator))
 
     def signatures(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each size class in which the set can meet a partner: how many signatures they share at least, and its own.
+        """Per size class in which the set can meet a partner: how many signatures they must share, and its own.
 
         A pair meets in the class of its larger set. The hash range is cut into more parts than two
         similar sets of that class can have differences, so some parts are equal (Deng et al., VLDB

@@ -187,7 +187,8 @@ def _term_counts(terms: list[str]) -> Column:
         for some in slices_by_bytes(texts, _BATCH_BYTES):
             rows, numbers, counts = _count_terms(some, terms)
             offsets = np.searchsorted(rows, np.arange(len(some) + 1)).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([numbers, counts], ["term", "n"])))
+            pairs = pa.StructArray.from_arrays([numbers, counts], ["term", "n"])
+            lists.append(pa.ListArray.from_arrays(offsets, pairs))
         return pa.concat_arrays(lists)
 
     return counted("text")

@@ -27,8 +27,6 @@ FIELDS = {
 }
 CONCURRENT_TO = "WARC-Concurrent-To"
 
-RECORDS_PER_FILE = 6_000
-
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -49,7 +47,7 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
-def write_warc(records: DataFrame, folder: str, compress: bool = True, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_warc(records: DataFrame, folder: str, compress: bool = True, records_per_file: int = 6_000) -> None:
     """Write records, with the columns that :func:`read_warc` gives, as archives in a new folder.
 
     A missing or null column writes no field, and a null ``payload`` is empty. Line breaks in a field

@@ -22,7 +22,8 @@ def ids(records):
 @pytest.mark.parametrize("compress", [True, False])
 def test_records_come_back_unchanged(spark, tmp_path, compress):
     payloads = [b"", bytes(range(256)), BY_HAND, "é😀".encode() * 500_000, b"\r\n\r\n"]
-    rows = [(f"<{n}>", "response", ["<x>", "<y>"], "http://é/", HTTP, "HTTP/1.1 200 OK", it) for n, it in enumerate(payloads)]
+    fields = "response", ["<x>", "<y>"], "http://é/", HTTP, "HTTP/1.1 200 OK"
+    rows = [(f"<{number}>", *fields, payload) for number, payload in enumerate(payloads)]
     forging = ("<f>", "metadata", None, "a\r\nWARC-Type: x", None, None, None)
     records = spark.createDataFrame([*rows, rows[0], forging], RECORDS).withColumn("file", F.lit("clash"))
     write_warc(records, str(tmp_path / "out"), compress, records_per_file=2)
@@ -73,7 +74,12 @@ def test_links_are_followed_in_both_directions_and_no_record_is_lost(spark):
         (row.response and row.response.record_id, ids(row.requests), ids(row.metadata), ids(row.others))
         for row in assemble_captures(records).orderBy("capture_id").collect()
     ]
-    assert found == [(None, ["lost"], [], []), ("r1", ["q1"], ["m0", "m1"], []), ("r2", ["q2"], [], ["c2"]), (None, [], [], [None])]
+    assert found == [
+        (None, ["lost"], [], []),
+        ("r1", ["q1"], ["m0", "m1"], []),
+        ("r2", ["q2"], [], ["c2"]),
+        (None, [], [], [None]),
+    ]
 
 
 def test_a_flooded_capture_continues_in_parts(spark):

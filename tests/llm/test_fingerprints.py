@@ -1,6 +1,7 @@
 import random
+from bisect import bisect_left
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,14 +42,16 @@ def test_likeness_estimates_the_exact_collision_probability(spark):
         (list("a" * 200 + "b" * 200), list("b" * 200 + "a" * 200)),
     ]
     one, other = (order_minhash(F.col(name), k=3, hashes=64, rotations=16) for name in ("one", "other"))
-    found = spark.createDataFrame(pairs, "one array<string>, other array<string>").select(likeness(one, other)).collect()
+    frame = spark.createDataFrame(pairs, "one array<string>, other array<string>")
+    found = frame.select(likeness(one, other)).collect()
     assert [row[0] for row in found] == pytest.approx([collision_probability(*pair, k=3) for pair in pairs], abs=0.06)
 
 
 def test_odd_rows_have_their_fingerprint(spark):
     long = prose(random.Random(2), 100_000)
     texts = [None, "", " \n", "one", "one", "two", "one two", "two one", long, long[:300_000], "la " * 100_000]
-    signed = with_fingerprint(texts_frame(spark, texts).withColumns({"fingerprint": F.lit("clash"), "doc_id": F.lit(None)}))
+    docs = texts_frame(spark, texts).withColumns({"fingerprint": F.lit("clash"), "doc_id": F.lit(None)})
+    signed = with_fingerprint(docs)
     assert_native(signed)
     assert "Exchange" not in plan_of(signed)
     prints = [row[0] for row in signed.select(to_hex("fingerprint")).collect()]
@@ -64,6 +67,4 @@ def test_array_search_and_running_totals(spark):
         let(F.col("items"), lambda items: lower_bound(items, F.col("probe"))),
         running(F.col("items"), lambda a, b: a + b),
     )
-    assert found.collect() == [
-        (sum(item < probe for item in items), [sum(items[: at + 1]) for at in range(len(items))]) for items, probe in arrays
-    ]
+    assert found.collect() == [(bisect_left(items, probe), list(accumulate(items))) for items, probe in arrays]

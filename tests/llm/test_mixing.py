@@ -23,7 +23,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame([*rows, *rows[:5]], SCHEMA).withColumns({"key": F.lit("clash"), "size": F.lit("clash")})
+    clashes = dict.fromkeys(["key", "size", "row", "slot"], F.lit("clash"))
+    return spark.createDataFrame([*rows, *rows[:5]], SCHEMA).withColumns(clashes)
 
 
 @pytest.fixture(scope="module")

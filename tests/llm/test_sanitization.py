@@ -40,7 +40,8 @@ def plain_spans(text):
 
 def test_identifiers_equal_the_plain_patterns(spark):
     rng = random.Random(1)
-    parts = [*"@.+- _(9)0😀\n", "a", "x.org", "a@b.c", "1.2.3.4", "0255.", "256.", "4111 1111 1111 1111", "+1 555 010 9999"]
+    parts = [*"@.+- _(9)0😀\n", "a", "x.org", "a@b.c", "1.2.3.4", "0255.", "256."]
+    parts += ["4111 1111 1111 1111", "+1 555 010 9999"]
     texts = [None, "", "a@b.c_d@e.f", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3_000))]
     found = texts_frame(spark, texts).select("text", find_identifiers(F.col("text"))).collect()
     for text, spans in found:
@@ -59,7 +60,7 @@ def test_terms_are_generalized_or_removed_and_odd_rows_have_their_result(spark):
         **{text: text for text in (None, "", "x" * 300_000, "7" * 300_000, "1-" * 100_000, "b." * 100_000)},
         **{text: text for text in (f"ask in 941{number} at the shop" for number in range(10, 40))},
     }
-    docs = texts_frame(spark, cases).withColumns({name: F.lit("clash") for name in ("spans", "row", "text_key", "terms")})
+    docs = texts_frame(spark, cases).withColumns(dict.fromkeys(["spans", "row", "text_key", "terms"], F.lit("clash")))
     docs = docs.union(docs.where("doc_id IN (3, 5)").withColumn("doc_id", F.lit(None)))
     sanitized = sanitize(docs)
     assert_native(sanitized)
@@ -93,7 +94,8 @@ def test_hidden_terms_equal_a_direct_computation(spark):
                 expected |= {(number, term) for number in both if not term.isdigit()}
 
     rows = sanitize(texts_frame(spark, texts), [Detector("tag", r"<\d+>")], max_disclosure=0.8).collect()
-    assert {(row.doc_id, row.text[it.start : it.end]) for row in rows for it in row.spans if it.kind == "term"} == expected
+    hidden = {(row.doc_id, row.text[it.start : it.end]) for row in rows for it in row.spans if it.kind == "term"}
+    assert hidden == expected
     assert len(expected) >= 130
 
 

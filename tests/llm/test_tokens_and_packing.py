@@ -88,16 +88,20 @@ def test_a_piece_that_cannot_be_packed_is_refused(length):
 
 def test_packed_sequences_give_every_document_back(spark):
     rng, capacity, whole = random.Random(2), 128, library_encoder(WORD_BPE)
-    rows = [*enumerate([*ODD_TEXTS, *(prose(rng, rng.randint(1, 60)) for _ in range(900))]), (3, "same text"), (None, "no id")]
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 60)) for _ in range(900))]
+    rows = [*enumerate(texts), (3, "same text"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("length", F.lit("clash"))
     pieces = cut_into_pieces(docs, Vocabulary.read(WORD_BPE), capacity, end_id=1)
-    packed = pack_pieces(pieces.withColumns({"offset": F.lit("clash"), "row": F.lit(1)}), capacity, pieces_per_shard=700)
+    pieces = pieces.withColumns({"offset": F.lit("clash"), "row": F.lit(1)})
+    packed = pack_pieces(pieces, capacity, pieces_per_shard=700)
 
     expected = Counter()
     for doc_id, text in rows:
         ids = [*whole(text), 1]
-        expected.update((doc_id, at // capacity, at, tuple(ids[at : at + capacity])) for at in range(0, len(ids), capacity))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+        for start in range(0, len(ids), capacity):
+            expected[doc_id, start // capacity, start, tuple(ids[start : start + capacity])] += 1
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     found, filled = Counter(), defaultdict(int)
     for row in sorted(packed.collect(), key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
