@@ -45,7 +45,7 @@ def stream_site_compliance(spark: SparkSession, data_dir: str, root: str | None
     snapshot, warehouse = Snapshot.read(spark, data_dir), Warehouse(spark, root)
     changes = stream_table(spark, data_dir, "gmp_document_changes")
     documents.start_site_status(changes, snapshot.raw[DOCUMENTS], snapshot.linker, warehouse).awaitTermination()
-    return warehouse.read(documents.SITE_STATUS)
+    return documents.read_site_status(warehouse)
 
 
 def stream_change_promptness(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from sitelink.schemas import SOURCES, Source
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 1_000
+
 SCHEMAS: dict[str, StructType | str] = {
     **{source.raw_table: source.raw_schema for source in SOURCES},
     **{source.change_table: source.change_schema for source in SOURCES},
@@ -39,14 +42,12 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[Source, DataFram
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one dated a week before the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_BATCH)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream that also picks up files added later."""
     reader = file_stream(spark).schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses a single file as its path, but accepts a glob that names one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

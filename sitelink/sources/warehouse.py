@@ -11,26 +11,18 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitelink.concurrency import for_each
-from sitelink.operators.relational import overlay
 from sitelink.sources.files import Folder
 from sitelink.sources.scratch import scratch_path
 from sitelink.sources.tables import literal_table
 
-# Merged rows are folded into their table once they take up this share of its size, and this many bytes.
-COMPACTION_SHARE = 0.2
-COMPACTION_BYTES = 64 * 2**20
-
-# An appended table is searched for parts below that size each time it has gained this many.
-PARTS_BETWEEN_JOININGS = 32
-
 _WHOLE = "whole"
 _DAY = re.compile(r"\d{4}-\d\d-\d\d")
 
@@ -45,12 +37,10 @@ class ConflictingUpdate(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie: in ``parts``, by label, and in ``merged``, whose rows win by ``key``."""
+    """Where a table's rows lie: in the folders of its ``parts``, by label."""
 
     schema: dict
     parts: dict[str, str]
-    key: list[str] = field(default_factory=list)
-    merged: str | None = None
 
     @property
     def dates(self) -> list[date]:
@@ -90,11 +80,6 @@ class Warehouse:
             raise MissingTable(f"no table {name} under {self.folder.path}")
         return literal_table(self.spark, [], if_missing)
 
-    def register_views(self) -> None:
-        """Offer each table to ``spark.sql`` as the temporary view ``<layer>_<table>``."""
-        for name, table in self.tables().items():
-            self.scan(table).createOrReplaceTempView(name.replace("/", "_"))
-
     def update(self) -> Update:
         """Begin a change to any number of tables; use it as a context manager."""
         return Update(self)
@@ -109,21 +94,9 @@ class Warehouse:
         with self.update() as update:
             return update.replace_all(tables)
 
-    def scan(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that equal a row of ``matching`` in its columns.
-
-        They are picked out before the merged rows are laid over them, so looking up a few never shuffles all.
-        """
+    def scan(self, table: Table) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "semi").select(*rows.columns)
-
-        rows = wanted(reader.parquet(*(self.folder.child(part) for part in table.parts.values())))
-        if table.merged is None:
-            return rows
-        merged = reader.parquet(self.folder.child(table.merged))
-        return wanted(merged).unionByName(rows.join(merged.select(*table.key), table.key, "anti"))
+        return reader.parquet(*(self.folder.child(part) for part in table.parts.values()))
 
     def newest_catalog(self) -> tuple[int, dict[str, Table]]:
         """The number of the last update, and the tables as it left them."""
@@ -148,7 +121,7 @@ class Update:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._start = warehouse.tables()
+        self.updates_before, self._start = warehouse.newest_catalog()
         self._replaced: dict[str, Table] = {}
         self._added: list[tuple[str, Table]] = []
         self._built_on: set[str] = set()
@@ -160,9 +133,14 @@ class Update:
         if error_type is None:
             self.commit()
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table with this update's replacements and merges. The commit fails if another job changes it."""
-        return self._warehouse.scan(self._current(name), matching)
+    def __contains__(self, name: str) -> bool:
+        """Whether there is such a table. The commit fails if another job makes or changes it."""
+        self._built_on.add(name)
+        return name in self._start or name in self._replaced
+
+    def read(self, name: str) -> DataFrame:
+        """A table as this update found or replaced it. The commit fails if another job changes it."""
+        return self._warehouse.scan(self._current(name))
 
     def replace(self, name: str, rows: DataFrame, label: str = _WHOLE) -> DataFrame:
         """Make the rows the only part of a table."""
@@ -181,35 +159,9 @@ class Update:
         return self._warehouse.scan(part)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that only grows. The small parts that a stream leaves are joined now and then."""
-        table, folder = self._start.get(name), self._warehouse.folder
-        if table and len(table.parts) % PARTS_BETWEEN_JOININGS == 0:
-            small = {label: part for label, part in table.parts.items() if folder.size(part) < COMPACTION_BYTES}
-            if len(small) > 1:
-                joined = self._write(name, uuid.uuid4().hex, self._warehouse.scan(replace(table, parts=small)))
-                large = {label: part for label, part in table.parts.items() if label not in small}
-                self._replaced[name] = replace(self._current(name), parts=large | joined.parts)
+        """Add rows to a table as a part of their own."""
         return self.put(name, uuid.uuid4().hex, rows)
 
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by a unique, non-null key.
-
-        Only the rows merged since the last compaction are rewritten, not the table.
-        """
-        if name not in self._start and name not in self._replaced:
-            self._built_on.add(name)
-            self.replace(name, rows)
-            return
-        table, folder = self._current(name), self._warehouse.folder
-        rows = rows.select(*StructType.fromJson(table.schema).names)
-        if table.merged is not None:
-            rows = overlay(self._warehouse.scan(Table(table.schema, {_WHOLE: table.merged})), rows, key)
-        merged = self._write(name, _WHOLE, rows).parts[_WHOLE]
-        self._replaced[name] = replace(table, key=list(key), merged=merged)
-        base_bytes = sum(folder.size(part) for part in table.parts.values())
-        if folder.size(merged) > max(COMPACTION_BYTES, COMPACTION_SHARE * base_bytes):
-            self.replace(name, self.read(name))
-
     def copy(self, name: str, new_name: str) -> None:
         """Make a table's present rows available under a second name too, without moving data."""
         self._replaced[new_name] = self._current(name)

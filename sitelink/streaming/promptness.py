@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitelink.functions.compliance import is_ncr
 from sitelink.operators.staging import stage
 from sitelink.operators.versions import DELIVERY
+from sitelink.plans.appending import append_unseen
 from sitelink.schemas import DOCUMENTS
 from sitelink.sources.warehouse import Warehouse
 from sitelink.streaming.batches import start_stream
@@ -61,10 +62,10 @@ def start_change_promptness(changes: DataFrame, warehouse: Warehouse, every: str
     """Count each batch's new changes into the stored windows."""
 
     def handle(batch: DataFrame) -> None:
-        uncounted = batch.distinct().join(warehouse.read(LAGS, if_missing=LAGS_SCHEMA), "change_id", "anti")
         windows = warehouse.read(WINDOWS, if_missing=WINDOWS_SCHEMA)
         with warehouse.update() as update:
-            update.replace(WINDOWS, add_to_windows(windows, update.append(LAGS, uncounted)))
+            uncounted = append_unseen(update, LAGS, batch.distinct(), ["change_id"])
+            update.replace(WINDOWS, add_to_windows(windows, uncounted))
 
     return start_stream(change_lags(changes), warehouse, "change_promptness", handle, every)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitelink.concurrency import for_each
 from sitelink.operators.lineage import LoadBatch
 from sitelink.operators.relational import union_all
+from sitelink.plans.appending import unseen_rows
 from sitelink.plans.ingest import Exports
 from sitelink.schemas import SOURCES, Source
 from sitelink.sources.warehouse import Warehouse
@@ -30,9 +31,9 @@ def start_workbook_loads(files: DataFrame, warehouse: Warehouse, every: str | No
     """
 
     def handle(batch: DataFrame) -> None:
-        exports = Exports.decode(batch.join(read_file_log(warehouse), "file_name", "anti"))
         load = LoadBatch()
         with warehouse.update() as update:
+            exports = Exports.decode(unseen_rows(update, FILE_LOG, batch, ["file_name"]))
             stored = for_each(
                 warehouse.spark,
                 lambda source: update.append(arrivals_name(source), exports.raw_rows(source, load)),

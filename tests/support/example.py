@@ -109,4 +109,6 @@ def deliver(data_dir: Path, source: Source, changes: list[dict]) -> None:
     """Let one more file arrive in the source's change table."""
     folder = data_dir / f"{source.change_table}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(table(source, changes), folder / f"load-{len(list(folder.iterdir()))}.parquet")
+    name = f"load-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table(source, changes), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)

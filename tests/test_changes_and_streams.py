@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +11,7 @@ from sitelink.cli import main
 from sitelink.plans import history
 from sitelink.queries import changes, changes_sql, matching_sql, streams, streams_sql
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
+from sitelink.sources import tables
 from sitelink.sources.warehouse import Update, Warehouse
 from sitelink.streaming import workbooks
 from tests.support.example import (
@@ -26,6 +28,7 @@ from tests.support.example import (
     document,
     site,
     site_id,
+    table,
     write_raw_tables,
 )
 from tests.support.frames import assert_rows, rows_of, run_sql
@@ -99,6 +102,29 @@ def test_applying_changes_in_steps_equals_starting_afresh(spark, data_dir, root,
     assert_rows(set_aside.select("change_id"), zip(rejected))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (changes.upsert_documents, changes_sql.UPSERT_DOCUMENTS),
+        (streams.stream_document_upsert, streams_sql.STREAM_DOCUMENT_UPSERT),
+    ],
+    ids=["batch", "stream"],
+)
+def test_a_new_full_load_rebuilds_the_table_and_keeps_the_changes(spark, data_dir, root, query, statement):
+    query(spark, str(data_dir), root)
+    reloaded = [*ROWS[DOCUMENTS][1:], document("C11", "GMPC", *ELM, "2024-12-31")]
+    pq.write_table(table(DOCUMENTS, reloaded), data_dir / f"{DOCUMENTS.raw_table}.parquet")
+    assert rows_of(query(spark, str(data_dir), root)) == rows_of(run_sql(statement, data_dir))
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, data_dir, root, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    deliver_all(data_dir, SECOND)
+    statuses = streams.stream_site_compliance(spark, str(data_dir), root)
+    assert rows_of(statuses) == rows_of(run_sql(streams_sql.STREAM_SITE_COMPLIANCE, data_dir))
+    assert len(Warehouse(spark, root).tables()["current/site_status"].parts) == 3
+
+
 def test_reconciling_gives_an_unmatched_record_to_a_new_site(spark, data_dir, root):
     differences = changes.reconcile_matches(spark, str(data_dir), root)
     assert_rows(differences, [("eudra", "C5", "gained", None, "no match found", site_id(30), "exact_name")])
