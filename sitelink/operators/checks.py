@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.operators.relational import join_back, union_all
+from sitelink.operators.similarity.salting import SHARD_ROWS, join_splitting_hot_keys
+from sitelink.sources.scratch import materialize
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -58,14 +60,28 @@ def check_rows_conserved(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return compare_counts(expected, actual).where("expected_rows != actual_rows")
 
 
-def check_duplicate_links(raw_sites: DataFrame) -> DataFrame:
+def check_duplicate_links(raw_sites: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Duplicate pointers whose target is missing or points onward, comparing raw text.
 
     The master assumes that one hop leads to the surviving site. Chains, cycles, self-links
-    and dangling links all break that.
+    and dangling links all break that. A pointer has a row for each row of its target that points onward.
     """
-    pointers = raw_sites.where("newentityreferenceid IS NOT NULL").select("siteid", "newentityreferenceid")
-    examined = pointers.toDF("duplicate_site_id", "points_to")
-    onward = examined.join(pointers.toDF("points_to", "target_also_points_to"), "points_to")
-    dangling = join_back(examined, raw_sites.selectExpr("siteid AS points_to").distinct(), "points_to", "anti")
-    return union_all([onward, dangling]).select("duplicate_site_id", "points_to", "target_also_points_to")
+    pointers = materialize(_pointers(raw_sites).withColumn("number", F.monotonically_increasing_id()), "pointers")
+    onward = pointers.toDF("points_to", "target_also_points_to", "target_number")
+    columns = "duplicate_site_id", "points_to", "target_also_points_to"
+    chained = join_splitting_hot_keys(pointers, onward, "points_to", shard_rows).select(*columns)
+    dangling = join_back(pointers, raw_sites.selectExpr("siteid AS points_to").distinct(), "points_to", "anti")
+    return union_all([chained, dangling]).select(*columns)
+
+
+def count_duplicate_links(raw_sites: DataFrame) -> DataFrame:
+    """Each faulty target, ``points_to``, with the ``failures`` that :func:`check_duplicate_links` would list for it."""
+    pointing = _pointers(raw_sites).selectExpr("points_to", "true AS is_pointer")
+    pointed_at = raw_sites.selectExpr("siteid AS points_to", "newentityreferenceid IS NOT NULL AS points_onward")
+    failures = F.expr("count(is_pointer) * if(count(points_onward) = 0, 1, count_if(points_onward)) AS failures")
+    return union_all([pointing, pointed_at]).groupBy("points_to").agg(failures).where("failures > 0")
+
+
+def _pointers(raw_sites: DataFrame) -> DataFrame:
+    linked = raw_sites.where("newentityreferenceid IS NOT NULL")
+    return linked.selectExpr("siteid AS duplicate_site_id", "newentityreferenceid AS points_to")

@@ -65,6 +65,11 @@ def may_reach(fields: Sequence[str], threshold: float) -> Column:
     return F.expr(" AND ".join(tests))
 
 
+def in_order(probes: DataFrame) -> Column:
+    """In a self-join of rows that have an ``_order``, the condition under which each pair is met only once."""
+    return F.expr("probe._order < target._order" if "_order" in probes.columns else "true")
+
+
 def reaches(fields: Sequence[str], threshold: float) -> Column:
     """The exact test, for when the scores themselves are not wanted."""
     scores = (set_similarity(f"probe._{field}_grams", f"target._{field}_grams") for field in fields)

@@ -18,13 +18,21 @@ from sitelink.concurrency import for_each
 from sitelink.operators.relational import join_back, union_all
 from sitelink.operators.similarity.fingerprints import (
     apply_threshold,
+    in_order,
     may_reach,
     own_columns,
     reaches,
     with_fingerprints,
 )
 from sitelink.operators.similarity.prefix_index import PrefixIndex, number_entries
-from sitelink.operators.similarity.salting import ON_BOTH_SIDES, count_sides, join_sides, salted_join
+from sitelink.operators.similarity.salting import (
+    ON_BOTH_SIDES,
+    SHARD_ROWS,
+    count_sides,
+    dealt_out,
+    join_sides,
+    salted_join,
+)
 from sitelink.sources.scratch import materialize
 
 # Most misspellings stay this close to their site, and a search at this threshold is far cheaper.
@@ -39,8 +47,7 @@ class Limits:
     scan: int = 4_000
     # From here on, a search for the best match settles the close matches in a pass of their own.
     two_passes: int = 20_000
-    # The most rows of either side that one join key brings together; a hotter key is salted.
-    shard: int = 4_000
+    shard: int = SHARD_ROWS
     # In a large block, a search for any one similar target tries this many before it tries all.
     witnesses: int = 500
     # A small batch leaves most blocks without a probe; this many such targets repay dropping them early.
@@ -67,16 +74,17 @@ def similarity_join(
     fields: Sequence[str],
     threshold: float,
     best_only: bool = False,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits | None = None,
 ) -> DataFrame:
     """All pairs of one block whose weakest non-null score over ``fields`` reaches the threshold.
 
     Both sides come from :func:`in_blocks`. They are read more than once, so pass stored tables.
     ``fields`` names one or two text columns. The result has the structs ``probe`` and ``target``
     and one unrounded ``<field>_score`` per field. With ``best_only``, pairs that score below their
-    probe's best may be left out.
+    probe's best may be left out. If the rows have an ``_order``, a probe meets only higher targets.
     """
     _check_arguments(fields, threshold)
+    limits = limits or DEFAULT_LIMITS
 
     def scored(pairs: DataFrame) -> DataFrame:
         return apply_threshold(pairs, probes, targets, fields, threshold)
@@ -91,7 +99,7 @@ def similarity_join(
         targets = join_back(targets, probes.select("_block").distinct(), "_block", "semi")
     if crowding is None:
         pairs = join_sides(with_fingerprints(probes, fields), with_fingerprints(targets, fields), "_block")
-        return scored(pairs.where(may_reach(fields, threshold)))
+        return scored(pairs.where(in_order(probes) & may_reach(fields, threshold)))
 
     large = materialize(sizes.where(is_large), "large-blocks")
     is_crowded = F.expr(f"coalesce(least(_probes, _targets) > {limits.scan}, false)")
@@ -100,7 +108,7 @@ def similarity_join(
         return with_fingerprints(side.join(large, "_block", "left").where(wanted), fields)
 
     scanned = salted_join(part(probes, ~is_crowded), part(targets, ~is_crowded), "_block", limits.shard)
-    found = [scanned.where(may_reach(fields, threshold))]
+    found = [scanned.where(in_order(probes) & may_reach(fields, threshold))]
     if crowding > limits.scan:
         entries = for_each(probes.sparkSession, lambda side: number_entries(part(side, is_crowded)), [probes, targets])
         index = PrefixIndex(*entries, fields, limits.shard)
@@ -112,7 +120,7 @@ def similarity_join(
 
 
 def similarity_semi_join(
-    probes: DataFrame, targets: DataFrame, fields: Sequence[str], threshold: float, limits: Limits = DEFAULT_LIMITS
+    probes: DataFrame, targets: DataFrame, fields: Sequence[str], threshold: float, limits: Limits | None = None
 ) -> DataFrame:
     """The distinct probes, each in one block, that :func:`similarity_join` would pair with any target.
 
@@ -120,24 +128,35 @@ def similarity_semi_join(
     shard of its block and stops at the first; only those that find none search the whole block.
     """
     _check_arguments(fields, threshold)
-    large = targets.groupBy("_block").agg(F.expr("count(*) AS _rows")).where(f"_rows > {limits.scan}")
-    same_shard = F.expr("probe._block = target._block AND probe._shard = target._shard")
-    is_witness = same_shard & may_reach(fields, threshold) & reaches(fields, threshold)
+    limits = limits or DEFAULT_LIMITS
+    large = count_sides(probes, targets, "_block").where(f"_targets > {limits.scan} OR _probes > {limits.shard}")
 
-    def scan(seekers: DataFrame, witnesses: DataFrame, how: str) -> DataFrame:
-        seekers, witnesses = with_fingerprints(seekers, fields), with_fingerprints(witnesses, fields)
+    def scan(seekers: DataFrame, witnesses: DataFrame, how: str, *keys: str) -> DataFrame:
+        same_keys = F.expr(" AND ".join(f"probe.{key} = target.{key}" for key in keys))
+        is_witness = same_keys & may_reach(fields, threshold) & reaches(fields, threshold)
+        seekers, witnesses = (dealt_out(with_fingerprints(side, fields), *keys) for side in (seekers, witnesses))
         return seekers.alias("probe").join(witnesses.hint("merge").alias("target"), is_witness, how)
 
     if large.isEmpty():
-        seekers, witnesses = (side.withColumn("_shard", F.lit(0)) for side in (probes, targets))
-        return scan(seekers, witnesses, "semi").select(*own_columns(probes))
-
-    large = materialize(large, "large-blocks")
-    shard = F.expr(f"nvl2(_rows, pmod(xxhash64(*), ceil(_rows / {limits.witnesses})), 0)")
-    seekers, witnesses = (side.join(large, "_block", "left").withColumn("_shard", shard) for side in (probes, targets))
-    unsettled = materialize(scan(seekers.where("_rows IS NOT NULL"), witnesses, "anti"), "unsettled")
-    searched = similarity_join(unsettled, targets, fields, threshold, limits=limits).select("probe.*").distinct()
-    return scan(seekers, witnesses, "semi").select(*own_columns(probes)).unionByName(searched)
+        return scan(probes, targets, "semi", "_block").select(*own_columns(probes))
+
+    # A shard of witnesses that too many probes would scan is repeated, and the probes divided among its copies.
+    shards = f"if(_targets > {limits.scan}, ceil(_targets / {limits.witnesses}), 1)"
+    copies = f"greatest(ceil(_probes / {shards} / {limits.shard}), 1)"
+    large = materialize(large.selectExpr("_block", f"{shards} AS _shards", f"{copies} AS _copies"), "large-blocks")
+    seekers, witnesses = (
+        side.join(large, "_block", "left")
+        .fillna({"_shards": 1, "_copies": 1})
+        .withColumn("_shard", F.expr("pmod(xxhash64(*), _shards)"))
+        for side in (probes, targets)
+    )
+    seekers = seekers.withColumn("_copy", F.expr("pmod(xxhash64(*), _copies)"))
+    witnesses = witnesses.withColumn("_copy", F.expr("explode(sequence(0L, _copies - 1))"))
+    keys = "_block", "_shard", "_copy"
+    unsettled = scan(seekers.where("_shards > 1"), witnesses, "anti", *keys).select(*probes.columns)
+    searched = similarity_join(materialize(unsettled, "unsettled"), targets, fields, threshold, limits=limits)
+    settled = scan(seekers, witnesses, "semi", *keys).select(*own_columns(probes))
+    return settled.unionByName(searched.select("probe.*").distinct())
 
 
 def _check_arguments(fields: Sequence[str], threshold: float) -> None:

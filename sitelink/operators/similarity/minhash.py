@@ -16,7 +16,8 @@ from sitelink.operators.similarity.fingerprints import (
     with_fingerprints,
 )
 from sitelink.operators.similarity.prefix_index import fetch_entries, number_entries
-from sitelink.operators.similarity.salting import join_sides
+from sitelink.operators.similarity.salting import SHARD_ROWS, join_splitting_hot_keys
+from sitelink.sources.scratch import materialize
 
 
 def bands_for(recall: float, threshold: float, hashes_per_band: int) -> int:
@@ -32,6 +33,7 @@ def minhash_join(
     threshold: float,
     recall: float = 0.98,
     hashes_per_field: int = 2,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Nearly all pairs whose scores are non-null and reach the threshold in every field.
 
@@ -43,13 +45,14 @@ def minhash_join(
     entries = for_each(
         probes.sparkSession, lambda side: number_entries(with_fingerprints(side, fields)), [probes, targets]
     )
+    buckets = for_each(probes.sparkSession, lambda side: _in_buckets(side, fields, bands, hashes_per_field), entries)
     candidates = (
-        join_sides(*(_in_buckets(side, fields, bands, hashes_per_field) for side in entries), "bucket")
+        join_splitting_hot_keys(*buckets, "bucket", shard_rows)
         .where(may_reach(fields, threshold))
         .selectExpr("probe._entry AS probe_entry", "target._entry AS target_entry")
         .distinct()
     )
-    return apply_threshold(fetch_entries(candidates, *entries), probes, targets, fields, threshold)
+    return apply_threshold(fetch_entries(candidates, *entries, shard_rows), probes, targets, fields, threshold)
 
 
 def _in_buckets(entries: DataFrame, fields: Sequence[str], bands: int, hashes_per_field: int) -> DataFrame:
@@ -66,4 +69,5 @@ def _in_buckets(entries: DataFrame, fields: Sequence[str], bands: int, hashes_pe
         keys = grams.groupBy("_entry").agg(F.expr(f"{band_keys} AS _{field}_keys"))
         signed = signed.join(keys.hint("merge"), "_entry")
     per_band = f"explode(arrays_zip({', '.join(f'_{field}_keys' for field in fields)})) AS band"
-    return signed.selectExpr(*carried, per_band).selectExpr(*carried, "xxhash64(band) AS bucket")
+    banded = materialize(signed, "signatures").selectExpr(*carried, per_band)
+    return banded.selectExpr(*carried, "xxhash64(band) AS bucket")

@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelink.operators.similarity.fingerprints import SLACK, fingerprint_columns, may_reach, reaches
-from sitelink.operators.similarity.salting import ON_BOTH_SIDES, count_sides, salted_join
+from sitelink.operators.similarity.fingerprints import SLACK, fingerprint_columns, in_order, may_reach, reaches
+from sitelink.operators.similarity.salting import ON_BOTH_SIDES, count_sides, dealt_out, salted_join
 from sitelink.sources.scratch import materialize
 
 
@@ -35,14 +35,17 @@ class PrefixIndex:
 
     def pairs(self, threshold: float) -> DataFrame:
         """Pairs of one block, each once, among which are all that reach the threshold."""
-        return fetch_entries(self._candidates(self._probes, threshold), self._probes, self._targets)
+        return self._fetch(self._candidates(self._probes, threshold))
 
     def best_pairs(self, close: float, threshold: float) -> DataFrame:
         """The same, but a probe that has pairs at the higher threshold ``close`` gets only those."""
         near = self.pairs(close).where(reaches(self._fields, close)).select("probe_entry", "target_entry")
         near = materialize(near, "close-pairs")
         unsettled = self._probes.join(near, F.expr("_entry = probe_entry"), "anti")
-        return fetch_entries(near.union(self._candidates(unsettled, threshold)), self._probes, self._targets)
+        return self._fetch(near.union(self._candidates(unsettled, threshold)))
+
+    def _fetch(self, candidates: DataFrame) -> DataFrame:
+        return fetch_entries(candidates, self._probes, self._targets, self._shard_rows)
 
     def _candidates(self, probes: DataFrame, threshold: float) -> DataFrame:
         sought = self._on_cheaper_route(self._postings(probes, threshold, is_probe=True))
@@ -51,7 +54,7 @@ class PrefixIndex:
         enough_left = F.expr(f"least(probe.rest, target.rest) >= {must_share}D * (probe.size + target.size)")
         return (
             salted_join(sought, listed, "token", self._shard_rows)
-            .where(enough_left & may_reach(self._fields, threshold))
+            .where(in_order(probes) & enough_left & may_reach(self._fields, threshold))
             .selectExpr("probe._entry AS probe_entry", "target._entry AS target_entry")
             .distinct()
         )
@@ -90,7 +93,7 @@ def _tokens(entries: DataFrame, fields: Sequence[str], is_probe: bool) -> DataFr
         for number, field in enumerate(fields):
             used = f"{own} IS NOT NULL" if is_probe or field == own else f"{own} IS NULL"
             parts.append(f"struct({route} AS route, {number} AS field, if({used}, _{field}_grams, NULL) AS grams)")
-    carried = ["_entry", *fingerprint_columns(fields)]
+    carried = ["_entry", *fingerprint_columns(fields), *({"_order"} & set(entries.columns))]
     return (
         entries.selectExpr(*carried, "_block", f"inline(array({', '.join(parts)}))")
         .selectExpr("*", "array_size(grams) AS size")
@@ -104,13 +107,26 @@ def number_entries(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("_entry", F.monotonically_increasing_id()), "entries")
 
 
-def fetch_entries(candidates: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Turn pairs of entry numbers back into pairs of rows."""
-    # The pairs are few bytes and much work; a stated number keeps Spark from merging their partitions.
-    # They are dealt out by both entries, since one site may be the candidate of countless misspellings.
-    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        candidates.repartition(tasks, "probe_entry", "target_entry")
-        .join(targets.alias("target"), F.expr("target_entry = target._entry"))
-        .join(probes.alias("probe"), F.expr("probe_entry = probe._entry"))
-    )
+def fetch_entries(candidates: DataFrame, probes: DataFrame, targets: DataFrame, shard_rows: int) -> DataFrame:
+    """Turn pairs of entry numbers back into pairs of rows.
+
+    One site may be the candidate of countless misspellings, and one vague spelling resemble countless
+    sites. So the pairs of an entry are cut into shards, and its row is repeated for each.
+    """
+    candidates = materialize(candidates, "candidates")
+    ends = candidates.selectExpr("stack(2, 'probe', probe_entry, 'target', target_entry) AS (side, _entry)")
+    shards = ends.groupBy("side", "_entry").agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards"))
+    hot = materialize(shards.where("_shards > 1"), "hot-entries")
+    pairs, repeated = candidates, {}
+    for side, rows in {"probe": probes, "target": targets}.items():
+        own = hot.where(F.col("side") == side).drop("side")
+        shard = F.expr("pmod(xxhash64(probe_entry, target_entry), coalesce(_shards, 1))")
+        pairs = pairs.join(own.toDF(f"{side}_entry", "_shards"), f"{side}_entry", "left")
+        pairs = pairs.withColumn(f"{side}_shard", shard).drop("_shards")
+        every_shard = F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))")
+        repeated[side] = rows.join(own, "_entry", "left").withColumn("_shard", every_shard)
+    for side, rows in repeated.items():
+        same = F.expr(f"{side}_entry = {side}._entry AND {side}_shard = {side}._shard")
+        rows = dealt_out(rows, "_entry", "_shard").hint("merge").alias(side)
+        pairs = dealt_out(pairs, f"{side}_entry", f"{side}_shard").join(rows, same)
+    return pairs

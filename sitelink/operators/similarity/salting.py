@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.operators.relational import union_all
+from sitelink.sources.scratch import materialize
+
+# The most rows of either side that one join key brings together; a hotter key is salted.
+SHARD_ROWS = 4_000
 
 ON_BOTH_SIDES = "_probes > 0 AND _targets > 0"
 
@@ -29,6 +33,11 @@ def join_sides(probes: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
     return probes.alias("probe").join(targets.hint("merge").alias("target"), list(keys))
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """The shuffle for a join of few bytes and much work. A stated number keeps Spark from merging its partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(probes: DataFrame, targets: DataFrame, key: str, shard_rows: int) -> DataFrame:
     """The same join, in which about ``shard_rows`` rows of either side meet at a time at most.
 
@@ -45,5 +54,13 @@ def salted_join(probes: DataFrame, targets: DataFrame, key: str, shard_rows: int
             f"explode(sequence(0L, {other_shards} - 1)) AS _{other}_shard",
         )
 
-    shards = "_probe_shard", "_target_shard"
-    return join_sides(salted(probes, "probe", "target"), salted(targets, "target", "probe"), key, *shards)
+    keys = key, "_probe_shard", "_target_shard"
+    sides = salted(probes, "probe", "target"), salted(targets, "target", "probe")
+    return join_sides(*(dealt_out(side, *keys) for side in sides), *keys)
+
+
+def join_splitting_hot_keys(probes: DataFrame, targets: DataFrame, key: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Count the keys of two stored sides, and join them with those salted that have more than a shard of rows."""
+    counts = count_sides(probes, targets, key).where(f"{ON_BOTH_SIDES} AND greatest(_probes, _targets) > {shard_rows}")
+    hot = materialize(counts, "hot-keys")
+    return salted_join(probes.join(hot, key, "left"), targets.join(hot, key, "left"), key, shard_rows)

@@ -19,6 +19,7 @@ from sitelink.operators.relational import union_all
 from sitelink.operators.staging import unreadable_cells, with_faults
 from sitelink.records import AUDIT, DOCUMENT, RECORD_KINDS, RecordKind
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
+from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import literal_table
 
 # The raw and built tables by name, and ``site_survivors``: the master before its ids became a key.
@@ -49,7 +50,10 @@ WARNINGS = {("stage_audits", "not_null", "site_address")}
 
 @dataclass(frozen=True)
 class Check:
-    """A rule on some columns of a table. With several, ``violations`` says which in ``column_name``."""
+    """A rule on some columns of a table. With several, ``violations`` says which in ``column_name``.
+
+    A violation counts as one failure, unless it has a column ``failures``.
+    """
 
     rule: str
     columns: Sequence[str]
@@ -95,7 +99,7 @@ def _site_master(tables: Tables, today: date) -> list[Check]:
         *_identified(rows, REQUIRED["site_master"]),
         Check("readable", WHOLE_TABLE, unreadable_cells(raw, SITES)),
         Check("dates_in_order", WHOLE_TABLE, checks.check_in_order(rows, "created_at", "updated_at")),
-        Check("duplicate_links", WHOLE_TABLE, checks.check_duplicate_links(raw)),
+        Check("duplicate_links", WHOLE_TABLE, checks.count_duplicate_links(raw)),
     ]
 
 
@@ -174,17 +178,19 @@ def inspect_table(name: str, tables: Tables, today: date) -> Inspection:
             f"'{check.rule}' AS rule_name",
             "column_name" if len(check.columns) > 1 else f"'{check.columns[0]}' AS column_name",
             "to_json(struct(*)) AS violation",
+            "failures" if "failures" in check.violations.columns else "1L AS failures",
         )
         for check in table_checks
     )
-    counted = violations.groupBy("rule_name", "column_name").count().collect()
+    violations = materialize(violations, "violations")
+    counted = violations.groupBy("rule_name", "column_name").sum("failures").collect()
     failures = {(rule, column): count for rule, column, count in counted}
     results = []
     for check in table_checks:
         for column in check.columns:
             count, level = failures.get((check.rule, column), 0), severity(name, check.rule, column)
             results.append(CheckResult(name, check.rule, column, level, count, level == "error" and count > 0))
-    return Inspection(results, violations)
+    return Inspection(results, violations.drop("failures"))
 
 
 def inspect_tables(spark: SparkSession, names: Iterable[str], tables: Tables, today: date) -> dict[str, Inspection]:

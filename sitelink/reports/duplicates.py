@@ -45,9 +45,8 @@ def shared_address_sites(master: DataFrame) -> DataFrame:
 def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFrame:
     """Each pair of alike spellings in one city, the lower id as ``probe``. ``rows`` has no null key."""
     indexed = materialize(with_fingerprints(spread(rows.select(id_column, *SPELLING)), COMPARED_FIELDS), "spellings")
-    blocked = in_blocks(indexed, block_key("country_key", "city_key"))
-    pairs = similarity_join(blocked, blocked, COMPARED_FIELDS, threshold)
-    return pairs.where(f"probe.{id_column} < target.{id_column}")
+    blocked = in_blocks(indexed.withColumn("_order", F.col(id_column)), block_key("country_key", "city_key"))
+    return similarity_join(blocked, blocked, COMPARED_FIELDS, threshold)
 
 
 def near_duplicate_sites(master: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:

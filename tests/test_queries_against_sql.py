@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from sitelink.operators.similarity import join
 from sitelink.queries.catalog import QUERIES
 from sitelink.schemas import SOURCES
 from sitelink.sources.tables import SCHEMAS
@@ -47,7 +48,8 @@ def data_dir(data_root, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, started a few at a time: on small tables one alone leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    items = (item for item in request.session.items if item.originalname == "test_query_equals_its_sql")
+    selected = [item.callspec.params["name"] for item in items]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda query: query(spark, str(data_dir)).toArrow(), QUERIES[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
@@ -59,3 +61,9 @@ def test_query_equals_its_sql(results, data_dir, name):
     assert found.column_names == expected.column_names
     assert expected.num_rows > 0
     assert rows_of(found) == rows_of(expected)
+
+
+@pytest.mark.parametrize("name", ["match_documents", "near_duplicate_sites", "unmatched_record_reasons"])
+def test_the_routes_for_large_cities_give_the_same_rows(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(join, "DEFAULT_LIMITS", join.Limits(scan=3, two_passes=5, shard=10, witnesses=4, idle=0))
+    assert rows_of(QUERIES[name](spark, str(data_dir))) == rows_of(run_sql(statement_of(name), data_dir))
