@@ -7,19 +7,23 @@ import inspect
 import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelink.plans import build, ingest, publish, refresh
+from sitelink.plans.appending import latest_rows
+from sitelink.queries import marts
 from sitelink.queries.catalog import QUERIES
-from sitelink.schemas import SOURCES
+from sitelink.schemas import DOCUMENTS, SOURCES
 from sitelink.session import build_session
 from sitelink.sources.csv_exports import parse_csv_files
-from sitelink.sources.database import Database
+from sitelink.sources.database import CONNECTIONS, Database
 from sitelink.sources.folders import csv_files, csv_lines, workbook_files
+from sitelink.sources.tables import stream_table
 from sitelink.sources.warehouse import MissingTable, Warehouse
-from sitelink.streaming import workbooks
+from sitelink.streaming import documents, fast_path, workbooks
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -52,6 +56,19 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return workbooks.read_file_log(warehouse)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Between daily runs, alert on arriving reports and keep the sites' statuses current."""
+    warehouse = Warehouse(spark, args.root)
+    fast_path.follow_changes(stream_table(spark, args.data, DOCUMENTS.change_table), warehouse, args.every)
+    return documents.read_site_status(warehouse)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite a log that a stream has appended many small parts to, such as the alerts, as one."""
+    with Warehouse(spark, args.root).update() as update:
+        return update.replace(args.table, update.read(args.table)).selectExpr("count(*) AS row_count")
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build all nine tables from the stored raw tables, and publish the marts that pass their checks."""
     warehouse = Warehouse(spark, args.root)
@@ -61,7 +78,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the published marts into a relational database, and compare what is read back."""
-    warehouse, database = Warehouse(spark, args.root), Database(spark, args.url)
+    lines = args.properties.read_text().splitlines() if args.properties else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    warehouse, database = Warehouse(spark, args.root), Database(spark, args.url, properties, args.connections)
     marts = {name: warehouse.read(build.published_name(name)) for name in build.LAYERS["marts"]}
     database.replace_all(marts)
     return publish.verify_database(database, marts)
@@ -69,15 +88,22 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL on the stored tables; published/site_compliance is the view published_site_compliance."""
-    Warehouse(spark, args.root).register_views()
+    warehouse = Warehouse(spark, args.root)
+    for name, table in warehouse.tables().items():
+        latest_rows(warehouse.scan(table)).createOrReplaceTempView(name.replace("/", "_"))
     return spark.sql(args.statement)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet tables."""
+    """Run a ready-made query on a folder of Parquet tables, or ask a consumer's question of the published marts."""
     query = QUERIES[args.name]
-    stores_tables = "root" in inspect.signature(query).parameters
-    return query(spark, args.data, **({"root": args.root} if stores_tables else {}))
+    accepted = inspect.signature(query).parameters
+    if args.pattern is not None and "pattern" not in accepted:
+        raise SystemExit(f"sitelink: {args.name} takes no pattern")
+    if args.data is None and not (args.root and query in marts.QUESTIONS):
+        raise SystemExit(f"sitelink: {args.name} needs --data")
+    options = {"root": args.root if "root" in accepted else None, "pattern": args.pattern}
+    return query(spark, args.data, **{name: value for name, value in options.items() if value is not None})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,11 +131,19 @@ def _parser() -> argparse.ArgumentParser:
     load_csv.add_argument("--large", action="store_true", help="split each file over many tasks")
     command("watch", _watch, reads_exports=True).add_argument("--every", help="keep looking, as in '1 minute'")
     command("build", _build, is_dated=True)
-    command("publish", _publish).add_argument("--url", required=True, help="the database's JDBC address")
+    follow = command("follow", _follow)
+    follow.add_argument("--data", required=True, help=f"the folder that holds {DOCUMENTS.change_table}.parquet")
+    follow.add_argument("--every", help="keep looking, as in '1 minute'")
+    command("compact", _compact).add_argument("table")
+    database = command("publish", _publish)
+    database.add_argument("--url", required=True, help="the database's JDBC address")
+    database.add_argument("--properties", type=Path, help="a file of name=value lines, such as user and password")
+    database.add_argument("--connections", type=int, default=CONNECTIONS, help="how many to open for each table")
     command("sql", _sql).add_argument("statement")
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--data", required=True, help="the folder of Parquet tables")
+    query.add_argument("--data", help="the folder of Parquet tables")
+    query.add_argument("--pattern", help="the LIKE pattern of search_activity")
     return parser
 
 

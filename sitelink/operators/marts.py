@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelink.functions.compliance import NON_COMPLIANT, compliance_status, document_recency, is_ncr
 from sitelink.operators.linkage import MATCH_COLUMNS, SITE_COLUMNS, matched
-from sitelink.operators.ranking import with_rank
-from sitelink.operators.relational import union_all
+from sitelink.operators.relational import join_null_safe, union_all
 from sitelink.records import AUDIT, DOCUMENT, RecordKind
 
 # The ``source`` of the feed row that stands in for a site without any record.
@@ -132,13 +131,18 @@ def coverage_gaps(sites: DataFrame) -> DataFrame:
 
 
 def search_activity(feed: DataFrame, pattern: str) -> DataFrame:
-    """The rows whose ``site_name`` fits a LIKE pattern in any case."""
-    return feed.where(F.col("site_name").ilike(pattern))
+    """The rows whose ``site_name`` fits a LIKE pattern in any case. Only % and _ are special."""
+    return feed.where(F.col("site_name").ilike(pattern.replace("\\", "\\\\")))
 
 
 def activity_timeline(feed: DataFrame) -> DataFrame:
     """Feed rows newest first, undated ones leading, with their ``sort_position``."""
-    return with_rank(feed, {"activity_date": F.desc_nulls_first}, "sort_position")
+    # The window is over one row per day, which a constant key says without Spark's warning.
+    newest_first = Window.partitionBy(F.isnull("count")).orderBy(F.desc_nulls_first("activity_date"))
+    position = F.sum("count").over(newest_first) - F.col("count") + 1
+    days = feed.groupBy("activity_date").count().select("activity_date", position.alias("sort_position"))
+    ranked = join_null_safe(feed, F.broadcast(days), ["activity_date"])
+    return ranked.orderBy("sort_position", "site_id", "reference_id").select("sort_position", *feed.columns)
 
 
 def public_contract(mart: DataFrame) -> DataFrame:

@@ -6,11 +6,30 @@ from datetime import timedelta
 import pytest
 
 from sitelink.cli import main
+from sitelink.operators.marts import search_activity
 from sitelink.plans import build, ingest, refresh
+from sitelink.plans.snapshot import Snapshot
+from sitelink.queries import marts
+from sitelink.records import DOCUMENT
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
 from sitelink.sources.warehouse import Warehouse
-from tests.support.example import ALDER, DOGWOOD, ROWS, TODAY, audit, document
-from tests.support.frames import assert_rows
+from sitelink.streaming.alerts import read_alerts
+from sitelink.streaming.documents import read_site_status
+from tests.support.example import (
+    ALDER,
+    DOGWOOD,
+    QUINCE,
+    ROWS,
+    TODAY,
+    audit,
+    change,
+    deliver,
+    document,
+    frame,
+    site,
+    site_id,
+)
+from tests.support.frames import assert_rows, rows_of
 from tests.support.workbooks import export, write_exports, xlsx
 
 TOMORROW = TODAY + timedelta(days=1)
@@ -57,6 +76,47 @@ def test_a_good_day_is_published_for_sql_readers(folder, warehouse, capsys):
     assert [row["_source_file"] for row in raw] == [f"{TODAY}/{source.name}/export.xlsx" for source in ROWS]
 
 
+def test_consumer_questions_read_one_published_mart_and_nothing_else(spark, folder, warehouse, capsys):
+    root = str(folder / "root")
+    answers = [
+        (marts.non_compliant_sites(spark, None, root), "site_compliance", [2, 6]),
+        (marts.coverage_gaps(spark, None, root), "site_compliance", [9]),
+        (marts.search_activity(spark, None, "%ALDER%", root), "activity_feed", [1, 1]),
+    ]
+    for answer, mart, numbers in answers:
+        assert set(answer.inputFiles()) == set(warehouse.read(build.published_name(mart)).inputFiles())
+        assert_rows(answer.select("site_id"), zip(map(site_id, numbers)))
+    assert main(["query", "search_activity", "--root", root, "--pattern", "d_gwood%"]) == 0
+    assert capsys.readouterr().out.count("|Dogwood Logistics BV|") == 3
+    assert main(["query", "coverage_gaps", "--root", str(folder / "unpublished")]) == 1
+
+
+def test_a_backslash_in_a_pattern_is_ordinary_text(spark):
+    feed = spark.createDataFrame([("A\\B",), ("AB",), ("ends\\",)], "site_name string")
+    assert_rows(search_activity(feed, "%a\\b%"), [("A\\B",)])
+    assert_rows(search_activity(feed, "%\\"), [("ends\\",)])
+
+
+def test_each_daily_run_corrects_the_fast_path(spark, folder, warehouse):
+    follow = ["follow", "--root", str(folder / "root"), "--data", str(folder)]
+    reports = [document("C20", "GMPNC", *QUINCE, "2024-12-30"), document("C21", "GMPNC", *DOGWOOD, "2024-12-31")]
+    deliver(folder, DOCUMENTS, [change(1, 30, reports[0])])
+    assert main(follow) == 0
+
+    next_day = WITH_NEW_REPORT | {SITES: [*ROWS[SITES], site(30, *QUINCE)]}
+    write_exports(folder / "exports", TOMORROW, next_day)
+    assert run(folder, "refresh", TOMORROW) == 0
+    deliver(folder, DOCUMENTS, [change(2, 60, reports[1])])
+    assert main(follow) == 0
+
+    everything = next_day | {DOCUMENTS: next_day[DOCUMENTS] + reports}
+    afresh = Snapshot({source: frame(spark, source, rows) for source, rows in everything.items()})
+    statuses = read_site_status(warehouse)
+    assert rows_of(statuses) == rows_of(afresh.site_compliance(DOCUMENT).select(*statuses.columns))
+    assert statuses.where("compliance_status = 'non_compliant'").count() == 5
+    assert_rows(read_alerts(warehouse).select("certificate_number", "site_id"), [("C20", None), ("C21", site_id(7))])
+
+
 def test_a_failed_check_skips_its_dependants_and_publishes_nothing(folder, warehouse, capsys):
     write_exports(folder / "exports", TOMORROW, WITH_NEW_REPORT | {AUDITS: [*ROWS[AUDITS], audit("A1", *DOGWOOD)]})
     before = warehouse.tables()

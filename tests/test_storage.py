@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from sitelink.cli import main
 from sitelink.concurrency import together
+from sitelink.plans.appending import as_revision, latest_rows
 from sitelink.sources import scratch
-from sitelink.sources import warehouse as warehouse_module
 from sitelink.sources.database import private_database
 from sitelink.sources.tables import literal_table
 from sitelink.sources.warehouse import ConflictingUpdate, MissingTable, Warehouse
@@ -52,37 +53,32 @@ def test_a_part_replaces_only_its_namesake(warehouse, rows):
     assert warehouse.dates("layer/table") == [date(2025, 1, 1), date(2025, 1, 2)]
 
 
-def test_small_appended_parts_are_joined_without_losing_a_row(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "PARTS_BETWEEN_JOININGS", 3)
+def test_small_appended_parts_are_joined_without_losing_a_row(warehouse, rows):
     for value in range(6):
         with warehouse.update() as update:
             update.append("layer/table", rows(a=value // 2))
-    assert len(warehouse.tables()["layer/table"].parts) == 2
+    assert main(["compact", "layer/table", "--root", warehouse.folder.path]) == 0
+    assert len(warehouse.tables()["layer/table"].parts) == 1
     assert_rows(warehouse.read("layer/table"), [("a", value // 2) for value in range(6)])
 
 
-def test_merges_leave_the_table_unwritten_until_they_have_grown(warehouse, rows, monkeypatch):
-    def merge(**values):
+def test_revisions_supersede_rows_without_rewriting_any(warehouse, rows, capsys):
+    warehouse.replace("layer/table", as_revision(rows(a=1, b=1), ["key"]))
+    for revised in (rows(b=2, c=2), rows(c=3)):
+        before = warehouse.tables()["layer/table"].parts
         with warehouse.update() as update:
-            update.merge("layer/table", rows(**values), ["key"])
-        return warehouse.tables()["layer/table"]
-
-    first = merge(a=1, b=1)
-    merge(b=2, c=2)
-    assert merge(c=3).parts == first.parts
-    assert_rows(warehouse.read("layer/table"), [("a", 1), ("b", 2), ("c", 3)])
-    still_at_one = warehouse.update().read("layer/table", matching=rows(any=1).select("value"))
-    assert_rows(still_at_one, [("a", 1)])
-
-    monkeypatch.setattr(warehouse_module, "COMPACTION_BYTES", 0)
-    assert merge(a=4).merged is None
-    assert_rows(warehouse.read("layer/table"), [("a", 4), ("b", 2), ("c", 3)])
+            update.append("layer/table", as_revision(revised, ["key"], update))
+        assert before.items() < warehouse.tables()["layer/table"].parts.items()
+    assert warehouse.read("layer/table").count() == 5
+    assert_rows(latest_rows(warehouse.read("layer/table")), [("a", 1), ("b", 2), ("c", 3)])
+    assert main(["sql", "--root", warehouse.folder.path, "SELECT sum(value) AS n FROM layer_table"]) == 0
+    assert "|6  |" in capsys.readouterr().out
 
 
 def test_an_update_built_on_an_outdated_table_is_refused(warehouse, rows):
     warehouse.replace("layer/table", rows(a=1))
     slow = warehouse.update()
-    slow.merge("layer/table", rows(b=2), ["key"])
+    slow.append("layer/table", slow.read("layer/table"))
     warehouse.replace("layer/table", rows(c=3))
     with pytest.raises(ConflictingUpdate, match="layer/table"):
         slow.commit()
@@ -129,3 +125,15 @@ def test_database_tables_are_replaced_and_read_back_unchanged(spark, monkeypatch
         with pytest.raises(RuntimeError, match="2 rows instead of 1"):
             database.replace_all({"mart": literal_table(spark, values[:1], schema)})
         assert_rows(database.read("mart", "site_id"), values)
+
+
+def test_republishing_keeps_a_table_s_indexes_and_views(spark, rows):
+    with private_database(spark) as database:
+        database.replace_all({"mart": rows(a=1)})
+        with database._transaction() as connection:
+            connection.createStatement().execute('CREATE INDEX by_value ON mart ("value")')
+            connection.createStatement().execute("CREATE VIEW consumer AS SELECT * FROM mart")
+        database.replace_all({"mart": rows(b=2)})
+        assert_rows(database.read("consumer", "key"), [("b", 2)])
+        with database._transaction() as connection:
+            connection.createStatement().execute("DROP INDEX by_value")
