@@ -3,17 +3,23 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sitelink.learning import links
-from sitelink.learning.features import with_traits
+from sitelink.learning.features import traits, with_traits
 from sitelink.learning.model import MatchModel
+from sitelink.operators.linkage import SPELLING, exact_misses, search_block, site_blocks
+from sitelink.operators.similarity.join import in_blocks
 from sitelink.plans.snapshot import Snapshot
 from sitelink.queries import learning, learning_sql, matching, matching_sql, staging
+from sitelink.records import Place
 from sitelink.reports.profiles import source_profile
 from sitelink.schemas import AUDITS, SITES, SOURCES
+from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import read_table
 from sitelink.sources.warehouse import Warehouse
-from tests.support.example import audit, frame, raw_tables, site, site_id
+from tests.support.brute_force import similarity
+from tests.support.example import DOGWOOD, audit, frame, raw_tables, site, site_id
 from tests.support.frames import rows_of, run_sql
 
 
@@ -84,12 +90,33 @@ def test_no_verdicts_or_only_one_kind_still_give_a_model(spark, data_root, verdi
 def test_clear_links_stand_and_close_calls_go_to_review(spark, trained):
     twins = [site(number, "Juniper Steriles Ltd", f"{number} Quay Street", "Cork", "Ireland") for number in (40, 50)]
     odd = [audit("either", "Juniper Steriles Ltd", "Quay Street", "Cork", "Ireland"), audit(None, *[None] * 4)]
-    snapshot = Snapshot(raw_tables(spark, {SITES: twins, AUDITS: odd}), links.CANDIDATE_THRESHOLD)
+    annotated = f"{DOGWOOD[0]} " + " ".join(f"remark{number}x" for number in range(60))
+    assert similarity(annotated, DOGWOOD[0]) < 0.2
+    odd.append(audit("annotated", annotated, *DOGWOOD[1:]))
+    snapshot = Snapshot(raw_tables(spark, {SITES: twins, AUDITS: odd}))
     linked = links.learned_links(snapshot.all_records(), snapshot.linker, trained[0]).collect()
 
     decisions = {row.reference_id: (row.decision, row.site_id) for row in linked}
-    assert len(linked) == 19
+    assert len(linked) == 20
+    assert decisions["annotated"] == ("linked", site_id(7))
     assert decisions["C1"] == decisions["C2"] == ("linked", site_id(1))
     assert decisions["C4"] == ("linked", site_id(6))
     assert decisions["either"] == ("review", site_id(40))
     assert decisions["C5"] == decisions[None] == ("unlinked", None)
+
+
+def test_the_stored_links_hold_nearly_all_that_the_model_would_accept_in_a_block(spark, data_root, tmp_path):
+    data_dir, warehouse = str(data_root / "sf0.01"), Warehouse(spark, str(tmp_path))
+    linked = learning.learned_record_links(spark, data_dir, str(tmp_path))
+    doubtful = rows_of(warehouse.read("review/doubtful_links"))
+    assert doubtful and doubtful == rows_of(linked.where("decision = 'review'"))
+
+    snapshot, described = Snapshot.read(spark, data_dir), traits(Place(*SPELLING))
+    assert linked.count() == snapshot.all_records().count()
+    records = exact_misses(snapshot.all_records(), snapshot.linker.sites).withColumn("record", described)
+    sites = in_blocks(snapshot.linker.sites, *site_blocks()).select("_block", described.alias("site"))
+    pairs = in_blocks(materialize(records, "records"), search_block()).join(materialize(sites, "sites"), "_block")
+    best = MatchModel.load(warehouse).score(pairs).groupBy("source", "reference_id").agg(F.max("match_probability"))
+    acceptable = {row[:2] for row in best.collect() if row[2] >= links.REVIEW_FROM}
+    found = {row[:2] for row in linked.where("site_id IS NOT NULL").collect()}
+    assert len(acceptable & found) >= 0.995 * len(acceptable) > 500
