@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelink.concurrency import for_each
+from sitelink.concurrency import for_each, together
 from sitelink.operators import linkage, marts
 from sitelink.operators.linkage import MASTER_PLACE, MATCH_THRESHOLD, SPELLING, Linker
 from sitelink.operators.master import site_master
@@ -53,6 +53,10 @@ class Snapshot:
             for kind in RECORD_KINDS
         )
 
+    def stored_records(self) -> DataFrame:
+        """The same, staged once, for questions that search for the spellings and then come back to the records."""
+        return self.linker.prepare(self.all_records())
+
     def decisions(self) -> DataFrame:
         """Each spelling with its numbers of documents and audits, its site, if any, and unrounded scores."""
         return self.linker.decide(linkage.count_spellings(self.all_records()))
@@ -62,10 +66,10 @@ class Snapshot:
         return self.linker.decide(marts.summarize_activity({kind: self.records(kind) for kind in kinds}, SPELLING))
 
     def match_tables(self, *kinds: RecordKind) -> dict[RecordKind, DataFrame]:
-        return self.linker.match_tables({kind: self.staged(kind) for kind in kinds})
+        return self.linker.match_tables(self._stage_once(*kinds))
 
     def match_table(self, kind: RecordKind) -> DataFrame:
-        return self.linker.match_table(self.staged(kind), kind)
+        return self.match_tables(kind)[kind]
 
     def site_compliance(self, *kinds: RecordKind) -> DataFrame:
         """The site dimension. Records are summed up before they are linked, so none is ever joined."""
@@ -88,9 +92,20 @@ class Snapshot:
             **marts.facts_and_feed(sites, matches),
         }
 
+    def _stage_once(self, *kinds: RecordKind) -> dict[RecordKind, DataFrame]:
+        """Store the columns that a match table needs, which are read for the search and again for its result."""
+
+        def store(kind: RecordKind) -> DataFrame:
+            place = kind.staged_place
+            needed = [*kind.facts, *place, f"{place.name}_normalized", f"{place.address}_normalized"]
+            return materialize(self.staged(kind).select(*needed), "staged")
+
+        jobs = [partial(store, kind) for kind in kinds]
+        return dict(zip(kinds, together(self.raw[SITES].sparkSession, *jobs, self.linker.build_index), strict=False))
+
     def _sites_and_matches(self) -> tuple[DataFrame, dict[RecordKind, DataFrame]]:
         """The site dimension and both match tables, from one search."""
-        records = {kind: self.records(kind) for kind in RECORD_KINDS}
+        records = {kind: linkage.linkable(rows, kind) for kind, rows in self._stage_once(*RECORD_KINDS).items()}
         links = self.linker.links_of(marts.summarize_activity(records, SPELLING))
         sites = materialize(marts.attach_summaries(self.linker.master, links), "sites")
         return sites, {

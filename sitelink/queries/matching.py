@@ -60,7 +60,7 @@ def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best sites of each fuzzily matched record, which reveal ties and close calls."""
     snapshot = Snapshot.read(spark, data_dir)
-    return matching.match_candidates(snapshot.all_records(), snapshot.linker)
+    return matching.match_candidates(snapshot.stored_records(), snapshot.linker)
 
 
 def match_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where matching gave up on each unmatched document and audit."""
     snapshot = Snapshot.read(spark, data_dir)
-    return matching.unmatched_record_reasons(snapshot.all_records(), snapshot.linker)
+    return matching.unmatched_record_reasons(snapshot.stored_records(), snapshot.linker)
 
 
 def approx_unblocked_matches(spark: SparkSession, data_dir: str) -> DataFrame:

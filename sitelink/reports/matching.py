@@ -41,6 +41,8 @@ from sitelink.records import AUDIT, DOCUMENT, RecordKind
 from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import literal_table
 
+CANDIDATE_SHARDS = 32
+
 # The order in which decisions are checked by hand; descending types put reports before certificates.
 REVIEW_ORDER = {
     AUDIT: {"match_method": F.asc, "audit_id": F.asc_nulls_last},
@@ -90,11 +92,16 @@ def block_sizes(records: DataFrame, sites: DataFrame) -> DataFrame:
 def match_candidates(records: DataFrame, linker: Linker, shown: int = 3) -> DataFrame:
     """The best few sites of each fuzzily matched record, and how many passed the threshold in all."""
     misses = exact_misses(linker.prepare(distinct_spellings(records)), linker.sites)
-    passing = materialize(linker.candidates(misses), "candidates")
-    rank = F.row_number().over(Window.partitionBy(*SPELLING).orderBy(*best_first()))
-    best = passing.withColumn("candidate_rank", rank).where(f"candidate_rank <= {shown}")
-    totals = passing.groupBy(*SPELLING).agg(F.count("*").alias("passing_candidates"))
-    return join_null_safe(records, materialize(join_null_safe(best, totals, SPELLING), "best"), SPELLING).select(
+    # A vague spelling may pass with much of its block, so its pairs are cut down in shards first.
+    shard = F.pmod(F.xxhash64("site_id"), CANDIDATE_SHARDS)
+    best = linker.candidates(misses).withColumn("shard", shard)
+    best = best.selectExpr("*", "1 AS passing_candidates", "1 AS candidate_rank")
+    for group in (Window.partitionBy(*SPELLING, "shard"), Window.partitionBy(*SPELLING)):
+        total = F.sum(F.expr("if(candidate_rank = 1, passing_candidates, 0)")).over(group)
+        rank = F.row_number().over(group.orderBy(*best_first()))
+        best = best.withColumns({"passing_candidates": total, "candidate_rank": rank})
+        best = best.where(f"candidate_rank <= {shown}")
+    return join_null_safe(records, materialize(best, "best"), SPELLING).select(
         "source", "reference_id", "candidate_rank", "site_id", "name_score", "address_score", "passing_candidates"
     )
 

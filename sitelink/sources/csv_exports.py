@@ -42,8 +42,9 @@ def with_quoting(lines: DataFrame) -> DataFrame:
     followed = materialize(_follow_quotes(each, in_chunk), "csv-lines")
     chunks = followed.groupBy("file_name", "chunk").agg(*(F.max_by(name, "place").alias(name) for name in ends))
     entered = F.lag("if_plain", default=False).over(in_file).alias("chunk_is_quoted")
+    beginnings = _follow_quotes(chunks, in_file).select("file_name", "chunk", entered)
     quoting = (
-        join_back(followed, _follow_quotes(chunks, in_file).select("file_name", "chunk", entered), ["file_name", "chunk"])
+        join_back(followed, beginnings, ["file_name", "chunk"])
         .withColumn("ends_quoted", F.expr("if(chunk_is_quoted, if_quoted, if_plain)"))
         .withColumn("begins_quoted", F.coalesce(F.lag("ends_quoted").over(in_chunk), "chunk_is_quoted"))
         .withColumn("record_in_chunk", F.count_if(~F.col("begins_quoted")).over(in_chunk))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitelink.cli import main
+from sitelink.operators.sheets import detect_header
 from sitelink.plans import build, refresh
 from sitelink.queries import builds, checks_sql, ingestion, marts_sql, matching_sql, staging_sql, streams
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES, SOURCES
@@ -121,3 +122,23 @@ def test_each_day_is_built_behind_its_checks_and_the_last_good_one_stands(spark,
     assert published and {row[2] for row in log} == {"built", "failed", "skipped"}
     assert_rows(builds.daily_refresh(spark, data_dir, str(tmp_path)), published)
     assert_rows(Warehouse(spark, str(tmp_path)).read(refresh.TABLE_LOG), log)
+    assert_rows(builds.gated_build(spark, data_dir), log)
+
+
+def test_files_without_a_header_are_stored_by_name(spark, data_root, tmp_path):
+    rows = pq.read_table(data_root / "sf0.1" / "export_sheet_rows.parquet").to_pylist()
+    first_cells = ((row["file_name"], row["cells"][0] or "") for row in rows if row["row_no"] <= 15 and row["cells"])
+    with_header = {name for name, cell in first_cells if cell.strip() == "Certificate Number"}
+    expected = {row["file_name"] for row in rows} - with_header
+    ingestion.detect_header(spark, str(data_root / "sf0.1"), str(tmp_path))
+    assert expected
+    assert_rows(Warehouse(spark, str(tmp_path)).read("rejects/files_without_header"), zip(expected))
+
+
+def test_binary_workbooks_hold_the_records_that_their_titles_declare(spark, data_root, tmp_path):
+    rows = ingestion.read_legacy_workbooks(spark, str(data_root / "sf0.1"), str(tmp_path))
+    headers = detect_header(rows, DOCUMENTS).collect()
+    refused = Warehouse(spark, str(tmp_path)).read("rejects/unreadable_legacy_files").collect()
+    names = pq.read_table(data_root / "sf0.1" / "legacy_workbooks.parquet")["file_name"].to_pylist()
+    assert sorted(row.file_name for row in headers + refused) == sorted(names)
+    assert refused and sum(bool(row.is_complete) for row in headers) > 0.9 * len(names)
