@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ class Detector:
     is_valid: Callable[[Column], Column] = F.isnotnull
     # The one spelling under which all mentions of an entity are counted.
     canonical: Callable[[Column], Column] = F.lower
+    # Characters of which every match holds one. Looking for them is far cheaper than running the pattern.
+    triggers: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -44,11 +47,12 @@ def _is_phone_number(value: Column) -> Column:
 
 # Possessive loops keep long runs off the JVM's stack, and the look-behinds keep a search that has
 # failed at the start of a run from being repeated at each of its characters. Neither changes a match.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 DETECTORS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    Detector("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip_address),
-    Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number, _digits),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number, _digits),
+    Detector("email", _EMAIL, triggers="@"),
+    Detector("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip_address, triggers=string.digits),
+    Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number, _digits, triggers=string.digits),
+    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number, _digits, triggers="+"),
 )
 
 
@@ -68,6 +72,8 @@ def find_matches(text: Column, detector: Detector) -> Column:
         return F.exists(found, lambda match: detector.is_valid(match))
 
     matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
+    if detector.triggers:
+        matches = F.when(F.exists(F.lit(list(detector.triggers)), lambda trigger: text.contains(trigger)), matches)
     return let(matches, lambda found: F.when(any_valid(found), located(found)).otherwise(F.array()))
 
 
