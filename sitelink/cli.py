@@ -65,7 +65,10 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite a log that a stream has appended many small parts to, such as the alerts, as one."""
-    with Warehouse(spark, args.root).update() as update:
+    warehouse = Warehouse(spark, args.root)
+    if warehouse.dates(args.table):
+        raise SystemExit(f"sitelink: the parts of {args.table} are days, which must stay apart")
+    with warehouse.update() as update:
         return update.replace(args.table, update.read(args.table)).selectExpr("count(*) AS row_count")
 
 

@@ -8,6 +8,7 @@ once per distinct spelling. A site that holds a third of all records is searched
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +131,10 @@ class Linker:
         self.build_index()
         return self._index
 
+    @cached_property
+    def site_count(self) -> int:
+        return self.sites.count()
+
     @property
     def master(self) -> DataFrame:
         """The master, read back instead of derived again."""

@@ -4,17 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelink.operators.checks import check_duplicate_links, count_duplicate_links
-from sitelink.operators.linkage import Linker
+from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
 from sitelink.operators.master import site_master
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join, similarity_semi_join
 from sitelink.operators.similarity.minhash import minhash_join
 from sitelink.plans import appending
+from sitelink.plans.incremental import linker_for_batch
+from sitelink.records import DOCUMENT
 from sitelink.schemas import DOCUMENTS, SITES
 from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import literal_table, stream_table
 from sitelink.sources.warehouse import Warehouse
 from sitelink.streaming import alerts, documents, promptness
-from tests.support.example import ALDER, BIRCH, change, deliver, document, frame
+from tests.support.example import ALDER, BIRCH, change, deliver, document, frame, site_id
 from tests.support.events import recorded
 from tests.support.frames import assert_rows
 
@@ -79,6 +81,17 @@ def test_a_batch_costs_the_same_against_a_hundred_times_the_history(session, tmp
     assert large["read"] <= 2 * small["read"] < 5_000
 
 
+def test_a_small_batch_is_linked_without_shuffling_the_master(session, tmp_path):
+    elsewhere = session.range(5_000).selectExpr(*(f"string(id) AS {name}" for name in ("site_id", *MASTER_PLACE)))
+    linker = Linker(site_master(frame(session, SITES)).unionByName(elsewhere, allowMissingColumns=True))
+    places = [(*BIRCH[:2], "Bonn", None), ("Birch Labs", *BIRCH[1:]), ("Birch Labs", BIRCH[1], None, BIRCH[3])]
+    batch = literal_table(session, places, ", ".join(f"{name} string" for name in DOCUMENT.own_place))
+    records = linker.prepare(with_spelling(batch, DOCUMENT.own_place))
+    with recorded(session, tmp_path / "log") as work:
+        assert_rows(linker_for_batch(linker, records).link_records(records).select("site_id"), [(site_id(2),)] * 3)
+    assert work.rows()["shuffled"] < 200
+
+
 @pytest.mark.parametrize("keys_in_a_filter", [0, 200])
 def test_few_and_many_keys_are_looked_up_alike(session, monkeypatch, keys_in_a_filter):
     monkeypatch.setattr(appending, "KEYS_IN_A_FILTER", keys_in_a_filter)

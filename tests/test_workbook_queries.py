@@ -141,4 +141,6 @@ def test_binary_workbooks_hold_the_records_that_their_titles_declare(spark, data
     refused = Warehouse(spark, str(tmp_path)).read("rejects/unreadable_legacy_files").collect()
     names = pq.read_table(data_root / "sf0.1" / "legacy_workbooks.parquet")["file_name"].to_pylist()
     assert sorted(row.file_name for row in headers + refused) == sorted(names)
-    assert refused and sum(bool(row.is_complete) for row in headers) > 0.9 * len(names)
+    # Some sample files declare no total, and a few a wrong one.
+    agrees = [row.is_complete for row in headers if row.declared_rows is not None]
+    assert refused and sum(agrees) > 0.95 * len(agrees) > 200
