@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns of ``documents``.
-Null and empty texts leave in the first stage; run alone, the others treat them as their operators say.
+Other columns are ignored, texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -21,31 +21,40 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those of which no language has half; fill in a missing ``lang``."""
+    """Drop texts without letters and those of which no language has half; fill in a missing ``lang``.
+
+    Null and empty texts go. Repeated rows stay, and so do rows with other nulls.
+    """
     judged = identify_language(docs.select(COLUMNS), standard_language_model(docs))
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of texts that are linked by five-word shingles at a similarity of 0.8."""
+    """Keep the lowest id of each group of texts that are linked by five-word shingles at a similarity of 0.8.
+
+    Of rows that share an id, one stays. Rows without an id and texts without words are nobody's copy.
+    """
     return JaccardJoin(width=5, threshold=0.8).deduplicate(docs.select(COLUMNS))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them. Every document stays."""
+    """Mask identifiers and the terms that reveal them. Every row stays, and a null text stays null."""
     text = F.col("sanitized_text")
     sanitized = sanitize(docs.select(COLUMNS)).withColumns({"text": text, "n_chars": F.length(text).cast("long")})
     return sanitized.select(COLUMNS)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order. Those of a scarce source repeat, and some of an abundant one are left out."""
+    """The documents in training order. Those of a scarce source repeat, and some of an abundant one are left out.
+
+    Null is a source like any other. Repeated rows count once, and texts without words are never taken.
+    """
     return standard_mix(docs).apply_to(docs.select(COLUMNS))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place in a training sequence of each piece of each row."""
+    """The place in a training sequence of each piece of each row, repeated or not. A null text is one end token."""
     return packing_manifest(docs)
 
 
