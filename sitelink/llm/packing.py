@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,24 +47,27 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` at which best-fit decreasing places each piece.
 
-    Pieces are dealt evenly into shards, whatever their keys, so each shard sees the same mix of
-    lengths and wastes about one sequence. Spark sorts a shard and streams it through the packer,
+    Each task deals its pieces out to the shards in order of length, whatever their keys, so all
+    shards get nearly the same mix of lengths. Spark sorts a shard and streams it through the packer,
     which holds only its open sequences. Pieces of equal ``length`` go in order of ``doc_id`` and
     ``piece``; repeated rows are packed once each. A length outside 1 to ``capacity`` is an error.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
-    stored = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    dealing = {"number": F.monotonically_increasing_id(), "first_shard": F.hash(F.spark_partition_id())}
+    stored = materialize(rows.sortWithinPartitions("length").withColumns(dealing), "pieces")
     shards = max(1, -(-stored.count() // pieces_per_shard))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, shard = BestFit(capacity), TaskContext.get().partitionId()
+        packer = BestFit(capacity)
         for batch in batches:
             places = np.array([packer.place(length) for length in batch["length"].to_pylist()], np.int64)
             sequences, offsets = places.reshape(-1, 2).T
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences * shards + shard, "offset": offsets})
+            sequence_ids = sequences * shards + batch["shard"].to_numpy()
+            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     return (
-        stored.repartitionById(shards, F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
+        stored.withColumn("shard", F.expr(f"int(pmod(first_shard + number, {shards}))"))
+        .repartitionById(shards, "shard")
         .sortWithinPartitions(F.desc("length"), "row.doc_id", "row.piece", "number")
         .mapInArrow(place, StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
         .select("row.*", "sequence_id", "offset")
