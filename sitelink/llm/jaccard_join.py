@@ -98,6 +98,7 @@ class JaccardJoin:
     def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Each row's signatures by size class; the copies with their originals; the sets to search, in blocks."""
         width, rule = self.width, Jaccard.at_least(self.threshold)
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
 
         @F.arrow_udf(_PROBES)
         def probes_of(texts: pa.Array) -> pa.Array:
@@ -113,7 +114,7 @@ class JaccardJoin:
         linkable = probes.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = _copies(linkable)
         members = self._in_blocks(_neighbourhoods(linkable.join(broadcast_if_small(copies), "probe", "anti")))
-        sets = docs.select("doc_id", "text").join(broadcast_if_small(members), "doc_id")
+        sets = docs.join(broadcast_if_small(members), "doc_id")
         sets = sets.withColumns({"shingles": set_of("text"), "set_no": F.monotonically_increasing_id()}).drop("text")
         return probes, copies.select("doc_id", "original").distinct(), materialize(sets, "sets")
 

@@ -84,7 +84,8 @@ def mix_sources(
     sized = docs.select(_document_key(), "doc_id", "source", F.size(words("text")).cast("long").alias("size"))
     sized = materialize(sized.distinct(), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
-    sources = _with_targets(materialize(weigh(materialize(sources, "sources")), "weights"), share, max_epochs)
+    sources = weigh(materialize(sources, "sources")).fillna({"weight": 0})
+    sources = _with_targets(materialize(sources, "weights"), share, max_epochs)
     sources = sources.withColumn("quota", F.round("target").cast("long"))
     sources = sources.withColumn("n_blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
     sources = materialize(_summed_in_order(sources, {"first_point": F.col("n_blocks")}), "quotas")
