@@ -28,9 +28,9 @@ class LanguageModel:
         """Average the probabilities of a text's windows, each weighted by the bytes of its letters."""
         shares = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network:
-            lettered = pc.if_else(pc.match_substring_regex(texts, _LETTER), texts, None)
-            windows, owners = cut_windows(*text_bytes(lettered))
-            letters = np.count_nonzero((windows - ord("a") < 26) | (windows >= 0x80), axis=1)
+            has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+            windows, owners = cut_windows(*text_bytes(texts))
+            letters = np.count_nonzero((windows - ord("a") < 26) | (windows >= 0x80), axis=1) * has_letter[owners]
             np.add.at(shares[:, 1:], owners, self.network.probabilities(windows) * letters[:, None])
             shares /= np.maximum(shares.sum(axis=1, keepdims=True), 0.5)
         names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
