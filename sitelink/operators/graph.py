@@ -12,6 +12,9 @@ RESOLVED = "resolved"
 DANGLING = "dangling"
 CYCLE = "cycle"
 
+# Links are far smaller than the rows that shuffle partitions are chosen for, and are stored in fewer files.
+LINKS_PER_FILE = 5_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the lowest node connected to it, its ``component``.
@@ -22,8 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("one", "other").where("one != other")
     links = materialize(links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low"), "edges")
+    files = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_FILE)
     while not _is_star_forest(links):
-        links = _small_star(_large_star(links))
+        for step in (_large_star, _small_star):
+            rewired = step(links, _lowest_neighbours(links).coalesce(files))
+            links = materialize(rewired.distinct().coalesce(files), "edges")
     return links.toDF("node", "component")
 
 
@@ -31,16 +37,16 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    handed_on = join_back(links, _lowest_neighbours(links), F.expr("low = node"), "left")
-    return materialize(handed_on.selectExpr("high", "coalesce(lowest, low) AS low").distinct(), "edges")
+    handed_on = join_back(links, lowest, F.expr("low = node"), "left")
+    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    tied = join_back(links, _lowest_neighbours(links), F.expr("high = node"))
-    return materialize(tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct(), "edges")
+    tied = join_back(links, lowest, F.expr("high = node"))
+    return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
