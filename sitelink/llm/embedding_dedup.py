@@ -8,7 +8,6 @@ bounding boxes are more than ε apart. Spark splits down to blocks, and a task g
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ _ROUNDING_MARGIN = 1e-6
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.98, n_axes: int = 8, block_rows: int = 1024
+    embeddings: DataFrame, threshold: float = 0.98, n_axes: int = 8, block_rows: int = 4096
 ) -> DataFrame:
     """Link vectors of the same ``label`` and length whose cosine, in double precision, reaches the threshold.
 
@@ -48,7 +47,7 @@ def near_duplicate_vectors(
         " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
     point = F.when(usable, F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "label", "embedding")) for seed in (0, 1))))
-    rows = embeddings.select("vec_id", "label", "embedding", point.alias("point"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", point.alias("point"))
     points = rows.where("point IS NOT NULL").groupBy("point").agg(
         F.min("vec_id").alias("id"),
         F.count_distinct("vec_id").alias("copies"),
@@ -58,12 +57,14 @@ def near_duplicate_vectors(
     points = materialize(points, "points")
 
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING_MARGIN
-    blocks = _grid_ordered_blocks(points, epsilon, n_axes, block_rows)
-    pairs = _close_block_pairs(blocks.drop("points"), epsilon, n_axes)
-    for side in ("one", "other"):
-        pairs = pairs.join(blocks.selectExpr("space", f"block AS {side}", f"points AS {side}s"), ["space", side])
-    pairs = pairs.repartition("space", "one", "other").selectExpr("one = other AS is_self", "ones", "others")
-    found = pairs.mapInArrow(partial(_join_blocks, threshold, epsilon), "id long, n_links long, linked_id long")
+    ordered = _in_grid_order(points, epsilon, n_axes).withColumn("block", F.expr(f"(place - 1) div {block_rows}"))
+    ordered = materialize(ordered, "ordered")
+    boxes = materialize(ordered.groupBy("space", "block").agg(*_box("location", "location", n_axes)), "boxes")
+    sides = F.explode(F.array_distinct(F.array("one", "other")))
+    pairs = _close_block_pairs(boxes, epsilon, n_axes).withColumn("block", sides)
+    found = ordered.join(pairs, ["space", "block"]).groupBy("space", "one", "other").applyInArrow(
+        lambda both: _join_blocks(both, threshold, epsilon), "id long, n_links long, linked_id long"
+    )
     found = materialize(found, "links")
 
     link_counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -79,8 +80,8 @@ def near_duplicate_vectors(
     )
 
 
-def _grid_ordered_blocks(points: DataFrame, epsilon: float, n_axes: int, block_rows: int) -> DataFrame:
-    """Consecutive ``points`` of each space's grid order, with the ``low`` and ``high`` corners of their box."""
+def _in_grid_order(points: DataFrame, epsilon: float, n_axes: int) -> DataFrame:
+    """The points with their ``location`` on the principal axes, and their ``place`` in their space's grid order."""
     axes = _principal_axes(points, n_axes)
 
     @F.arrow_udf("array<double>")
@@ -90,12 +91,7 @@ def _grid_ordered_blocks(points: DataFrame, epsilon: float, n_axes: int, block_r
 
     located = points.select("space", "id", "copies", "embedding", project("embedding").alias("location"))
     celled = located.withColumn("cell", F.transform("location", lambda x: F.floor(x / epsilon)))
-    ordered = with_row_number(celled, ["space"], {"cell": F.asc, "id": F.asc}, "place")
-    blocks = ordered.groupBy("space", F.expr(f"(place - 1) div {block_rows} AS block")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "id", "copies", "embedding", "location"))).alias("points"),
-        *_box("location", "location", n_axes),
-    )
-    return materialize(blocks, "blocks")
+    return with_row_number(celled, ["space"], {"cell": F.asc, "id": F.asc}, "place").drop("cell")
 
 
 def _principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
@@ -143,26 +139,23 @@ def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1)[:, None]
 
 
-def _join_blocks(threshold: float, epsilon: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_blocks(points: pa.Table, threshold: float, epsilon: float) -> pa.Table:
     """For each linked point of a pair of blocks: its links there, and one point that stands for all it reaches."""
-    for batch in batches:
-        for is_self, ones, others in zip(batch["is_self"].to_pylist(), batch["ones"], batch["others"]):
-            points = ones.values if is_self else pa.concat_arrays([ones.values, others.values])
-            ids, copies = points.field("id").to_numpy(), points.field("copies").to_numpy()
-            vectors = _unit_vectors(points.field("embedding"), len(points.field("embedding")[0]))
-            locations = points.field("location").flatten().to_numpy().reshape(len(ids), -1)
-            ranks = np.argsort(np.argsort(ids))
-            n_links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            whole = range(len(ones)), range(len(ids) - len(others), len(ids))
-            for one, other in close_intervals(locations, *whole, epsilon):
-                linked = vectors[one.start : one.stop] @ vectors[other.start : other.stop].T >= threshold
-                rows, columns = np.nonzero(np.triu(linked, 1) if one == other else linked)
-                rows, columns = rows + one.start, columns + other.start
-                np.add.at(n_links, rows, copies[columns])
-                np.add.at(n_links, columns, copies[rows])
-                merge_labels(labels, ranks[rows], ranks[columns])
-            found = {"id": ids, "n_links": n_links, "linked_id": np.sort(ids)[labels[ranks]]}
-            yield pa.record_batch({name: column[n_links > 0].astype(np.int64) for name, column in found.items()})
+    points = points.sort_by("place")
+    ids, copies, blocks = (points[name].to_numpy() for name in ("id", "copies", "block"))
+    vectors = _unit_vectors(points["embedding"].combine_chunks(), len(points["embedding"][0]))
+    locations = points["location"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    ranks = np.argsort(np.argsort(ids))
+    n_links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    whole = range(np.count_nonzero(blocks == blocks[0])), range(np.count_nonzero(blocks != blocks[-1]), len(ids))
+    for one, other in close_intervals(locations, *whole, epsilon):
+        linked = vectors[one.start : one.stop] @ vectors[other.start : other.stop].T >= threshold
+        rows, columns = np.nonzero(np.triu(linked, 1) if one == other else linked)
+        rows, columns = rows + one.start, columns + other.start
+        np.add.at(n_links, rows, copies[columns])
+        np.add.at(n_links, columns, copies[rows])
+        merge_labels(labels, ranks[rows], ranks[columns])
+    return pa.table({"id": ids, "n_links": n_links, "linked_id": np.sort(ids)[labels[ranks]]}).filter(n_links > 0)
 
 
 def close_intervals(locations: np.ndarray, one: range, other: range, epsilon: float) -> Iterator[tuple[range, range]]:
