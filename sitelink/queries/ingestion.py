@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitelink.operators import lineage, sheets
 from sitelink.operators.relational import union_all
-from sitelink.plans import ingest
+from sitelink.plans import change_feed, ingest
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES, SOURCES, Source
 from sitelink.sources.csv_exports import parse_csv_files
 from sitelink.sources.folders import csv_files, workbook_files
@@ -65,6 +65,19 @@ def load_raw_exports(spark: SparkSession, data_dir: str, root: str | None = None
     return ingest.replay_loads(read_table(spark, data_dir, "export_workbooks"), Warehouse(spark, root))
 
 
+def export_change_feed(
+    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Load each day's full exports in turn, and list the records that each load added, changed or removed.
+
+    The workbooks are those of the data folder's table, or else the files below ``folder``.
+    """
+    warehouse = Warehouse(spark, root)
+    files = workbook_files(spark, folder) if folder else read_table(spark, data_dir, "export_workbooks")
+    change_feed.load_with_changes(files, warehouse)
+    return change_feed.changed_records(warehouse)
+
+
 def detect_header(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each regulator export's header row, and its declared and actual records; stores the files without a header."""
     headers = materialize(sheets.detect_header(read_table(spark, data_dir, "export_sheet_rows"), DOCUMENTS), "headers")
