@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelink.plans import build, refresh
+from sitelink.operators.relational import union_all
+from sitelink.plans import build, refresh, serving
 from sitelink.queries.checks import TODAY
-from sitelink.sources.tables import read_raw_tables, read_table
+from sitelink.sources.tables import literal_table, read_raw_tables, read_table
 from sitelink.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def build_all_tables(spark: SparkSession, data_dir: str, root: str | None = None, today: date = TODAY) -> DataFrame:
     """Rebuild all staging, match and mart tables from the raw tables, and say which of them the checks release."""
@@ -29,3 +33,21 @@ def daily_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -
     warehouse = Warehouse(spark, root)
     refresh.replay(read_table(spark, data_dir, "export_workbooks"), warehouse)
     return refresh.published_sites(warehouse)
+
+
+def serve_published_marts(
+    spark: SparkSession, data_dir: str | None, root: str | None = None, pattern: str = "%steril%"
+) -> DataFrame:
+    """Answer the backend's three questions from the published marts, running the daily job first if there are none.
+
+    If no day can be published, it warns and returns no rows.
+    """
+    warehouse = Warehouse(spark, root)
+    if data_dir and build.published_name("site_compliance") not in warehouse:
+        refresh.replay(read_table(spark, data_dir, "export_workbooks"), warehouse)
+    try:
+        published = serving.PublishedRun.last(warehouse)
+    except serving.NothingPublished as nothing:
+        _log.warning("%s", nothing)
+        return literal_table(spark, [], serving.ANSWER_SCHEMA)
+    return union_all(published.answer(question, pattern) for question in serving.QUESTIONS)
