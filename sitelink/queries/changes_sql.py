@@ -1,5 +1,7 @@
 """The incremental queries as DuckDB SQL, each computed afresh from all its input."""
 
+from itertools import pairwise
+
 from sitelink.queries.expressions_sql import as_uuid, union_all, using
 from sitelink.queries.marts_sql import site_statuses
 from sitelink.queries.matching_sql import audit_matches, document_matches, linking
@@ -21,6 +23,15 @@ def _winning_documents(changes: str) -> str:
     """
 
 
+def _winning_audits(changes: str) -> str:
+    return f"""
+        SELECT DISTINCT ON (audit_id) *
+        FROM ({staged_audits("raw_audits", _NO_DELIVERY)} UNION ALL {staged_audits(changes, _DELIVERY)})
+        WHERE audit_id IS NOT NULL
+        ORDER BY delivered_at DESC NULLS LAST, change_id DESC, audit_date DESC NULLS LAST, COLUMNS('.+') NULLS FIRST
+    """
+
+
 def _changed_master(changes: str) -> str:
     rows = using(
         f"""
@@ -41,13 +52,7 @@ UPSERT_SITES = _changed_master("site_changes")
 INCREMENTAL_MATCH_DOCUMENTS = document_matches(UPSERT_DOCUMENTS, more_columns="change_id IS NOT NULL AS from_change")
 
 INCREMENTAL_MATCH_AUDITS = audit_matches(
-    f"""
-    SELECT DISTINCT ON (audit_id) *
-    FROM ({staged_audits("raw_audits", _NO_DELIVERY)} UNION ALL {staged_audits("audit_changes", _DELIVERY)})
-    WHERE audit_id IS NOT NULL
-    ORDER BY delivered_at DESC NULLS LAST, change_id DESC, audit_date DESC NULLS LAST, COLUMNS('.+') NULLS FIRST
-    """,
-    more_columns="change_id IS NOT NULL AS from_change",
+    _winning_audits("audit_changes"), more_columns="change_id IS NOT NULL AS from_change"
 )
 
 DETECT_CHANGED_DOCUMENTS = using(
@@ -124,3 +129,30 @@ MATCH_HISTORY = _stretches(
 COMPLIANCE_SNAPSHOTS = _stretches(
     "site_id", "compliance_status", {day: site_statuses(_run_master(day), _run_matches(day)) for day in _RUN_DATES}
 )
+
+
+def _phase(run_date: str, phase: str, documents_until: str) -> str:
+    documents = _winning_documents(_arrived("gmp_document_changes", documents_until))
+    return using(
+        f"""
+        SELECT DATE '{run_date}' AS run_date, '{phase}' AS phase, site_id, document_count, active_ncr_count,
+               (SELECT count(*) FROM run_audits WHERE run_audits.site_id = run_statuses.site_id) AS audit_count,
+               latest_document_type, latest_document_date, compliance_status
+        FROM run_statuses
+        """,
+        run_master=_run_master(run_date),
+        run_audits=audit_matches(_winning_audits(_arrived("audit_changes", run_date)), "FROM run_master"),
+        run_statuses=site_statuses("FROM run_master", document_matches(documents, "FROM run_master")),
+    )
+
+
+def status_phases(*run_dates: str) -> str:
+    """The statuses with the documents that each run sees, and with those that arrive before the next."""
+    return union_all(
+        f"FROM ({_phase(run_date, phase, until)})"
+        for run_date, next_run in pairwise([*run_dates, "9999-01-01"])
+        for phase, until in [("full", run_date), ("fast", next_run)]
+    )
+
+
+TWO_SPEED_REFRESH = status_phases(*_RUN_DATES)
