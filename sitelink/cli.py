@@ -12,9 +12,9 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelink.plans import build, ingest, publish, refresh
+from sitelink.plans import build, change_feed, ingest, publish, refresh, serving
 from sitelink.plans.appending import latest_rows
-from sitelink.queries import marts
+from sitelink.queries import changes, marts
 from sitelink.queries.catalog import QUERIES
 from sitelink.schemas import DOCUMENTS, SOURCES
 from sitelink.session import build_session
@@ -48,6 +48,14 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loaded.groupBy("_source_file").count()
 
 
+def _load_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the days that are new since the last call, and keep a feed of what each added, changed or removed."""
+    warehouse = Warehouse(spark, args.root)
+    if loads := change_feed.load_with_changes(workbook_files(spark, args.exports), warehouse):
+        loads[-1].raise_if_failed()
+    return change_feed.changed_records(warehouse)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load workbooks as they arrive, each exactly once."""
     warehouse = Warehouse(spark, args.root)
@@ -63,6 +71,18 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return documents.read_site_status(warehouse)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Relink all records from the raw tables and change feeds, and then follow the documents that arrive."""
+    phases = changes.two_speed_refresh(spark, args.data, args.root, [args.date], args.every)
+    return phases.where(phases.run_date == args.date)
+
+
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer one of the backend's questions from the marts of the last published run."""
+    answer = serving.PublishedRun.last(Warehouse(spark, args.root)).answer(args.question, args.pattern)
+    return answer.orderBy("sort_position", "site_id", "reference_id")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite a log that a stream has appended many small parts to, such as the alerts, as one."""
     warehouse = Warehouse(spark, args.root)
@@ -132,11 +152,18 @@ def _parser() -> argparse.ArgumentParser:
     load_csv = command("load-csv", _load_csv, reads_exports=True)
     load_csv.add_argument("source", choices=[source.name for source in SOURCES])
     load_csv.add_argument("--large", action="store_true", help="split each file over many tasks")
+    command("load-changes", _load_changes, reads_exports=True)
     command("watch", _watch, reads_exports=True).add_argument("--every", help="keep looking, as in '1 minute'")
     command("build", _build, is_dated=True)
     follow = command("follow", _follow)
     follow.add_argument("--data", required=True, help=f"the folder that holds {DOCUMENTS.change_table}.parquet")
     follow.add_argument("--every", help="keep looking, as in '1 minute'")
+    reconcile = command("reconcile", _reconcile, is_dated=True)
+    reconcile.add_argument("--data", required=True, help="the folder of the raw and change tables")
+    reconcile.add_argument("--every", help="keep looking, as in '1 minute'")
+    ask = command("ask", _ask)
+    ask.add_argument("question", choices=serving.QUESTIONS)
+    ask.add_argument("--pattern", default="%", help="the LIKE pattern of search_activity")
     command("compact", _compact).add_argument("table")
     database = command("publish", _publish)
     database.add_argument("--url", required=True, help="the database's JDBC address")

@@ -1,6 +1,8 @@
 """Changes that arrive late, twice and in several batches must give what one pass over all of them gives."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -9,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from sitelink.cli import main
 from sitelink.plans import history
+from sitelink.plans.appending import latest_rows
 from sitelink.queries import changes, changes_sql, matching_sql, streams, streams_sql
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
 from sitelink.sources import tables
 from sitelink.sources.warehouse import Update, Warehouse
-from sitelink.streaming import workbooks
+from sitelink.streaming import alerts, two_speed, workbooks
 from tests.support.example import (
     ALDER,
     BIRCH,
@@ -176,6 +179,63 @@ def test_a_stream_that_dies_after_storing_a_batch_resumes_exactly(spark, data_di
     assert rows_of(query(spark, str(data_dir), root)) == rows_of(run_sql(statement, data_dir))
 
 
+def test_both_speeds_resume_after_a_stop_and_a_newer_load_waits_for_the_next_run(spark, data_dir, root, monkeypatch):
+    commit, days = Update.commit, [date(2025, 1, 1), date(2025, 1, 2)]
+
+    def commit_and_die(update):
+        commit(update)
+        if spark.streams.active:
+            raise ConnectionError("made up for the test")
+
+    deliver_all(data_dir, SECOND)
+    deliver(data_dir, SITES, [change(5, 31, site(None, *ELM))])
+    first_run = run_sql(f"FROM ({changes_sql.status_phases(*map(str, days))}) WHERE run_date = '{days[0]}'", data_dir)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up for the test"):
+        patch.setattr(Update, "commit", commit_and_die)
+        changes.two_speed_refresh(spark, str(data_dir), root, days)
+
+    reloaded = [*ROWS[DOCUMENTS][1:], document("C11", "GMPNC", *ELM, "2024-12-31")]
+    pq.write_table(table(DOCUMENTS, reloaded), data_dir / f"{DOCUMENTS.raw_table}.parquet")
+    second_run = run_sql(changes_sql.status_phases(str(days[1])), data_dir)
+    phases = changes.two_speed_refresh(spark, str(data_dir), root, days)
+    assert rows_of(phases) == rows_of(first_run) + rows_of(second_run)
+
+    warehouse = Warehouse(spark, root)
+    alerted = alerts.read_alerts(warehouse).select("certificate_number", "site_id")
+    assert_rows(alerted, [("C10", site_id(7)), ("C9", site_id(2)), (None, None)])
+    # Site change 4 has no id either, but arrives after the last run's cutoff.
+    for name, rejected in [
+        ("rejects/current_reconciled_status_matches_changes", [3, 7]),
+        ("rejects/current_reconciled_audit_matches_changes", [2]),
+        ("rejects/reconciled_site_changes", [5]),
+    ]:
+        assert_rows(warehouse.read(name).select("change_id"), zip(rejected))
+
+
+def test_the_fast_path_keeps_running_until_a_newer_full_run_takes_over(spark, data_dir, root):
+    warehouse, matches = Warehouse(spark, root), f"current/{two_speed.STATUSES}_matches"
+    command = ["reconcile", "--data", str(data_dir), "--root", root, "--date", str(TODAY), "--every", "1 second"]
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(main, command)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active or job.result()
+        try:
+            stream.processAllAvailable()
+            deliver(data_dir, DOCUMENTS, [change(8, 70, document("C12", "GMPNC", *ALDER, "2025-01-02"))])
+            stream.processAllAvailable()
+            statuses = latest_rows(warehouse.read(f"current/{two_speed.STATUSES}"))
+            non_compliant = statuses.where("compliance_status = 'non_compliant'")
+            assert_rows(non_compliant.select("site_id"), zip(map(site_id, (1, 6, 7))))
+
+            warehouse.replace(matches, warehouse.read(matches))
+            deliver_all(data_dir, SECOND)
+            with pytest.raises(StreamingQueryException, match="newer full run"):
+                job.result(timeout=120)
+        finally:
+            stream.stop()
+
+
 def test_arriving_workbooks_are_loaded_once_even_if_progress_is_lost(spark, tmp_path):
     exports = tmp_path / "exports"
     write_exports(exports, TODAY, {SITES: ROWS[SITES]})

@@ -7,9 +7,9 @@ import pytest
 
 from sitelink.cli import main
 from sitelink.operators.marts import search_activity
-from sitelink.plans import build, ingest, refresh
+from sitelink.plans import build, ingest, refresh, serving
 from sitelink.plans.snapshot import Snapshot
-from sitelink.queries import marts
+from sitelink.queries import builds, marts
 from sitelink.records import DOCUMENT
 from sitelink.schemas import AUDITS, DOCUMENTS, SITES
 from sitelink.sources.warehouse import Warehouse
@@ -91,6 +91,39 @@ def test_consumer_questions_read_one_published_mart_and_nothing_else(spark, fold
     assert main(["query", "coverage_gaps", "--root", str(folder / "unpublished")]) == 1
 
 
+def test_all_answers_come_from_the_marts_of_one_published_run(spark, folder, warehouse, capsys):
+    before = warehouse.tables()
+    answers = builds.serve_published_marts(spark, str(folder / "no-data"), str(folder / "root"), "%B_RCH%")
+    assert warehouse.tables() == before
+    published = [warehouse.read(build.published_name(mart)) for mart in ("site_compliance", "activity_feed")]
+    assert set(answers.inputFiles()) == {name for mart in published for name in mart.inputFiles()}
+    assert main(["ask", "coverage_gaps", "--root", str(folder / "root")]) == 0
+    assert "|Elm Packaging SAS|" in capsys.readouterr().out
+
+    with warehouse.update() as update:
+        update.replace(build.published_name("site_compliance"), published[0].limit(0), str(TOMORROW))
+    assert_rows(
+        answers.select("question", "export_date", "site_id", "audit_count", "reference_id", "sort_position"),
+        [
+            ("non_compliant_sites", TODAY, site_id(2), 1, None, None),
+            ("non_compliant_sites", TODAY, site_id(6), 1, None, None),
+            ("coverage_gaps", TODAY, site_id(9), 0, None, None),
+            ("search_activity", TODAY, site_id(2), 1, "A8", 1),
+            ("search_activity", TODAY, site_id(2), 1, "C8", 2),
+            ("search_activity", TODAY, site_id(2), 1, "C9", 2),
+        ],
+    )
+    with pytest.raises(serving.NothingPublished):
+        serving.PublishedRun.last(warehouse)
+
+
+def test_asking_before_anything_is_published_says_so(spark, tmp_path, capsys, caplog):
+    assert main(["ask", "coverage_gaps", "--root", str(tmp_path)]) == 1
+    assert "no complete run has been published" in capsys.readouterr().err
+    assert builds.serve_published_marts(spark, None, str(tmp_path)).isEmpty()
+    assert "no complete run has been published" in caplog.text
+
+
 def test_a_backslash_in_a_pattern_is_ordinary_text(spark):
     feed = spark.createDataFrame([("A\\B",), ("AB",), ("ends\\",)], "site_name string")
     assert_rows(search_activity(feed, "%a\\b%"), [("A\\B",)])
