@@ -83,6 +83,12 @@ def test_applying_a_mix_repeats_whole_rows_and_leaves_out_unnamed_sources(docs,
     assert Counter(row[:3] for row in mixed.collect()) == {row: 2 for row in rows if row[2] in ("small", None)}
 
 
+def test_a_source_with_a_null_weight_is_left_out(spark):
+    docs = spark.createDataFrame([(1, "one two", "weighed"), (2, "three four", "unweighed")], SCHEMA)
+    mix = mix_sources(docs, lambda sources: sources.withColumn("weight", F.expr("if(source = 'weighed', 1D, NULL)")))
+    assert {row.doc_id: (row.target, row.taken) for row in mix.usage().collect()} == {1: (4.0, 4), 2: (0.0, 0)}
+
+
 @pytest.mark.parametrize("given", [[], [(1, None, None)]])
 def test_a_corpus_without_words_gives_an_empty_schedule(spark, given):
     mix = mix_sources(spark.createDataFrame(given, SCHEMA), repeating_weights(1, 2, 3))
