@@ -31,8 +31,16 @@ def balanced_spans(offsets: np.ndarray, budget: int) -> Iterator[tuple[int, int]
 
 
 def slices_by_bytes(texts: pa.Array, budget: int) -> Iterator[pa.Array]:
-    for start, stop in balanced_spans(text_bytes(texts)[1], budget):
+    """The texts in runs of about ``budget`` bytes. What the work on them has freed is released after the last."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    for start, stop in balanced_spans(offsets_of(lengths), budget):
         yield texts[start:stop]
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Arrow keeps what it frees, and Spark keeps its Python workers, so each would hold its peak for good."""
+    pa.default_memory_pool().release_unused()
 
 
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

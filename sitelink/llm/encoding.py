@@ -20,7 +20,7 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from sitelink.llm.batches import balanced_spans, offsets_of, slices_by_bytes, text_bytes
+from sitelink.llm.batches import balanced_spans, offsets_of, release_freed_memory, slices_by_bytes, text_bytes
 
 BATCH_BYTES = 32 * 2**20
 CALL_BYTES = 8 * 2**10
@@ -100,6 +100,7 @@ class Encoder:
                 pending, done = [rest], run.finished
         if done < len(texts):
             yield np.empty(0, np.uint32), counts[done:]
+        release_freed_memory()
 
     def _runs(self, texts: pa.Array) -> Iterator[_Run]:
         data, text_offsets = self.library.prepare(*text_bytes(texts))

@@ -9,6 +9,7 @@
 Shingles are compared as 64-bit hashes. No step samples, caps or estimates.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from sitelink.llm.batches import merge_labels, text_bytes
 from sitelink.llm.divide_skip import InvertedIndex
 from sitelink.llm.frames import broadcast_if_small
-from sitelink.llm.shingles import Jaccard, shingle_sets
+from sitelink.llm.shingles import Jaccard, shingle_runs
 from sitelink.operators.graph import connected_components
 from sitelink.operators.relational import first_per_group, join_back
 from sitelink.sources.scratch import materialize
@@ -101,12 +102,14 @@ class JaccardJoin:
         docs = docs.select(F.col("doc_id").cast("long"), "text")
 
         @F.arrow_udf(_PROBES)
-        def probes_of(texts: pa.Array) -> pa.Array:
-            return pa.array([_probes(rule, shingles) for shingles in shingle_sets(texts, width)], pa.list_(_PROBE))
+        def probes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for run in shingle_runs(batches, width):
+                yield pa.array([_probes(rule, shingles) for shingles in run], pa.list_(_PROBE))
 
         @F.arrow_udf("binary")
-        def set_of(texts: pa.Array) -> pa.Array:
-            return pa.array([shingles.tobytes() for shingles in shingle_sets(texts, width)], pa.binary())
+        def set_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for run in shingle_runs(batches, width):
+                yield pa.array([shingles.tobytes() for shingles in run], pa.binary())
 
         probes = docs.select("doc_id", F.posexplode(probes_of("text")).alias("size_class", "it"))
         probes = probes.selectExpr("doc_id", "size_class", "it.*", "size(it.signatures) AS n_signatures")

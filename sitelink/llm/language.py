@@ -16,7 +16,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 _LETTER = r"\p{L}"
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2**20
 
 
 @dataclass(frozen=True)

@@ -14,23 +14,35 @@ import xxhash
 
 from sitelink.llm.batches import slices_by_bytes, split_words
 
-_BATCH_BYTES = 8 * 2**20
+# The working arrays take about twenty times the bytes of the texts that are shingled at once.
+_BATCH_BYTES = 2**20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct runs of ``width`` words, with A to Z in lower case. Fewer words form one shingle."""
     for some in slices_by_bytes(texts, _BATCH_BYTES):
-        distinct, numbers, offsets = split_words(pc.ascii_lower(some))
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[numbers]
-        # Zeros after each text keep shingles from running into the next, and fill up the one of a short text.
-        words = np.insert(words, np.repeat(offsets[1:], width), 0)
-        shingles = np.zeros(len(words) - width + 1, np.uint64)
-        for place in range(width):
-            shingles = _mixed(shingles + words[place : place + len(shingles)])
-        for number, (start, stop) in enumerate(pairwise(offsets.tolist())):
-            count = min(stop - start, max(1, stop - start - width + 1))
-            ordered = np.sort(shingles[start + number * width :][:count])
-            yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+        yield from _shingled(some, width)
+
+
+def shingle_runs(batches: Iterator[pa.Array], width: int) -> Iterator[list[np.ndarray]]:
+    """The same for a task's batches, a few texts at a time, so that no result is held for a whole batch."""
+    for texts in batches:
+        for some in slices_by_bytes(texts, _BATCH_BYTES):
+            yield list(_shingled(some, width))
+
+
+def _shingled(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    distinct, numbers, offsets = split_words(pc.ascii_lower(texts))
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[numbers]
+    # Zeros after each text keep shingles from running into the next, and fill up the one of a short text.
+    words = np.insert(words, np.repeat(offsets[1:], width), 0)
+    shingles = np.zeros(len(words) - width + 1, np.uint64)
+    for place in range(width):
+        shingles = _mixed(shingles + words[place : place + len(shingles)])
+    for number, (start, stop) in enumerate(pairwise(offsets.tolist())):
+        count = min(stop - start, max(1, stop - start - width + 1))
+        ordered = np.sort(shingles[start + number * width :][:count])
+        yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
 @dataclass(frozen=True)
