@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.llm.expressions import let, running
+from sitelink.llm.expressions import let, lower_bound, running
 from sitelink.llm.identifiers import DETECTORS, Detector, find_identifiers, find_matches
 from sitelink.operators.relational import join_back
 from sitelink.sources.scratch import materialize
@@ -27,14 +27,20 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
 def sanitize(
-    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, max_disclosure: float = 0.9, min_support: int = 2
+    docs: DataFrame,
+    detectors: Sequence[Detector] = DETECTORS,
+    max_disclosure: float = 0.9,
+    min_support: int = 2,
+    reach: int = 10,
 ) -> DataFrame:
     """Add the ``spans`` of ``text`` that must be hidden, by start and then kind, and the ``sanitized_text``.
 
     Each match of a detector is a protected entity and gives way to its kind, as in ``[EMAIL]``.
     In the documents that mention an entity, a term is hidden too if it reveals more than
-    ``max_disclosure`` of the entity's information and meets it in at least ``min_support`` different
-    texts. It is generalized to its first characters, as in ``941*``, or removed if it is no longer
+    ``max_disclosure`` of the entity's information. Any rare word of a long text does so by chance, so
+    it must also be tied to the entity: by standing within ``reach`` terms of a mention, for which one
+    text is enough, or by meeting it anywhere in at least ``min_support`` different texts.
+    It is generalized to its first characters, as in ``941*``, or removed if it is no longer
     than those or they reveal too much themselves. Of spans that overlap, all text is hidden.
 
     Texts without an entity, null and empty ones among them, stay as they are, have no spans and
@@ -46,7 +52,7 @@ def sanitize(
     marked = docs.select(F.struct("*").alias("row"), unless_empty.alias("identifiers"))
     marked = materialize(marked.withColumn("text_key", F.unhex(F.sha2("row.text", 256))), "marked")
 
-    revealing = _revealing_terms(docs, _distinct_texts(marked), max_disclosure, min_support, rank=len(detectors))
+    revealing = _revealing_terms(docs, _distinct_texts(marked), max_disclosure, min_support, reach, rank=len(detectors))
     masks = F.transform("identifiers", lambda it: _span(it, it.rank, it.kind, F.format_string("[%S]", it.kind)))
     spans = F.array_sort(F.concat(masks, F.coalesce("terms", F.array())))
     hidden = join_back(marked, revealing, "text_key", "left").select("row", _with_cover(spans).alias("hidden"))
@@ -67,19 +73,23 @@ def _distinct_texts(marked: DataFrame) -> DataFrame:
 
 
 def _revealing_terms(
-    docs: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int, rank: int
+    docs: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int, reach: int, rank: int
 ) -> DataFrame:
     """For each ``text_key``, the spans of the ``terms`` that disclose one of its entities."""
-    meetings = _entity_circles(texts, min_support).join(texts, "text_key")
-    meetings = meetings.select("circle", "n_entity", "text_key", "copies", F.explode(_features()).alias("feature"))
+    circles = _entity_circles(texts, reach)
+    keys = "circle", "n_entity", "text_key", "copies"
+    near = circles.select(*keys, F.explode("nearby").alias("feature"), F.lit(True).alias("is_near"))
+    # The distant terms of an entity's only text have a support of 1, and are paired with it only if that suffices.
+    distant = circles.where(F.col("n_texts") >= min(min_support, 2)).join(texts.drop("copies"), "text_key")
+    meetings = near.union(distant.select(*keys, F.explode(F.array_except(_features(), "nearby")), F.lit(False)))
     together = meetings.groupBy("circle", "n_entity", "feature").agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("support")
+        F.sum("copies").alias("n_both"), (F.bool_or("is_near") | (F.count("*") >= min_support)).alias("is_tied")
     )
     frequencies = docs.select(F.explode(_features()).alias("feature")).groupBy("feature").count()
     n_docs = F.lit(float(docs.count()))
     information = F.log2(n_docs / F.col("n_entity"))
     revealed = F.log2(n_docs * F.col("n_both") / F.col("count") / F.col("n_entity"))
-    disclosing = join_back(together.where(F.col("support") >= min_support), frequencies, "feature")
+    disclosing = join_back(together.where("is_tied"), frequencies, "feature")
     disclosing = disclosing.where(revealed > max_disclosure * information).select("circle", "feature")
     hits = join_back(meetings, disclosing, ["circle", "feature"]).select("text_key", "feature").distinct()
     hits = materialize(hits, "disclosing")
@@ -99,32 +109,54 @@ def _revealing_terms(
     )
 
 
-def _entity_circles(texts: DataFrame, min_support: int) -> DataFrame:
-    """The texts of each entity that has enough of them, and ``n_entity``, the number of its documents.
+def _entity_circles(texts: DataFrame, reach: int) -> DataFrame:
+    """The texts of each entity with the features ``nearby``, and its numbers of documents and of texts.
 
     Entities that occur in just the same texts have the same statistics and form one ``circle``,
     so a mirrored directory of ten thousand addresses is paired with its terms once.
     """
-    entities = F.array_distinct(F.transform("identifiers", lambda it: F.concat_ws(":", it.kind, it.value)))
-    mentions = texts.select("text_key", "copies", F.explode(entities).alias("entity"))
+    mentions = texts.select("text_key", "copies", F.inline(_mentions(reach)))
+    nearby = F.array_distinct(F.flatten(F.collect_list("nearby"))).alias("nearby")
+    mentions = materialize(mentions.groupBy("text_key", "copies", "entity").agg(nearby), "mentions")
     counted = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("circle"),
         F.sum("copies").alias("n_entity"),
-        F.count("*").alias("support"),
+        F.count("*").alias("n_texts"),
     )
-    supported = join_back(mentions, counted.where(F.col("support") >= min_support), "entity")
-    return materialize(supported.select("circle", "n_entity", "text_key").distinct(), "circles")
+    circles = join_back(mentions, counted, "entity").groupBy("circle", "n_entity", "n_texts", "text_key", "copies")
+    return materialize(circles.agg(nearby), "circles")
+
+
+def _mentions(reach: int) -> Column:
+    """Each identifier's ``entity``, and as ``nearby`` the features of its own terms and of ``reach`` on either side."""
+
+    def surrounded(terms: Column, starts: Column, ends: Column) -> Column:
+        def mention(it: Column) -> Column:
+            first = F.greatest(lower_bound(ends, it.start + 1) - reach, F.lit(0))
+            around = F.slice(terms, first + 1, lower_bound(starts, it.end) + reach - first)
+            return F.struct(F.concat_ws(":", it.kind, it.value).alias("entity"), _hashed(around.value).alias("nearby"))
+
+        return F.transform("identifiers", mention)
+
+    def located(terms: Column) -> Column:
+        return let(terms.start, lambda starts: let(terms.end, lambda ends: surrounded(terms, starts, ends)))
+
+    return let(find_matches(F.col("text"), TERM), located)
 
 
 def _features() -> Column:
-    """Hashes of the distinct terms of ``text`` and of their generalizations."""
     spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM.pattern), 0))
+    return _hashed(F.transform(spellings, lambda spelling: TERM.canonical(spelling)))
+
+
+def _hashed(terms: Column) -> Column:
+    """Hashes of the distinct terms and of their generalizations."""
 
-    def hashed(terms: Column) -> Column:
-        stems = F.array_compact(F.transform(terms, _stem))
-        return F.transform(F.concat(terms, stems), lambda feature: F.xxhash64(feature))
+    def hashed(bound: Column) -> Column:
+        stems = F.array_compact(F.transform(bound, _stem))
+        return F.transform(F.concat(bound, stems), lambda feature: F.xxhash64(feature))
 
-    return F.array_distinct(let(F.transform(spellings, lambda spelling: TERM.canonical(spelling)), hashed))
+    return F.array_distinct(let(terms, hashed))
 
 
 def _stem(term: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitelink.llm.identifiers import Detector, find_identifiers
@@ -55,10 +56,11 @@ def test_terms_are_generalized_or_removed_and_odd_rows_have_their_result(spark):
         "ask Quillon in 94107 at q@example.org": "ask [REMOVED] in 941* at [EMAIL]",
         "😀 Q@example.org is quillon, in 94107": "😀 [EMAIL] is [REMOVED], in 941*",
         "﻿pay +4222222222222 now": "﻿pay [PHONE] now",
-        "one 10.0.0.1 hapax": "one [IP] hapax",
+        "one 10.0.0.1 hapax": "one [IP] [REMOVED]",
         directory: " ".join(["[EMAIL]"] * 20_000),
         **{text: text for text in (None, "", "x" * 300_000, "7" * 300_000, "1-" * 100_000, "b." * 100_000)},
         **{text: text for text in (f"ask in 941{number} at the shop" for number in range(10, 40))},
+        "one is to pay now": "one is to pay now",
     }
     docs = texts_frame(spark, cases).withColumns(dict.fromkeys(["spans", "row", "text_key", "terms"], F.lit("clash")))
     docs = docs.union(docs.where("doc_id IN (3, 5)").withColumn("doc_id", F.lit(None)))
@@ -82,6 +84,8 @@ def test_hidden_terms_equal_a_direct_computation(spark):
     terms = [set(re.findall(r"\w+", text)) for text in texts]
     frequency = Counter(term for own in terms for term in own)
     mentions = defaultdict(list)
+    # A tag ends its text, so the terms near it are its own and the ten before it.
+    nearby = [re.findall(r"\w+", text)[-11:] for text in texts]
     for number, text in enumerate(texts):
         for entity in re.findall(r"<\d+>", text):
             mentions[entity].append(number)
@@ -90,7 +94,8 @@ def test_hidden_terms_equal_a_direct_computation(spark):
         for term in set().union(*(terms[number] for number in numbers)):
             both = [number for number in numbers if term in terms[number]]
             revealed = math.log2(len(texts) * len(both) / len(numbers) / frequency[term])
-            if len({texts[number] for number in both}) >= 2 and revealed > 0.8 * math.log2(len(texts) / len(numbers)):
+            is_tied = len({texts[number] for number in both}) >= 2 or any(term in nearby[number] for number in both)
+            if is_tied and revealed > 0.8 * math.log2(len(texts) / len(numbers)):
                 expected |= {(number, term) for number in both if not term.isdigit()}
 
     rows = sanitize(texts_frame(spark, texts), [Detector("tag", r"<\d+>")], max_disclosure=0.8).collect()
@@ -99,5 +104,20 @@ def test_hidden_terms_equal_a_direct_computation(spark):
     assert len(expected) >= 130
 
 
+@pytest.mark.parametrize(("min_support", "distant"), [(2, "xylograph"), (1, "[REMOVED]")])
+def test_terms_beside_an_entity_of_one_text_are_hidden(spark, min_support, distant):
+    filler = " and so on" * 4
+    cases = {
+        f"ask Zorvath at z@example.org{filler} xylograph zorvath": (
+            f"ask [REMOVED] at [EMAIL]{filler} {distant} [REMOVED]"
+        ),
+        "card 4111 1111 1111 1111 of acc77120": "card [CARD] of acc*",
+        **{text: text for text in (f"ask at card account {number} of{filler}" for number in range(100))},
+    }
+    texts = [*cases, *list(cases)[1:] * 20]
+    rows = sanitize(texts_frame(spark, texts), min_support=min_support).collect()
+    assert Counter((row.text, row.sanitized_text) for row in rows) == Counter((text, cases[text]) for text in texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitize(texts_frame(spark, [])).collect() == []
