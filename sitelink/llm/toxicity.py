@@ -2,7 +2,8 @@
 
 Over all words, a text's nearest neighbours share its topic, not its few insults. So the vectors
 hold only the terms that the labels tie to toxicity, as is usual for nearest-neighbour text
-classifiers (Yang and Pedersen, ICML 1997). The search among them is exact.
+classifiers (Yang and Pedersen, ICML 1997). A text without a term that is surely tied to it is
+searched by the rarer terms that lean that way, at lower weights. Both searches are exact.
 """
 
 from collections.abc import Iterator
@@ -22,10 +23,11 @@ from sitelink.llm.shingles import shingle_sets
 from sitelink.operators.relational import first_per_group
 from sitelink.sources.scratch import materialize
 
-# A term is used if its log-likelihood ratio is significant at 0.0001 and it is this much commoner in toxic texts.
+# A term leans toxic if it is MIN_LIFT times commoner in toxic texts, and is telling if that is significant at 0.0001.
 MIN_LIKELIHOOD_RATIO = 15.13
 MIN_LIFT = 5
 MAX_POSTINGS = 5_000_000
+COPY_COSINE = 0.8
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _BATCH_BYTES = 8 * 2**20
@@ -37,23 +39,35 @@ _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "toxic": pa.int32(), "cosi
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: list[str]
-    idf: np.ndarray
+    rare_terms: list[str]
+    # For the terms and then the rare terms: the inverse frequency, lowered as far as the labels leave doubt.
+    term_weights: np.ndarray
     index: BlockMaxIndex
+    rare_index: BlockMaxIndex
     example_ids: np.ndarray
     example_labels: np.ndarray
+    # Which examples hold none of the telling terms.
+    is_subtle: np.ndarray
     neighbours: int
     # Points of the rising curve from a vote to the share of toxic examples that got such a vote.
     calibration: tuple = ((0.0, 1.0), (0.0, 1.0))
+    rare_calibration: tuple = ((0.0, 1.0), (0.0, 1.0))
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        votes, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for row, terms, weights in _each_vector(*_tf_idf(*_count_terms(texts, self.terms), self.idf)):
-            nearest, cosines = self.index.nearest(terms, weights, self.neighbours)
-            votes[row] = self.vote(nearest, cosines)
-            columns = self.example_ids[nearest], self.example_labels[nearest], cosines
-            evidence[row] = list(zip(*(column.tolist() for column in columns)))
-        scores = pa.array(np.interp(votes, *self.calibration))
-        return pa.StructArray.from_arrays([scores, pa.array(evidence, _EVIDENCE)], ["score", "evidence"])
+        postings = np.stack(_count_terms(texts, self.terms + self.rare_terms))
+        telling = postings[:, postings[1] < len(self.terms)]
+        rare = postings[:, ~np.isin(postings[0], telling[0])]
+        scores, evidence = np.full(len(texts), np.interp(0, *self.rare_calibration)), [[] for _ in range(len(texts))]
+        searches = (telling, self.index, self.calibration), (rare, self.rare_index, self.rare_calibration)
+        for counts, index, calibration in searches:
+            for row, terms, weights in _each_vector(*_tf_idf(*counts, self.term_weights)):
+                nearest, cosines = index.nearest(terms, weights, self.neighbours)
+                # Calibration leaves an example out of its own vote, and so says nothing of its copies.
+                copied = self.example_labels[nearest[self.is_subtle[nearest] & (cosines >= COPY_COSINE)]]
+                scores[row] = copied.mean() if len(copied) else np.interp(self.vote(nearest, cosines), *calibration)
+                columns = self.example_ids[nearest], self.example_labels[nearest], cosines
+                evidence[row] = list(zip(*(column.tolist() for column in columns)))
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(evidence, _EVIDENCE)], ["score", "evidence"])
 
     def vote(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the votes, each weighing cosine over distance. One more vote presumes innocence."""
@@ -67,13 +81,15 @@ def train_toxicity_model(
     """Index the documents that ``labels`` marks with a ``toxic`` of 0 or 1, and calibrate their votes.
 
     The model is bounded: at most ``max_examples`` examples, drawn by a hash of their text, as far as
-    they fit MAX_POSTINGS, and ``max_terms`` terms. Document frequencies are counted over all of ``docs``.
+    they fit MAX_POSTINGS, and ``max_terms`` telling terms; all others that lean toxic are rare terms.
+    Document frequencies are counted over all of ``docs``.
     Near copies with one label are one example. Null labels, ids and texts teach nothing, and a document
     labelled both ways is toxic. Votes are calibrated by isotonic regression, each example left out of its own.
     """
     examples = _examples(docs, labels, max_examples)
-    terms = _telling_terms(examples, max_terms)
+    terms, n_telling, tallies, totals = _leaning_terms(examples, max_terms)
     idf = _inverse_frequencies(docs, terms)
+    term_weights = idf * _certainty(tallies, totals)
 
     counted = materialize(examples.select("doc_id", "toxic", "draw", _term_counts(terms).alias("counts")), "vectors")
     sizes = counted.select("draw", F.size("counts").alias("size")).toArrow().sort_by("draw")
@@ -83,7 +99,8 @@ def train_toxicity_model(
     table = counted.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
     counts = table["counts"].combine_chunks()
     postings = pc.list_parent_indices(counts), *counts.flatten().flatten()
-    rows, numbers, weights = _tf_idf(*(column.to_numpy() for column in postings), idf)
+    postings = np.stack([column.to_numpy() for column in postings])
+    rows, numbers, weights = _tf_idf(*postings[:, postings[1] < n_telling], term_weights)
 
     # Examples with the same strongest term go side by side, which keeps the bounds of the blocks tight.
     strongest = np.full(table.num_rows, len(terms))
@@ -92,23 +109,39 @@ def train_toxicity_model(
     order = np.argsort(strongest, kind="stable")
     places = np.argsort(order)
     index = BlockMaxIndex(places[rows], numbers, weights)
-    ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-    model = ToxicityModel(terms, idf, index, ids[order], toxic[order], neighbours)
-
-    votes = np.zeros(table.num_rows)
-    for row, own_terms, own_weights in _each_vector(rows, numbers, weights):
-        nearest, cosines = index.nearest(own_terms, own_weights, neighbours + 1)
-        others = np.flatnonzero(nearest != places[row])[:neighbours]
-        votes[row] = model.vote(nearest[others], cosines[others])
-    return replace(model, calibration=isotonic_curve(votes, toxic))
+    all_rows, all_numbers, all_weights = _tf_idf(*postings, term_weights)
+    rare_index = BlockMaxIndex(places[all_rows], all_numbers, all_weights)
+    ids, toxic, is_subtle = table["doc_id"].to_numpy(), table["toxic"].to_numpy(), strongest == len(terms)
+    vocabulary = terms[:n_telling], terms[n_telling:], term_weights
+    model = ToxicityModel(*vocabulary, index, rare_index, ids[order], toxic[order], is_subtle[order], neighbours)
+
+    def votes_of_others(searched: BlockMaxIndex, vectors: tuple) -> np.ndarray:
+        votes = np.zeros(table.num_rows)
+        for row, own_terms, own_weights in _each_vector(*vectors):
+            nearest, cosines = searched.nearest(own_terms, own_weights, neighbours + 1)
+            others = np.flatnonzero(nearest != places[row])[:neighbours]
+            votes[row] = model.vote(nearest[others], cosines[others])
+        return votes
+
+    # One label can decide whether a rare term leans, so an example is also left out of the weights of its terms.
+    subtle = postings[:, is_subtle[postings[0]]]
+    certainty = _certainty(tallies[subtle[1]] - np.eye(2, dtype=int)[toxic[subtle[0]]], totals)
+    rare_votes = votes_of_others(rare_index, _tf_idf(*subtle, idf, certainty))
+    return replace(
+        model,
+        calibration=isotonic_curve(votes_of_others(index, (rows, numbers, weights)), toxic),
+        rare_calibration=isotonic_curve(rare_votes[is_subtle], toxic[is_subtle]),
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` of each ``text``, a calibrated probability, and its nearest examples as ``evidence``.
 
-    A text with none of the model's terms, such as a null or empty one, has no evidence and the
-    lowest score; a model without examples gives 0. Examples that tie are taken in an order that
-    their texts fix. Repeated rows stay, no other column is read, and there is no shuffle.
+    A text without a telling term is searched by its rare terms. If it reaches COPY_COSINE with examples
+    that have no telling term either, its score is their toxic share. A text with no term that leans toxic,
+    such as a null or empty one, has no evidence and the score of a vote of 0; a model without examples
+    gives 0. Examples that tie are taken in an order that their texts fix. Repeated rows stay, no other
+    column is read, and there is no shuffle.
     """
 
     @F.arrow_udf(_VERDICT_DDL)
@@ -145,8 +178,11 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return materialize(distinct, "examples")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms most surely tied to toxic examples, by Dunning's log-likelihood ratio."""
+def _leaning_terms(examples: DataFrame, max_telling: int) -> tuple[list[str], int, np.ndarray, np.ndarray]:
+    """The terms that lean toxic, or would with one clean example less, and how many of the first are telling.
+
+    Also returns the numbers of clean and of toxic examples that hold each term, and those of all examples.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,27 +192,42 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
             yield pa.record_batch({"term": terms, "toxic": toxic, "n": np.bincount(numbers, minlength=len(terms))})
 
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    totals = np.array([n_examples - n_toxic, n_toxic])
     if n_toxic in (0, n_examples):
-        return []
-    toxic, clean = F.sum("toxic"), F.sum("n") - F.sum("toxic")
-    all_toxic, all_clean = F.lit(n_toxic), F.lit(n_examples - n_toxic)
-    split = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
-    tested = examples.select("text", "toxic").mapInArrow(tally, "term string, toxic long, n long").groupBy("term").agg(
-        (2 * (split - _log_likelihood(all_toxic, all_clean))).alias("ratio"),
-        (toxic / all_toxic >= MIN_LIFT * clean / all_clean).alias("is_strong"),
+        return [], 0, np.zeros((0, 2), int), totals
+    tallied = examples.select("text", "toxic").mapInArrow(tally, "term string, toxic long, n long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), (F.sum("n") - F.sum("toxic")).alias("clean")
     )
-    telling = tested.where(F.col("is_strong") & (F.col("ratio") >= MIN_LIKELIHOOD_RATIO))
-    return [row.term for row in telling.orderBy(F.desc("ratio"), "term").limit(limit).collect()]
+    may_lean = F.col("toxic") * (n_examples - n_toxic) >= MIN_LIFT * (F.col("clean") - 1) * n_toxic
+    leaning = materialize(tallied.where((F.col("toxic") > 0) & may_lean), "terms")
+    # Each term takes a posting, so no more than these could be indexed.
+    table = leaning.orderBy(F.desc("toxic"), "term").limit(min(leaning.count(), MAX_POSTINGS)).toArrow().sort_by("term")
+    tallies = np.stack([table["clean"].to_numpy(), table["toxic"].to_numpy()], axis=1)
+    ratios = _likelihood_ratios(tallies, totals)
+    order = np.argsort(-ratios, kind="stable")
+    n_telling = min(max_telling, np.count_nonzero(ratios >= MIN_LIKELIHOOD_RATIO))
+    return table["term"].take(order).to_pylist(), n_telling, tallies[order], totals
+
+
+def _likelihood_ratios(tallies: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Dunning's log-likelihood ratio for each pair of a clean and a toxic count, or 0 unless it leans toxic."""
+    clean, toxic = tallies.T
+    ratios = 2 * (_log_likelihood(tallies) + _log_likelihood(totals - tallies) - _log_likelihood(totals))
+    return np.where((toxic > 0) & (toxic * totals[0] >= MIN_LIFT * clean * totals[1]), ratios, 0)
+
+
+def _log_likelihood(counts: np.ndarray) -> np.ndarray:
+    return (counts * np.log(counts.clip(1) / counts.sum(axis=-1, keepdims=True).clip(1))).sum(axis=-1)
 
 
-def _log_likelihood(ones: Column, zeros: Column) -> Column:
-    return sum(F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0) for count in (ones, zeros))
+def _certainty(tallies: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return (_likelihood_ratios(tallies, totals) / MIN_LIKELIHOOD_RATIO).clip(0, 1)
 
 
 def _inverse_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
     frequencies = np.zeros(len(terms))
-    for term, count in docs.select(F.inline(_term_counts(terms))).groupBy("term").count().collect():
-        frequencies[term] = count
+    counted = docs.select(F.inline(_term_counts(terms))).groupBy("term").count().toArrow()
+    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
     return np.log((1 + docs.count()) / (1 + frequencies)) + 1
 
 
@@ -218,8 +269,11 @@ def _distinct_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & (2**32 - 1), counts
 
 
-def _tf_idf(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    weights = (1 + np.log(counts)) * idf[terms]
+def _tf_idf(
+    rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray, factors: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, ...]:
+    weights = (1 + np.log(counts)) * idf[terms] * factors
+    rows, terms, weights = (column[weights > 0] for column in (rows, terms, weights))
     return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,18 +36,29 @@ def model(spark, corpus, labels):
     return train_toxicity_model(texts_frame(spark, corpus[0]), labels)
 
 
+def certainty(holds, toxic):
+    seen = np.bincount(2 * holds + toxic, minlength=4).reshape(2, 2)
+    by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+    ratio = 2 * (seen[seen > 0] * np.log(seen[seen > 0] / by_chance[seen > 0])).sum()
+    return min(1, ratio / 15.13) * (holds[toxic == 1].mean() >= 5 * holds[toxic == 0].mean())
+
+
 def test_held_out_texts_are_told_apart_with_their_nearest_examples(spark, corpus, model):
     texts, toxic = corpus
     # Of some thousand harmless words, one may pass a test at 0.0001 by chance.
     assert sorted(model.terms[:5]) == sorted(INSULTS) and len(model.terms) <= 6
-    counts = np.array([[text.split().count(term) for term in model.terms] for text in texts])
-    vectors = np.where(counts, 1 + np.log(counts.clip(1)), 0) * (np.log(901 / (1 + (counts > 0).sum(axis=0))) + 1)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
+    tallies = [Counter(text.split()) for text in texts]
+    counts = np.array([[tally[term] for term in model.terms + model.rare_terms] for tally in tallies])
+    wide = np.where(counts, 1 + np.log(counts.clip(1)), 0) * (np.log(901 / (1 + (counts > 0).sum(axis=0))) + 1)
+    wide *= [certainty(holds, model.example_labels) for holds in (counts[model.example_ids] > 0).T]
+    narrow = wide[:, : len(model.terms)]
+    narrow, wide = (it / np.linalg.norm(it, axis=1, keepdims=True).clip(1e-9) for it in (narrow, wide))
     scored = score_toxicity(texts_frame(spark, texts), model)
     assert "Exchange" not in plan_of(scored)
     held_out = scored.collect()[TRAINING:]
     assert np.mean([(row.score >= 0.7) == toxic[row.doc_id] for row in held_out]) >= 0.99
     for row in held_out:
+        vectors = narrow if narrow[row.doc_id].any() else wide
         cosines = np.sort(vectors[model.example_ids] @ vectors[row.doc_id])[::-1][:15]
         assert [example.cosine for example in row.evidence] == pytest.approx(cosines[cosines > 0].tolist())
         assert all(it.cosine == pytest.approx(vectors[it.doc_id] @ vectors[row.doc_id]) for it in row.evidence)
@@ -59,13 +71,33 @@ def test_odd_rows_have_their_score(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize(("given", "score"), [([], 0.0), ([(0, 1)], 1.0), ([(0, 1), (1, 0)], 0.5)])
+@pytest.mark.parametrize(("given", "score"), [([], 0.0), ([(0, 1)], 1.0)])
 def test_without_telling_terms_the_score_is_the_base_rate(spark, given, score):
     docs = texts_frame(spark, ["one", "two", None])
     model = train_toxicity_model(docs, spark.createDataFrame(given, LABELS))
     assert score_toxicity(docs, model).select("score", "evidence").collect() == [(score, [])] * 3
 
 
+def test_one_toxic_example_is_found_again_and_other_texts_get_the_base_rate(spark):
+    docs = texts_frame(spark, ["one", "two", None])
+    model = train_toxicity_model(docs, spark.createDataFrame([(0, 1), (1, 0)], LABELS))
+    found = score_toxicity(docs, model).select("score", "evidence").collect()
+    assert found == [(1.0, [(0, 1, 1.0)]), (0.5, []), (0.5, [])]
+
+
+def test_an_insult_that_few_examples_hold_is_found(spark, corpus):
+    rng = random.Random(4)
+    # "vorkle" is a made-up insult.
+    rare = [f"{prose(rng, 20)} vorkle" for _ in range(3)]
+    texts, toxic = rare + corpus[0][:TRAINING], [1] * 3 + corpus[1][:TRAINING]
+    model = train_toxicity_model(texts_frame(spark, texts), spark.createDataFrame(list(enumerate(toxic)), LABELS))
+    assert "vorkle" not in model.terms
+    for row in score_toxicity(texts_frame(spark, [*rare, *rare, "you vorkle"]), model).collect():
+        assert row.score >= 0.7 and row.evidence[0].doc_id < 3
+    harmless = score_toxicity(texts_frame(spark, [prose(rng, 80) for _ in range(300)]), model)
+    assert harmless.where("score >= 0.7").count() <= 3
+
+
 def test_the_model_keeps_its_bounds(spark, monkeypatch, corpus, labels):
     monkeypatch.setattr(toxicity, "MAX_POSTINGS", 20)
     model = train_toxicity_model(texts_frame(spark, corpus[0]), labels, max_examples=400, max_terms=3)
