@@ -16,13 +16,13 @@ CENTRAL_TYPES = ("response", "revisit", "resource")
 _LISTS = (("requests", "request"), ("metadata", "metadata"), ("others", "other"))
 
 
-def assemble_captures(records: DataFrame, max_hops: int = 3, max_companions: int = 1_000) -> DataFrame:
+def assemble_captures(records: DataFrame, max_companions: int = 1_000) -> DataFrame:
     """One row per capture: ``capture_id``, ``part``, ``response``, ``requests``, ``metadata`` and ``others``.
 
     Each nested record has all the input's columns, and lists are in order of ``record_id``. A record
     joins the central record that ``concurrent_to`` links lead to in the fewest hops, in either
-    direction, as crawlers differ in that; of several, the lowest id. One that reaches none within
-    ``max_hops``, or has no id, gets a row of its own. So every record appears once, and of those that
+    direction, as crawlers differ in that; of several, the lowest id. One that reaches none by any
+    number of hops, or has no id, gets a row of its own. So every record appears once, and of those that
     share an id one is kept. A capture with over ``max_companions`` records continues in further
     parts of about that size; only part 0 has the response.
     """
@@ -33,7 +33,7 @@ def assemble_captures(records: DataFrame, max_hops: int = 3, max_companions: int
     stored = materialize(stored, "records")
     centres, companions = stored.where("kind = 'centre'"), stored.where("kind != 'centre'")
 
-    attached = _attach(stored, max_hops)
+    attached = _attach(stored)
     sizes = attached.groupBy("capture_id").agg(F.ceil(F.count("*") / max_companions).alias("parts"))
     attached = join_back(attached, sizes.where("parts > 1"), "capture_id", "left")
     placed = _distinct(companions).join(attached, "id", "left")
@@ -92,17 +92,16 @@ def _distinct(stored: DataFrame) -> DataFrame:
     return first_per_group(stored, ["id"], ["kind"])
 
 
-def _attach(stored: DataFrame, max_hops: int) -> DataFrame:
+def _attach(stored: DataFrame) -> DataFrame:
     """The ``capture_id`` of each companion's ``id`` that a breadth-first search from the central records reaches."""
     stated = stored.select("id", F.explode("record.concurrent_to").alias("other"))
     links = stated.union(stated.select("other", "id"))
     frontier = stored.where("kind = 'centre'").selectExpr("id", "id AS capture_id")
     waiting, attached = stored.where("kind != 'centre'").select("id"), frontier.limit(0)
-    for _ in range(max_hops):
+    while True:
         reached = links.join(waiting, "id", "semi").join(frontier.withColumnRenamed("id", "other"), "other")
         frontier = materialize(reached.groupBy("id").agg(F.min("capture_id").alias("capture_id")), "attached")
         attached = attached.union(frontier)
         waiting = materialize(waiting.join(frontier, "id", "anti"), "waiting")
-        if waiting.isEmpty():
-            break
-    return attached
+        if waiting.isEmpty() or frontier.isEmpty():
+            return attached

@@ -82,6 +82,17 @@ def test_links_are_followed_in_both_directions_and_no_record_is_lost(spark):
     ]
 
 
+def test_a_long_chain_is_followed_to_its_end_and_a_loop_without_a_response_stays_apart(spark):
+    chain = [(f"m{number}", "metadata", [f"m{number - 1}" if number else "r"]) for number in range(7)]
+    rows = [("r", "response", None), *chain, ("x", "metadata", ["y"]), ("y", "metadata", ["x"])]
+    found = assemble_captures(spark.createDataFrame(rows, LINKED)).orderBy("capture_id").collect()
+    assert [(row.capture_id, ids(row.metadata)) for row in found] == [
+        ("r", [f"m{number}" for number in range(7)]),
+        ("x", ["x"]),
+        ("y", ["y"]),
+    ]
+
+
 def test_a_flooded_capture_continues_in_parts(spark):
     rows = [("r", "response", None), *((f"m{number}", "metadata", ["r"]) for number in range(1_000))]
     parts = assemble_captures(spark.createDataFrame(rows, LINKED), max_companions=100).collect()
