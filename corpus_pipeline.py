@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitelink.llm.jaccard_join import JaccardJoin
 from sitelink.llm.language import UNDETERMINED, identify_language
-from sitelink.llm.queries import packing_manifest, standard_language_model, standard_mix
+from sitelink.llm.queries import standard_language_model, standard_mix, training_sequences
 from sitelink.llm.sanitization import sanitize
 from sitelink.llm.tables import read_table
 from sitelink.sources.scratch import scratch_path, scratch_scope
@@ -54,8 +54,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place in a training sequence of each piece of each row, repeated or not. A null text is one end token."""
-    return packing_manifest(docs)
+    """One row per training sequence, with its token ids. Repeated rows are all packed; a null text is one end token."""
+    return training_sequences(docs)
 
 
 STAGES = [

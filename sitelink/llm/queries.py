@@ -11,7 +11,7 @@ from sitelink.llm.identifiers import DETECTORS
 from sitelink.llm.jaccard_join import JaccardJoin
 from sitelink.llm.language import LanguageModel, identify_language, train_language_model
 from sitelink.llm.mixing import Mix, mix_sources, repeating_weights
-from sitelink.llm.packing import cut_into_pieces, pack_pieces
+from sitelink.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from sitelink.llm.sanitization import TERM, sanitize
 from sitelink.llm.tables import read_table
 from sitelink.llm.token_counts import count_tokens
@@ -95,10 +95,19 @@ def standard_language_model(docs: DataFrame) -> LanguageModel:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packing of the documents, with a checksum of each piece in place of its ids."""
-    pieces = cut_into_pieces(docs, Vocabulary.read(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = _standard_pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents packed into sequences, each with its token ids and the document and offset of each piece."""
+    return assemble_sequences(pack_pieces(_standard_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _standard_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_into_pieces(docs, Vocabulary.read(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _held_out_for_language() -> Column:
     return _fold(4) == 2
 

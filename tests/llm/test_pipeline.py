@@ -3,13 +3,29 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sitelink.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER
 from sitelink.llm.tables import read_table
 from sitelink.sources.scratch import materialize
 from tests.llm.support import DOCUMENTS, edited, prose
+from tests.llm.test_tokens_and_packing import library_encoder
+
+
+def assert_sequences_hold(sequences, docs):
+    encode, expected, found = library_encoder(TOKENIZER), Counter(), Counter()
+    for doc in docs:
+        ids = [*encode(doc.text), END_OF_DOCUMENT]
+        for start in range(0, len(ids), SEQUENCE_TOKENS):
+            expected[doc.doc_id, tuple(ids[start : start + SEQUENCE_TOKENS])] += 1
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= SEQUENCE_TOKENS
+        found.update(zip(sequence.doc_ids, (tuple(piece.tolist()) for piece in np.split(ids, sequence.offsets[1:]))))
+    assert found == expected
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +50,7 @@ def test_each_stage_decides_and_the_run_chains_them(spark, folder):
         docs = materialize(stage(spark, docs.withColumns(clashes), folder), name)
         kept[name] = docs.collect()
         assert name == "packing" or docs.dtypes == read_table(spark, folder, "documents").dtypes
-    ids = {name: Counter(row.doc_id for row in rows) for name, rows in kept.items()}
+    ids = {name: Counter(row.doc_id for row in rows) for name, rows in kept.items() if name != "packing"}
 
     assert set(ids["language_id"]) == set(range(60)) - {7, 8, 9}
     assert [row.lang for row in kept["language_id"] if row.doc_id == 11] == ["bb"]
@@ -43,8 +59,14 @@ def test_each_stage_decides_and_the_run_chains_them(spark, folder):
     assert [(row.doc_id, row.text[-10:], row.n_chars - len(row.text)) for row in changed] == [(6, "to [EMAIL]", 0)]
     assert set(kept["source_mix"]) <= set(kept["pii"])
     assert [ids["source_mix"][number] for number in range(56, 60)] == [3] * 4
-    assert Counter(row.doc_id for row in kept["packing"] if row.piece == 0) == ids["source_mix"]
-    assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(kept["packing"])
+    assert_sequences_hold(kept["packing"], kept["source_mix"])
+    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(kept["packing"])
+
+
+def test_the_last_stage_gives_the_tokens_of_every_row(spark):
+    rows = [(0, "twice"), (0, "twice"), (1, None), (2, prose(random.Random(2), 6_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert_sequences_hold(corpus_pipeline.pack_into_sequences(spark, docs, "").collect(), docs.collect())
 
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
