@@ -49,7 +49,7 @@ def data_dir(data_root, tmp_path_factory):
 def results(request, spark, data_dir):
     """The selected queries, started a few at a time: on small tables one alone leaves most cores idle."""
     items = (item for item in request.session.items if item.originalname == "test_query_equals_its_sql")
-    selected = [item.callspec.params["name"] for item in items]
+    selected = [item.callspec.params["name"] for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda query: query(spark, str(data_dir)).toArrow(), QUERIES[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
