@@ -2,5 +2,5 @@
 
 ``join`` is the exact join within blocks, ``prefix_index`` its way through large blocks, and
 ``minhash`` the approximate join for searches that have no blocks. All three reject most
-pairs by the ``fingerprints`` of their texts and score the remainder exactly.
+pairs cheaply, by ``fingerprints`` or ``postings``, and score the remainder exactly.
 """

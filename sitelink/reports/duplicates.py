@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from sitelink.operators.graph import connected_components, follow_pointers
 from sitelink.operators.linkage import COMPARED_FIELDS, MASTER_PLACE, NAMED_SCORES, SPELLING, with_spelling
 from sitelink.operators.master import SITE_IDENTITY
-from sitelink.operators.relational import first_per_group, join_back, spread
-from sitelink.operators.similarity.fingerprints import with_fingerprints
+from sitelink.operators.relational import first_per_group, join_back
 from sitelink.operators.similarity.join import block_key, in_blocks, similarity_join
 from sitelink.sources.scratch import materialize
 
@@ -44,7 +43,7 @@ def shared_address_sites(master: DataFrame) -> DataFrame:
 
 def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFrame:
     """Each pair of alike spellings in one city, the lower id as ``probe``. ``rows`` has no null key."""
-    indexed = materialize(with_fingerprints(spread(rows.select(id_column, *SPELLING)), COMPARED_FIELDS), "spellings")
+    indexed = materialize(rows.select(id_column, *SPELLING), "spellings")
     blocked = in_blocks(indexed.withColumn("_order", F.col(id_column)), block_key("country_key", "city_key"))
     return similarity_join(blocked, blocked, COMPARED_FIELDS, threshold)
 

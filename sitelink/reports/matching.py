@@ -34,7 +34,6 @@ from sitelink.operators.linkage import (
 )
 from sitelink.operators.ranking import with_rank
 from sitelink.operators.relational import join_null_safe, spread, union_all
-from sitelink.operators.similarity.fingerprints import with_fingerprints
 from sitelink.operators.similarity.join import in_blocks
 from sitelink.operators.similarity.minhash import minhash_join
 from sitelink.records import AUDIT, DOCUMENT, RecordKind
@@ -157,7 +156,7 @@ def score_quantiles(decisions: DataFrame, percent_points: Sequence[int] = (5, 25
 def unmatched_record_reasons(records: DataFrame, linker: Linker) -> DataFrame:
     """For each unmatched record, the first step of the search at which it had nothing left."""
     left_over = unmatched(linker.decide(distinct_spellings(records))).select(*SPELLING)
-    spellings = materialize(with_fingerprints(spread(left_over), COMPARED_FIELDS), "unmatched")
+    spellings = materialize(left_over, "unmatched")
     sites_per_block = _sites_per_block(linker.sites)
     explained = _with_site_count(spellings.select(*SPELLING), sites_per_block, search_block(), "candidate_count")
     explained = _with_site_count(explained, sites_per_block, site_blocks()[-1], "sites_in_country")

@@ -24,6 +24,22 @@ class Work:
             totals["written"] += metrics["Output Metrics"]["Records Written"]
         return totals
 
+    def bytes_moved(self) -> Counter:
+        """The bytes that all tasks shuffled, spilled and wrote."""
+        totals = Counter()
+        for metrics in (task["Task Metrics"] for task in self.tasks):
+            totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            totals["spilled"] += metrics["Disk Bytes Spilled"]
+            totals["written"] += metrics["Output Metrics"]["Bytes Written"]
+        return totals
+
+    def shuffles_of(self, at_least: int, unit: str = "Records") -> int:
+        """How many stages shuffled at least so many ``Records`` or ``Bytes``."""
+        stages = Counter()
+        for task in self.tasks:
+            stages[task["Stage ID"]] += task["Task Metrics"]["Shuffle Write Metrics"][f"Shuffle {unit} Written"]
+        return sum(amount >= at_least for amount in stages.values())
+
     def largest_share_of_a_join(self, at_least: int) -> float:
         """Over the joins that gave out at least so many rows, the largest share of them that one task gave."""
         counters, nodes = set(), [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event]
