@@ -1,7 +1,11 @@
 """The bytes that linking shuffles and stores, measured on made-up sites and documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from sitelink.learning.links import learned_links
+from sitelink.learning.model import INTERCEPT, MatchModel
+from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
 from sitelink.sources.scratch import materialize
 from tests.support.events import recorded
@@ -41,3 +45,15 @@ def test_a_search_moves_less_than_the_trigrams_of_its_two_sides(session, sites,
         pairs = similarity_join(blocked, blocked, FIELDS, 0.3, limits=limits)
         assert_each_site_finds_itself(pairs.select("probe.site_id", "target.site_id"))
     assert work.bytes_moved().total() < 1.5 * TRIGRAM_BYTES
+
+
+def test_the_model_judges_pairs_without_shuffling_them(session, sites, tmp_path):
+    neighbours = sites.withColumn("address", F.expr("concat(translate(address, '0123456789', 'ghijklmnop'), ' 7')"))
+    names = "'audit' AS source", "site_id AS reference_id", "site_name AS record_name"
+    misspelled = neighbours.withColumn("site_name", F.expr("concat(site_name, ' AG')")).where("int(site_id) < 100")
+    records = with_spelling(misspelled.selectExpr(*names, *MASTER_PLACE), MASTER_PLACE)
+    model = MatchModel({INTERCEPT: -5.0, "name_similarity": 10.0})
+    with recorded(session, tmp_path / "log") as work:
+        linked = learned_links(records, Linker(neighbours), model).where("runner_up_probability IS NOT NULL")
+        assert_rows(linked.select("reference_id", "site_id"), [(str(number),) * 2 for number in range(100)])
+    assert work.rows()["shuffled"] + work.rows()["written"] < 20 * ROWS
