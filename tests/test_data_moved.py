@@ -1,5 +1,7 @@
 """The bytes that linking shuffles and stores, measured on made-up sites and documents."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from sitelink.learning.links import learned_links
 from sitelink.learning.model import INTERCEPT, MatchModel
 from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
+from sitelink.plans import history
+from sitelink.schemas import DOCUMENTS, SITES
 from sitelink.sources.scratch import materialize
+from sitelink.sources.tables import literal_table
+from sitelink.sources.warehouse import Warehouse
 from tests.support.events import recorded
-from tests.support.example import site_id
+from tests.support.example import ALDER, document, frame, site_id
 from tests.support.frames import assert_rows
 
 ROWS = 1_000
@@ -57,3 +63,22 @@ def test_the_model_judges_pairs_without_shuffling_them(session, sites, tmp_path)
         linked = learned_links(records, Linker(neighbours), model).where("runner_up_probability IS NOT NULL")
         assert_rows(linked.select("reference_id", "site_id"), [(str(number),) * 2 for number in range(100)])
     assert work.rows()["shuffled"] + work.rows()["written"] < 20 * ROWS
+
+
+def many_documents(session):
+    rows = frame(session, DOCUMENTS, [document("C", "GMPC", *ALDER, "2024-01-01")])
+    numbers = F.expr(f"explode(transform(sequence(1, {ROWS}), number -> concat('C', number)))")
+    return materialize(rows.withColumn("certificate_number", numbers), "raw")
+
+
+def unchanging_feeds(session):
+    no_site, no_document = (literal_table(session, [], source.change_schema.toDDL()) for source in (SITES, DOCUMENTS))
+    return history.Feeds(frame(session, SITES), no_site, many_documents(session), no_document)
+
+
+def test_a_run_of_the_match_history_shuffles_its_documents_once(session, tmp_path):
+    warehouse, feeds = Warehouse(session, str(tmp_path / "root")), unchanging_feeds(session)
+    with recorded(session, tmp_path / "log") as work:
+        history.record_match_decisions(warehouse, feeds, [date(2025, 6, 1)])
+    assert_rows(history.match_stretches(warehouse).select("site_id"), [(site_id(1),)] * ROWS)
+    assert work.shuffles_of(ROWS) == 1
