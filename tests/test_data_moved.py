@@ -82,3 +82,12 @@ def test_a_run_of_the_match_history_shuffles_its_documents_once(session, tmp_pat
         history.record_match_decisions(warehouse, feeds, [date(2025, 6, 1)])
     assert_rows(history.match_stretches(warehouse).select("site_id"), [(site_id(1),)] * ROWS)
     assert work.shuffles_of(ROWS) == 1
+
+
+def test_a_compliance_run_does_not_shuffle_unchanged_documents(session, tmp_path):
+    warehouse, feeds = Warehouse(session, str(tmp_path / "root")), unchanging_feeds(session)
+    with recorded(session, tmp_path / "log") as work:
+        history.record_compliance(warehouse, feeds, [date(2025, 6, 1)])
+    compliant = history.status_stretches(warehouse).where("compliance_status = 'compliant'")
+    assert_rows(compliant.select("site_id"), [(site_id(1),)])
+    assert work.shuffles_of(ROWS) == 0
