@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from sitelink.learning.links import learned_links
 from sitelink.learning.model import INTERCEPT, MatchModel
 from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
+from sitelink.operators.master import site_master
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
-from sitelink.plans import history
+from sitelink.operators.staging import stage_documents
+from sitelink.plans import history, incremental
+from sitelink.records import DOCUMENT
 from sitelink.schemas import DOCUMENTS, SITES
 from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import literal_table
@@ -84,6 +87,16 @@ def test_a_run_of_the_match_history_shuffles_its_documents_once(session, tmp_pat
     assert work.shuffles_of(ROWS) == 1
 
 
+def test_reconciling_shuffles_the_stored_matches_once(session, tmp_path):
+    warehouse, master = Warehouse(session, str(tmp_path / "root")), site_master(frame(session, SITES))
+    warehouse.replace("matches", Linker(master).match_table(stage_documents(many_documents(session)), DOCUMENT))
+    changed = Linker(master.where(F.col("site_id") != site_id(1)))
+    with recorded(session, tmp_path / "log") as work:
+        differences = incremental.reconcile_matches(warehouse, changed, {DOCUMENT: "matches"})
+    assert_rows(differences.select("old_site_id"), [(site_id(1),)] * ROWS)
+    assert work.shuffles_of(ROWS) == 1
+
+
 def test_a_compliance_run_does_not_shuffle_unchanged_documents(session, tmp_path):
     warehouse, feeds = Warehouse(session, str(tmp_path / "root")), unchanging_feeds(session)
     with recorded(session, tmp_path / "log") as work:
