@@ -193,5 +193,5 @@ class Update:
 
     def _write(self, name: str, label: str, rows: DataFrame) -> Table:
         part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._warehouse.folder.child(part))
+        rows.write.parquet(self._warehouse.folder.child(part), compression="zstd")
         return Table(rows.schema.jsonValue(), {label: part})

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,11 @@ def test_a_compliance_run_does_not_shuffle_unchanged_documents(session, tmp_path
     compliant = history.status_stretches(warehouse).where("compliance_status = 'compliant'")
     assert_rows(compliant.select("site_id"), [(site_id(1),)])
     assert work.shuffles_of(ROWS) == 0
+
+
+def codecs_of(stored) -> set[str]:
+    return {pq.read_metadata(path).row_group(0).column(0).compression for path in stored.inputFiles()}
+
+
+def test_warehouse_tables_are_compressed_tightly(session, sites, tmp_path):
+    assert codecs_of(Warehouse(session, str(tmp_path)).replace("sites", sites)) == {"ZSTD"}
