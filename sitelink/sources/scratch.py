@@ -48,7 +48,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.options(**_WRITE_OPTIONS).parquet(path)
+    frame.write.options(**_WRITE_OPTIONS).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -113,3 +113,7 @@ def codecs_of(stored) -> set[str]:
 
 def test_warehouse_tables_are_compressed_tightly(session, sites, tmp_path):
     assert codecs_of(Warehouse(session, str(tmp_path)).replace("sites", sites)) == {"ZSTD"}
+
+
+def test_working_tables_are_compressed_tightly(sites):
+    assert codecs_of(sites) == {"ZSTD"}
