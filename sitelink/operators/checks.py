@@ -35,8 +35,9 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_relationship(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The children whose non-null key no parent has."""
-    return children.where(F.isnotnull(key)).join(parents.select(key), key, "anti")
+    """The children whose non-null key no parent has. Keys are compared first, so sound rows need not be shuffled."""
+    orphaned = children.select(key).where(F.isnotnull(key)).distinct().join(parents.select(key), key, "anti")
+    return join_back(children, orphaned, key, "semi")
 
 
 def check_in_order(rows: DataFrame, earlier: str, later: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sitelink.learning.links import learned_links
 from sitelink.learning.model import INTERCEPT, MatchModel
+from sitelink.operators.checks import check_relationship
 from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
 from sitelink.operators.master import site_master
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
@@ -117,3 +118,11 @@ def test_warehouse_tables_are_compressed_tightly(session, sites, tmp_path):
 
 def test_working_tables_are_compressed_tightly(sites):
     assert codecs_of(sites) == {"ZSTD"}
+
+
+def test_rows_that_have_a_parent_are_not_shuffled(spark, tmp_path):
+    children = materialize(spark.range(10 * ROWS).selectExpr("id", "if(id = 0, -1, id % 10) AS key"), "children")
+    with recorded(spark, tmp_path / "log") as work:
+        parents = spark.range(10**7).where("id < 10").toDF("key")
+        assert_rows(check_relationship(children, parents, "key"), [(-1, 0)])
+    assert work.rows()["shuffled"] < ROWS
