@@ -13,6 +13,7 @@ from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
 from sitelink.operators.master import site_master
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
 from sitelink.operators.staging import stage_documents
+from sitelink.operators.versions import loaded_versions, winning_versions
 from sitelink.plans import history, incremental
 from sitelink.records import DOCUMENT
 from sitelink.schemas import DOCUMENTS, SITES
@@ -126,3 +127,10 @@ def test_rows_that_have_a_parent_are_not_shuffled(spark, tmp_path):
         parents = spark.range(10**7).where("id < 10").toDF("key")
         assert_rows(check_relationship(children, parents, "key"), [(-1, 0)])
     assert work.rows()["shuffled"] < ROWS
+
+
+def test_versions_compete_without_their_normalized_texts(session):
+    versions = materialize(loaded_versions(many_documents(session), DOCUMENT), "versions")
+    winners = winning_versions(versions, DOCUMENT).select("certificate_number", "site_name")
+    assert winners.count() == ROWS
+    assert "_normalized" not in winners._jdf.queryExecution().optimizedPlan().toString().rpartition("Relation")[0]
