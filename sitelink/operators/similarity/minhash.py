@@ -42,9 +42,7 @@ def minhash_join(
     least ``recall``, each pair found is scored exactly, and fixed seeds make the result repeat.
     """
     bands = bands_for(recall, threshold, hashes_per_field * len(fields))
-    entries = for_each(
-        probes.sparkSession, lambda side: number_entries(with_fingerprints(side, fields)), [probes, targets]
-    )
+    entries = for_each(probes.sparkSession, number_entries, [probes, targets])
     buckets = for_each(probes.sparkSession, lambda side: _in_buckets(side, fields, bands, hashes_per_field), entries)
     candidates = (
         join_splitting_hot_keys(*buckets, "bucket", shard_rows)
@@ -58,16 +56,13 @@ def minhash_join(
 def _in_buckets(entries: DataFrame, fields: Sequence[str], bands: int, hashes_per_field: int) -> DataFrame:
     """One row per band of each entry that has a word in every field."""
 
-    def band_key(band: int) -> str:
-        return f"xxhash64({', '.join(f'min(xxhash64(gram, {band}, {seed}))' for seed in range(hashes_per_field))})"
+    def band_key(field: str) -> str:
+        seeds = range(hashes_per_field)
+        hashed = (f"transform(_{field}_grams, gram -> xxhash64(gram, band, {seed}))" for seed in seeds)
+        return f"xxhash64({', '.join(f'array_min({hashes})' for hashes in hashed)})"
 
-    band_keys = f"array({', '.join(map(band_key, range(bands)))})"
+    buckets = f"transform(sequence(0, {bands - 1}), band -> xxhash64({', '.join(map(band_key, fields))}))"
+    has_words = " AND ".join(f"_{field}_size > 0" for field in fields)
     carried = ["_entry", *fingerprint_columns(fields)]
-    signed = entries.select(*carried)
-    for field in fields:
-        grams = entries.selectExpr("_entry", f"explode(_{field}_grams) AS gram")
-        keys = grams.groupBy("_entry").agg(F.expr(f"{band_keys} AS _{field}_keys"))
-        signed = signed.join(keys.hint("merge"), "_entry")
-    per_band = f"explode(arrays_zip({', '.join(f'_{field}_keys' for field in fields)})) AS band"
-    banded = materialize(signed, "signatures").selectExpr(*carried, per_band)
-    return banded.selectExpr(*carried, "xxhash64(band) AS bucket")
+    signed = with_fingerprints(entries, fields).selectExpr(*carried, f"if({has_words}, {buckets}, NULL) AS buckets")
+    return materialize(signed, "signatures").selectExpr(*carried, "explode(buckets) AS bucket")

@@ -12,6 +12,7 @@ from sitelink.operators.checks import check_relationship
 from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
 from sitelink.operators.master import site_master
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
+from sitelink.operators.similarity.minhash import minhash_join
 from sitelink.operators.staging import stage_documents
 from sitelink.operators.versions import loaded_versions, winning_versions
 from sitelink.plans import history, incremental
@@ -129,6 +130,12 @@ def test_rows_that_have_a_parent_are_not_shuffled(spark, tmp_path):
     assert work.rows()["shuffled"] < ROWS
 
 
+def test_minhash_stores_less_than_the_trigrams_of_its_two_sides(session, sites, tmp_path):
+    with recorded(session, tmp_path / "log") as work:
+        assert_each_site_finds_itself(minhash_join(sites, sites, FIELDS, 0.6).select("probe.site_id", "target.site_id"))
+    assert work.bytes_moved()["written"] < TRIGRAM_BYTES
+
+
 def test_versions_compete_without_their_normalized_texts(session):
     versions = materialize(loaded_versions(many_documents(session), DOCUMENT), "versions")
     winners = winning_versions(versions, DOCUMENT).select("certificate_number", "site_name")
