@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sitelink.concurrency import together
 from sitelink.functions.similarity import report_score, weakest_score
 from sitelink.functions.text import fold_case, normalize_text
-from sitelink.operators.relational import first_per_group, join_null_safe, spread, union_all
+from sitelink.operators.relational import first_per_group, spread, union_all
 from sitelink.operators.similarity.join import block_key, in_blocks, similarity_join, similarity_semi_join
 from sitelink.records import AUDIT, DOCUMENT, Place, RecordKind
 from sitelink.sources.scratch import materialize
@@ -32,6 +32,7 @@ NO_MATCH = "no match found"
 MATCH_METHODS = (EXACT, FUZZY, FUZZY_WITHOUT_CITY, NO_MATCH)
 
 SPELLING = ["name_key", "address_key", "city_key", "country_key"]
+SPELLING_DIGEST = ["_spelling_high", "_spelling_low"]
 EXACT_KEYS = ["name_key", "address_key"]
 COMPARED_FIELDS = ["address_key", "name_key"]
 SCORES = ["name_score", "address_score"]
@@ -59,6 +60,12 @@ def linkable(staged: DataFrame, kind: RecordKind) -> DataFrame:
     return with_spelling(staged, kind.staged_place).withColumnsRenamed(own_names)
 
 
+def with_spelling_digest(rows: DataFrame) -> DataFrame:
+    """Add 128 bits that stand for the spelling in a join, so that its four texts need not be shuffled."""
+    parts = [*SPELLING, *map(F.isnull, SPELLING)]
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in SPELLING_DIGEST})
+
+
 def distinct_spellings(*records: DataFrame) -> DataFrame:
     return union_all(frame.select(*SPELLING) for frame in records).distinct()
 
@@ -177,12 +184,12 @@ class Linker:
         return winners.withColumn("match_method", match_method("_exact")).drop("_exact")
 
     def links(self, *records: DataFrame) -> DataFrame:
-        """For each spelling in the records that has a site, the site's details and the published scores."""
+        """Per spelling in the records that has a site: its digest, the site's details and the published scores."""
         return self.links_of(distinct_spellings(*records))
 
     def links_of(self, spellings: DataFrame) -> DataFrame:
         """The same from one row per spelling, whose other columns are kept."""
-        decisions = self.decide(spellings)
+        decisions = _by_digest(self.decide(spellings))
         details = self.sites.selectExpr(
             "site_id", "site_name", *(f"{name} AS site_{name}" for name in ("address", "city", "country", "status"))
         )
@@ -213,7 +220,12 @@ def resolve_match(records: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has one row per key, so adaptive execution can split a hot spelling's records.
     """
-    return join_null_safe(records, links, SPELLING, "left").fillna({"match_method": NO_MATCH})
+    resolved = with_spelling_digest(records).join(_by_digest(links), SPELLING_DIGEST, "left")
+    return resolved.drop(*SPELLING_DIGEST).fillna({"match_method": NO_MATCH})
+
+
+def _by_digest(links: DataFrame) -> DataFrame:
+    return links if set(SPELLING_DIGEST) <= set(links.columns) else with_spelling_digest(links).drop(*SPELLING)
 
 
 def match_columns(kind: RecordKind) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitelink.learning.links import learned_links
 from sitelink.learning.model import INTERCEPT, MatchModel
 from sitelink.operators.checks import check_relationship
-from sitelink.operators.linkage import MASTER_PLACE, Linker, with_spelling
+from sitelink.operators.linkage import MASTER_PLACE, NO_MATCH, SPELLING, Linker, resolve_match, with_spelling
 from sitelink.operators.master import site_master
 from sitelink.operators.similarity.join import Limits, block_key, in_blocks, similarity_join
 from sitelink.operators.similarity.minhash import minhash_join
@@ -141,3 +141,18 @@ def test_versions_compete_without_their_normalized_texts(session):
     winners = winning_versions(versions, DOCUMENT).select("certificate_number", "site_name")
     assert winners.count() == ROWS
     assert "_normalized" not in winners._jdf.queryExecution().optimizedPlan().toString().rpartition("Relation")[0]
+
+
+def test_records_get_their_links_without_shuffling_their_spellings(session, sites, tmp_path):
+    records = with_spelling(sites, MASTER_PLACE)
+    links = records.selectExpr(*SPELLING, "site_id AS match_method")
+    with recorded(session, tmp_path / "log") as work:
+        assert_each_site_finds_itself(resolve_match(records, links).select("site_id", "match_method"))
+    assert work.bytes_moved()["shuffled"] < ROWS * 2 * 64
+
+
+def test_spellings_that_differ_only_in_nulls_or_word_breaks_keep_their_own_links(session):
+    spellings = [("ab", "c", None, ""), ("a", "bc", None, ""), ("ab", "c", "", None), ("ab", None, "c", "")]
+    records = literal_table(session, spellings, ", ".join(f"{key} string" for key in SPELLING))
+    links = literal_table(session, spellings[:1], records.schema.toDDL()).withColumn("match_method", F.lit("own"))
+    assert_rows(resolve_match(records, links), [(*spellings[0], "own"), *((*keys, NO_MATCH) for keys in spellings[1:])])
