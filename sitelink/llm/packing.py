@@ -8,9 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitelink.llm.batches import concatenated_ranges, offsets_of
 from sitelink.llm.encoding import Vocabulary
@@ -18,6 +17,10 @@ from sitelink.sources.scratch import materialize
 
 ID_BYTES = 4
 PIECES_PER_SHARD = 50_000
+SHARD = "sequence_shard"
+
+# A monotonically increasing id is its task's number times this, plus the row's place in the task.
+_IDS_PER_TASK = 2**33
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -51,33 +54,55 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES
     shards get nearly the same mix of lengths. Spark sorts a shard and streams it through the packer,
     which holds only its open sequences. Pieces of equal ``length`` go in order of ``doc_id`` and
     ``piece``; repeated rows are packed once each. A length outside 1 to ``capacity`` is an error.
+
+    The packer sees only lengths. The pieces themselves are shuffled once, to the ``sequence_shard``
+    that holds all of their sequence, so :func:`assemble_sequences` need not move them again.
     """
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
+    rows = pieces.drop("sequence_id", "offset", SHARD).select(F.struct("*").alias("row"), "length")
     dealing = {"number": F.monotonically_increasing_id(), "first_shard": F.hash(F.spark_partition_id())}
     stored = materialize(rows.sortWithinPartitions("length").withColumns(dealing), "pieces")
     shards = max(1, -(-stored.count() // pieces_per_shard))
+    dealt = stored.withColumn(SHARD, F.expr(f"int(pmod(first_shard + number, {shards}))"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = BestFit(capacity)
         for batch in batches:
             places = np.array([packer.place(length) for length in batch["length"].to_pylist()], np.int64)
             sequences, offsets = places.reshape(-1, 2).T
-            sequence_ids = sequences * shards + batch["shard"].to_numpy()
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
-
+            placed = {"sequence_id": sequences * shards + batch[SHARD].to_numpy(), "offset": offsets}
+            yield pa.record_batch({SHARD: batch[SHARD], "number": batch["number"], **placed})
+
+    # One row per shard: for each task that dealt to it, the places of its pieces in the order of dealing.
+    places = (
+        dealt.select(SHARD, "number", "length", "row.doc_id", "row.piece")
+        .repartitionById(shards, SHARD)
+        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "number")
+        .mapInArrow(place, f"{SHARD} int, number long, sequence_id long, offset long")
+        .repartitionById(shards, SHARD)
+        .groupBy(SHARD, F.expr(f"number div {_IDS_PER_TASK} AS task"))
+        .agg(F.expr("sort_array(collect_list(struct(number, sequence_id, offset))) AS places"))
+        .groupBy(SHARD)
+        .agg(F.expr("map_from_entries(collect_list(struct(task, places))) AS places"))
+    )
+    own_place = F.expr(f"places[number div {_IDS_PER_TASK}][number % {_IDS_PER_TASK} div {shards}]")
     return (
-        stored.withColumn("shard", F.expr(f"int(pmod(first_shard + number, {shards}))"))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.desc("length"), "row.doc_id", "row.piece", "number")
-        .mapInArrow(place, StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
-        .select("row.*", "sequence_id", "offset")
+        dealt.repartitionById(shards, SHARD)
+        .join(places.hint("shuffle_hash"), SHARD)
+        .withColumn("place", own_place)
+        .select("row.*", "place.sequence_id", "place.offset", SHARD)
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` that attention masks need."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+    in_order = Window.partitionBy(*({SHARD} & set(packed.columns)), "sequence_id").orderBy("offset")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = packed.select(
+        "sequence_id",
+        F.collect_list(F.struct("offset", "doc_id", "ids")).over(whole).alias("pieces"),
+        F.lag("offset").over(in_order).alias("offset_before"),
+    )
+    return gathered.where("offset_before IS NULL").select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),

@@ -11,7 +11,7 @@ from sitelink.llm.identifiers import DETECTORS
 from sitelink.llm.jaccard_join import JaccardJoin
 from sitelink.llm.language import LanguageModel, identify_language, train_language_model
 from sitelink.llm.mixing import Mix, mix_sources, repeating_weights
-from sitelink.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from sitelink.llm.packing import SHARD, assemble_sequences, cut_into_pieces, pack_pieces
 from sitelink.llm.sanitization import TERM, sanitize
 from sitelink.llm.tables import read_table
 from sitelink.llm.token_counts import count_tokens
@@ -96,7 +96,7 @@ def standard_language_model(docs: DataFrame) -> LanguageModel:
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packing of the documents, with a checksum of each piece in place of its ids."""
     pieces = _standard_pieces(docs, tokenizer_dir)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).drop(SHARD)
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from sitelink.llm.encoding import Vocabulary
 from sitelink.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
 from sitelink.llm.token_counts import count_tokens
 from tests.llm.support import plan_of, prose, texts_frame
+from tests.support.events import recorded
 
 WORD_BPE = "word_bpe_49k.json"
 # Made-up fragments that sit awkwardly at a cut: white space of all kinds, marks, contractions, special strings.
@@ -114,3 +115,14 @@ def test_packed_sequences_give_every_document_back(spark):
 
 def test_packing_nothing_gives_nothing(spark):
     assert pack_pieces(cut_into_pieces(texts_frame(spark, []), Vocabulary.read(WORD_BPE), 8, 1), 8).collect() == []
+
+
+def test_token_ids_are_shuffled_only_once(spark, tmp_path):
+    ids = "unhex(array_join(transform(sequence(0, id % 64), n -> md5(concat(id, ':', n))), '')) AS ids"
+    pieces = spark.range(3_200).selectExpr("id AS doc_id", "0 AS piece", "4 * (id % 64 + 1) AS length", ids)
+    size = 50 * 16 * sum(range(65))
+    with recorded(spark, tmp_path / "log") as work:
+        sequences = assemble_sequences(pack_pieces(pieces, 256, pieces_per_shard=700)).collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(3_200))
+    assert sum(len(row.ids) for row in sequences) == size
+    assert work.shuffles_of(size // 2, "Bytes") == 1
