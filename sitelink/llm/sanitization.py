@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.llm.expressions import let, lower_bound, running
+from sitelink.llm.frames import BROADCAST_ROWS
 from sitelink.llm.identifiers import DETECTORS, Detector, find_identifiers, find_matches
 from sitelink.operators.relational import join_back
 from sitelink.sources.scratch import materialize
@@ -24,6 +25,10 @@ REMOVED = "[REMOVED]"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _UTF32_MARK = b"\x00\x00\xfe\xff"
+# More than rounding can err by, so that an upper bound never rules out a term that the exact figure would hide.
+_SLACK_BITS = 1e-9
+# Up to this length, going through an array is cheaper than a binary search.
+_SHORT_ARRAY = 64
 
 
 def sanitize(
@@ -52,9 +57,10 @@ def sanitize(
     marked = docs.select(F.struct("*").alias("row"), unless_empty.alias("identifiers"))
     marked = materialize(marked.withColumn("text_key", F.unhex(F.sha2("row.text", 256))), "marked")
 
-    revealing = _revealing_terms(docs, _distinct_texts(marked), max_disclosure, min_support, reach, rank=len(detectors))
+    revealing = _revealing_features(docs, _distinct_texts(marked), max_disclosure, min_support, reach)
     masks = F.transform("identifiers", lambda it: _span(it, it.rank, it.kind, F.format_string("[%S]", it.kind)))
-    spans = F.array_sort(F.concat(masks, F.coalesce("terms", F.array())))
+    terms = _term_spans(F.col("row.text"), F.col("revealing"), rank=len(detectors))
+    spans = F.array_sort(F.when(F.isnull("revealing"), masks).otherwise(F.concat(masks, terms)))
     hidden = join_back(marked, revealing, "text_key", "left").select("row", _with_cover(spans).alias("hidden"))
     changed = hidden.select(
         "row",
@@ -72,41 +78,80 @@ def _distinct_texts(marked: DataFrame) -> DataFrame:
     return materialize(texts, "texts")
 
 
-def _revealing_terms(
-    docs: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int, reach: int, rank: int
+def _revealing_features(
+    docs: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int, reach: int
 ) -> DataFrame:
-    """For each ``text_key``, the spans of the ``terms`` that disclose one of its entities."""
-    circles = _entity_circles(texts, reach)
+    """For each ``text_key``, the features that are ``revealing`` of one of its entities, in ascending order."""
+    n_docs = F.lit(float(docs.count()))
+    frequencies = materialize(docs.select(F.explode(_features()).alias("feature")).groupBy("feature").count(), "counts")
+    tolerated = max_disclosure * F.log2(n_docs / F.col("n_entity"))
+    circles = _entity_circles(texts, reach).withColumns(
+        {
+            # A feature reveals no more than its own information, which is too little if it is more frequent than this.
+            "max_count": n_docs / F.pow(2.0, tolerated - _SLACK_BITS),
+            # The distant terms of an entity's only text have a support of 1, and count only if that suffices.
+            "with_distant": F.col("n_texts") >= min(min_support, 2),
+        }
+    )
+    rare = _rare_features(texts, circles, frequencies)
+
+    own = rare.groupBy("text_key").agg(F.collect_list(F.struct("feature", "count")).alias("rare"))
+    suspects = F.filter("rare", lambda it: it["count"] <= F.col("max_count")).feature
+    paired = join_back(circles, own, "text_key").withColumn("suspects", suspects)
     keys = "circle", "n_entity", "text_key", "copies"
-    near = circles.select(*keys, F.explode("nearby").alias("feature"), F.lit(True).alias("is_near"))
-    # The distant terms of an entity's only text have a support of 1, and are paired with it only if that suffices.
-    distant = circles.where(F.col("n_texts") >= min(min_support, 2)).join(texts.drop("copies"), "text_key")
-    meetings = near.union(distant.select(*keys, F.explode(F.array_except(_features(), "nearby")), F.lit(False)))
+    near = paired.select(*keys, F.explode(F.array_intersect("suspects", "nearby")).alias("feature"))
+    distant = paired.where("with_distant").select(*keys, F.explode(F.array_except("suspects", "nearby")))
+    meetings = near.withColumn("is_near", F.lit(True)).union(distant.withColumn("is_near", F.lit(False)))
+    meetings = materialize(meetings, "meetings")
+
     together = meetings.groupBy("circle", "n_entity", "feature").agg(
         F.sum("copies").alias("n_both"), (F.bool_or("is_near") | (F.count("*") >= min_support)).alias("is_tied")
     )
-    frequencies = docs.select(F.explode(_features()).alias("feature")).groupBy("feature").count()
-    n_docs = F.lit(float(docs.count()))
-    information = F.log2(n_docs / F.col("n_entity"))
     revealed = F.log2(n_docs * F.col("n_both") / F.col("count") / F.col("n_entity"))
-    disclosing = join_back(together.where("is_tied"), frequencies, "feature")
-    disclosing = disclosing.where(revealed > max_disclosure * information).select("circle", "feature")
-    hits = join_back(meetings, disclosing, ["circle", "feature"]).select("text_key", "feature").distinct()
-    hits = materialize(hits, "disclosing")
-
-    term, stem = F.col("term"), _stem(F.col("term.value"))
-    terms = texts.join(hits, "text_key", "semi").select(
-        "text_key", F.explode(find_matches(F.col("text"), TERM)).alias("term")
+    disclosing = join_back(together.where("is_tied"), rare.select("feature", "count").distinct(), "feature")
+    disclosing = disclosing.where(revealed > tolerated).select("circle", "feature")
+    hits = join_back(meetings, disclosing, ["circle", "feature"])
+    return hits.groupBy("text_key").agg(F.sort_array(F.collect_set("feature")).alias("revealing"))
+
+
+def _rare_features(texts: DataFrame, circles: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each ``feature`` of a text whose ``count`` is low enough for it to disclose one of the text's entities.
+
+    Most words of a text are common ones. Their counts are broadcast, so they are ruled out before any shuffle.
+    """
+    wanted = circles.groupBy("text_key").agg(
+        F.max("max_count").alias("max_count"),
+        F.when(~F.bool_or("with_distant"), F.array_distinct(F.flatten(F.collect_list("nearby")))).alias("only"),
     )
-    stem_hits = hits.select("text_key", F.col("feature").alias("stem"), F.lit(REMOVED).alias("removal"))
-    return (
-        terms.withColumns({"feature": F.xxhash64(term.value), "stem": F.xxhash64(stem)})
-        .join(hits, ["text_key", "feature"], "semi")
-        .join(stem_hits, ["text_key", "stem"], "left")
-        .withColumn("span", _span(term, F.lit(rank), F.lit(TERM.kind), F.coalesce("removal", stem, F.lit(REMOVED))))
-        .groupBy("text_key")
-        .agg(F.collect_list("span").alias("terms"))
+    features = texts.join(wanted, "text_key").select(
+        "text_key", "max_count", F.explode(F.coalesce("only", _features())).alias("feature")
     )
+    # However large the corpus, no more than n features can each have an nth of all occurrences.
+    (occurrences,) = frequencies.agg(F.sum("count")).first()
+    common = frequencies.where(F.col("count") >= (occurrences or 0) / BROADCAST_ROWS)
+    is_rare = F.coalesce("count", F.lit(0)) <= F.col("max_count")
+    uncommon = features.join(F.broadcast(common), "feature", "left").where(is_rare).drop("count")
+    counted = uncommon.join(frequencies.hint("merge"), "feature").where(is_rare)
+    return materialize(counted.select("text_key", "feature", "count"), "rare")
+
+
+def _term_spans(text: Column, features: Column, rank: int) -> Column:
+    """The spans of the terms that are among the ascending features. A term whose stem is too is removed."""
+
+    def spans(listed: Column) -> Column:
+        def is_listed(value: Column) -> Column:
+            feature = F.xxhash64(value)
+            searched = F.get(listed, lower_bound(listed, feature)).eqNullSafe(feature)
+            return F.when(F.size(listed) <= _SHORT_ARRAY, F.array_contains(listed, feature)).otherwise(searched)
+
+        def hidden(term: Column) -> Column:
+            stem = _stem(term.value)
+            replacement = F.coalesce(F.when(~is_listed(stem), stem), F.lit(REMOVED))
+            return _span(term, F.lit(rank), F.lit(TERM.kind), replacement)
+
+        return F.transform(F.filter(find_matches(text, TERM), lambda term: is_listed(term.value)), hidden)
+
+    return let(features, spans)
 
 
 def _entity_circles(texts: DataFrame, reach: int) -> DataFrame:

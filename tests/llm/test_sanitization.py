@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sitelink.llm.identifiers import Detector, find_identifiers
 from sitelink.llm.sanitization import sanitize
 from tests.llm.support import assert_native, prose, texts_frame
+from tests.support.events import recorded
 
 
 def digits(value):
@@ -121,3 +122,21 @@ def test_terms_beside_an_entity_of_one_text_are_hidden(spark, min_support, dista
 
 def test_an_empty_table_stays_empty(spark):
     assert sanitize(texts_frame(spark, [])).collect() == []
+
+
+def test_common_words_are_never_paired_with_entities(spark, tmp_path):
+    n_texts, n_words = 400, 300
+    filler = " ".join(f"word{number}" for number in range(n_words))
+    texts = [f"nick{number // 2} {filler} {'ab'[number % 2]} u{number // 2}@example.org" for number in range(n_texts)]
+    with recorded(spark, tmp_path / "log") as work:
+        rows = sanitize(texts_frame(spark, texts)).collect()
+    expected = {f"nic* {filler} {letter} [EMAIL]": n_texts // 2 for letter in "ab"}
+    assert Counter(row.sanitized_text for row in rows) == expected
+    assert work.rows()["shuffled"] + work.rows()["written"] < n_texts * n_words / 4
+
+
+def test_any_number_of_terms_is_hidden_in_one_text(spark):
+    names = " ".join(f"name{number} and" for number in range(200))
+    texts = [f"{names} to a@example.org", f"{names} or a@example.org", *["name and to or"] * 50]
+    rows = sanitize(texts_frame(spark, texts)).where("doc_id = 0").collect()
+    assert [row.sanitized_text for row in rows] == ["nam* and " * 200 + "to [EMAIL]"]
