@@ -22,7 +22,7 @@ from sitelink.sources.scratch import materialize
 from sitelink.sources.tables import literal_table
 from sitelink.sources.warehouse import Warehouse
 from tests.support.events import recorded
-from tests.support.example import ALDER, document, frame, site_id
+from tests.support.example import ALDER, document, frame, site, site_id
 from tests.support.frames import assert_rows
 
 ROWS = 1_000
@@ -110,6 +110,23 @@ def test_a_compliance_run_does_not_shuffle_unchanged_documents(session, tmp_path
     assert work.shuffles_of(ROWS) == 0
 
 
+@pytest.mark.parametrize("record", [history.record_compliance, history.record_match_decisions])
+def test_runs_share_the_work_on_unchanged_sites_and_spellings(session, sites, tmp_path, record):
+    places = [tuple(row) for row in sites.select(*MASTER_PLACE).collect()]
+    raw_sites = frame(session, SITES, [site(number, *place) for number, place in enumerate(places)])
+    misspelled = [document(name, "GMPC", f"{name} AG", *rest, "2024-01-01") for name, *rest in places]
+    no_site, no_document = (literal_table(session, [], source.change_schema.toDDL()) for source in (SITES, DOCUMENTS))
+    feeds = history.Feeds(raw_sites, no_site, frame(session, DOCUMENTS, misspelled), no_document)
+
+    def moved_by(n_runs: int) -> int:
+        warehouse = Warehouse(session, str(tmp_path / f"root{n_runs}"))
+        with recorded(session, tmp_path / f"log{n_runs}") as work:
+            record(warehouse, feeds, [date(2025, 6, 1 + run) for run in range(n_runs)])
+        return work.bytes_moved().total()
+
+    assert moved_by(3) < 2 * moved_by(1)
+
+
 def codecs_of(stored) -> set[str]:
     return {pq.read_metadata(path).row_group(0).column(0).compression for path in stored.inputFiles()}
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitelink.operators.similarity import join
+from sitelink.plans import history
 from sitelink.queries.catalog import QUERIES
 from sitelink.schemas import SOURCES
 from sitelink.sources.tables import SCHEMAS
@@ -67,3 +68,10 @@ def test_query_equals_its_sql(results, data_dir, name):
 def test_the_routes_for_large_cities_give_the_same_rows(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(join, "DEFAULT_LIMITS", join.Limits(scan=3, two_passes=5, shard=10, witnesses=4, idle=0))
     assert rows_of(QUERIES[name](spark, str(data_dir))) == rows_of(run_sql(statement_of(name), data_dir))
+
+
+@pytest.mark.parametrize(("name", "runs_at_once"), [("match_history", 3), ("compliance_snapshots", 2)])
+def test_runs_that_share_an_index_get_their_own_matches(spark, data_dir, monkeypatch, name, runs_at_once):
+    monkeypatch.setattr(join, "DEFAULT_LIMITS", join.Limits(scan=3, two_passes=5, shard=10, idle=0))
+    monkeypatch.setattr(history, "RUNS_AT_ONCE", runs_at_once)
+    assert rows_of(QUERIES[name](spark, str(data_dir))) == rows_of(run_sql(statement_of(name), data_dir))
