@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from sitelink.llm.batches import concatenated_ranges, offsets_of
 from sitelink.llm.encoding import Vocabulary
-from sitelink.sources.scratch import materialize
+from sitelink.sources.scratch import materialize_in_buckets
 
 ID_BYTES = 4
 PIECES_PER_SHARD = 50_000
-SHARD = "sequence_shard"
 
-# A monotonically increasing id is its task's number times this, plus the row's place in the task.
-_IDS_PER_TASK = 2**33
+# A power of two, so that each task's monotonically increasing ids begin at the start of a chunk.
+_PIECES_PER_CHUNK = 2**12
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -55,47 +54,44 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES
     which holds only its open sequences. Pieces of equal ``length`` go in order of ``doc_id`` and
     ``piece``; repeated rows are packed once each. A length outside 1 to ``capacity`` is an error.
 
-    The packer sees only lengths. The pieces themselves are shuffled once, to the ``sequence_shard``
-    that holds all of their sequence, so :func:`assemble_sequences` need not move them again.
+    The packer sees only lengths, and the places are brought to where the pieces are stored. So the pieces
+    are first shuffled by :func:`assemble_sequences`, and no task ever takes the tokens of a whole shard.
     """
-    rows = pieces.drop("sequence_id", "offset", SHARD).select(F.struct("*").alias("row"), "length")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
     dealing = {"number": F.monotonically_increasing_id(), "first_shard": F.hash(F.spark_partition_id())}
-    stored = materialize(rows.sortWithinPartitions("length").withColumns(dealing), "pieces")
+    numbered = rows.sortWithinPartitions("length").withColumns(dealing)
+    chunk = F.expr(f"number div {_PIECES_PER_CHUNK} AS chunk")
+    stored = materialize_in_buckets(numbered.select("*", chunk), "pieces", "chunk")
     shards = max(1, -(-stored.count() // pieces_per_shard))
-    dealt = stored.withColumn(SHARD, F.expr(f"int(pmod(first_shard + number, {shards}))"))
+    shard = F.expr(f"int(pmod(first_shard + number, {shards})) AS shard")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = BestFit(capacity)
         for batch in batches:
             places = np.array([packer.place(length) for length in batch["length"].to_pylist()], np.int64)
             sequences, offsets = places.reshape(-1, 2).T
-            placed = {"sequence_id": sequences * shards + batch[SHARD].to_numpy(), "offset": offsets}
-            yield pa.record_batch({SHARD: batch[SHARD], "number": batch["number"], **placed})
+            placed = {"sequence_id": sequences * shards + batch["shard"].to_numpy(), "offset": offsets}
+            yield pa.record_batch({"number": batch["number"], **placed})
 
-    # One row per shard: for each task that dealt to it, the places of its pieces in the order of dealing.
+    # One row per chunk, with the places of its pieces in the order of their numbers.
     places = (
-        dealt.select(SHARD, "number", "length", "row.doc_id", "row.piece")
-        .repartitionById(shards, SHARD)
+        stored.select(shard, "number", "length", "row.doc_id", "row.piece")
+        .repartitionById(shards, "shard")
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "number")
-        .mapInArrow(place, f"{SHARD} int, number long, sequence_id long, offset long")
-        .repartitionById(shards, SHARD)
-        .groupBy(SHARD, F.expr(f"number div {_IDS_PER_TASK} AS task"))
+        .mapInArrow(place, "number long, sequence_id long, offset long")
+        .groupBy(chunk)
         .agg(F.expr("sort_array(collect_list(struct(number, sequence_id, offset))) AS places"))
-        .groupBy(SHARD)
-        .agg(F.expr("map_from_entries(collect_list(struct(task, places))) AS places"))
     )
-    own_place = F.expr(f"places[number div {_IDS_PER_TASK}][number % {_IDS_PER_TASK} div {shards}]")
     return (
-        dealt.repartitionById(shards, SHARD)
-        .join(places.hint("shuffle_hash"), SHARD)
-        .withColumn("place", own_place)
-        .select("row.*", "place.sequence_id", "place.offset", SHARD)
+        stored.join(places.hint("shuffle_hash"), "chunk")
+        .withColumn("place", F.expr(f"places[number % {_PIECES_PER_CHUNK}]"))
+        .select("row.*", "place.sequence_id", "place.offset")
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` that attention masks need."""
-    in_order = Window.partitionBy(*({SHARD} & set(packed.columns)), "sequence_id").orderBy("offset")
+    in_order = Window.partitionBy("sequence_id").orderBy("offset")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gathered = packed.select(
         "sequence_id",

@@ -126,3 +126,19 @@ def test_token_ids_are_shuffled_only_once(spark, tmp_path):
     assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(3_200))
     assert sum(len(row.ids) for row in sequences) == size
     assert work.shuffles_of(size // 2, "Bytes") == 1
+
+
+def test_no_task_takes_the_tokens_of_a_whole_shard(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ids = "unhex(array_join(transform(sequence(1, 32), n -> md5(concat(id, ':', n))), '')) AS ids"
+    pieces = session.range(10_000, numPartitions=2).selectExpr("id AS doc_id", "0 AS piece", "128L AS length", ids)
+    size, tables = 10_000 * 512, session.catalog.listTables()
+    with recorded(session, tmp_path / "log") as work:
+        sequences = assemble_sequences(pack_pieces(pieces, 256)).collect()
+    assert sorted(row.doc_ids for row in sequences) == [[first, first + 1] for first in range(0, 10_000, 2)]
+    assert sum(len(row.ids) for row in sequences) == size
+    assert max(task["Task Metrics"]["Shuffle Read Metrics"]["Local Bytes Read"] for task in work.tasks) < size / 4
+    assert work.shuffles_of(size // 2, "Bytes") == 1
+    assert session.catalog.listTables() == tables
